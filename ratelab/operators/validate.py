@@ -36,7 +36,7 @@ def validate(records: DataFrame, movies: DataFrame, movie_rows: int | None = Non
     joined = lookup(records.select(*RECORD_COLUMNS), known_movies(movies), "movie_id",
                     how="left", table_rows=movie_rows, row_bytes=16)
     tagged = joined.withColumn("problem", first_problem(F.col("_known"))).drop("_known")
-    bad = tagged.where(F.col("problem").isNotNull())
+    bad = tagged.where(F.col("problem").isNotNull()).select(*RECORD_COLUMNS, "problem")
     clean = (tagged.where(F.col("problem").isNull())
              .groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_k")))
     accepted = clean.select(*RECORD_COLUMNS, F.lit(None).cast("string").alias("problem"))

@@ -298,7 +298,7 @@ def _usable_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.attach_movies(st.usable(), st.movies(), ["genres"], st.movie_rows)
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct users, movies and genre strings.
 
     Sketches merge map-side, so the estimate costs one fixed-size state per

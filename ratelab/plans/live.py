@@ -11,15 +11,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratelab.plans.study import _fingerprint
-from ratelab.session import shared_dir
+from ratelab.plans.study import input_fingerprint
+from ratelab.session import work_root
 from ratelab.sources.tables import (RATING_LOG_SCHEMA, TEXT_LINES_SCHEMA, read_movies,
                                     table_path)
 from ratelab.streaming import jobs as J
 
 
 def _out(spark: SparkSession, job: str, *paths: str) -> str:
-    return os.path.join(shared_dir(spark), "ratelab-stream", job, _fingerprint(spark, list(paths)))
+    return os.path.join(work_root(spark), "stream", job, input_fingerprint(spark, list(paths)))
 
 
 def stream_parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

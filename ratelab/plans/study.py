@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ratelab.operators import effects as E
 from ratelab.operators import enrich as EN
 from ratelab.operators import splits as S
-from ratelab.session import shared_dir
+from ratelab.session import work_root
 from ratelab.sources import store
 from ratelab.sources.tables import read_movies, read_rating_log, table_path, usable_ratings
 
@@ -63,7 +63,7 @@ def ablation_setting(effect: str, lam: float) -> tuple[float, ...]:
     return tuple(pens)
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha1(LAYOUT_VERSION.encode())
@@ -85,8 +85,8 @@ class RatingStudy:
         self.rating_log_path = rating_log_path
         self.movies_path = movies_path
         if workdir is None:
-            key = _fingerprint(spark, [rating_log_path, movies_path])
-            workdir = os.path.join(shared_dir(spark), "ratelab-study", key)
+            key = input_fingerprint(spark, [rating_log_path, movies_path])
+            workdir = os.path.join(work_root(spark), "study", key)
         self.workdir = workdir
         self._lock = threading.RLock()
 
@@ -253,7 +253,7 @@ _studies_lock = threading.Lock()
 def study_for(spark: SparkSession, data_dir: str) -> RatingStudy:
     """The study over ``rating_log`` and ``movies`` in ``data_dir``, shared per session."""
     rl, mv = table_path(data_dir, "rating_log"), table_path(data_dir, "movies")
-    key = (spark.sparkContext.applicationId, os.path.abspath(rl), os.path.abspath(mv))
+    key = (spark.sparkContext.applicationId, work_root(spark), os.path.abspath(rl), os.path.abspath(mv))
     with _studies_lock:
         if key not in _studies:
             _studies[key] = RatingStudy(spark, rl, mv)

@@ -69,3 +69,16 @@ def shared_dir(spark: SparkSession) -> str:
             _local_dirs[key] = tempfile.mkdtemp(prefix="ratelab-")
             sc.setCheckpointDir(os.path.join(_local_dirs[key], "rdd"))
         return _local_dirs[key]
+
+
+SCOPE_CONF = "spark.ratelab.scope"
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for this package's written tables inside the shared folder.
+
+    ``spark.ratelab.scope`` names a sub-folder (default ``default``), so
+    separate runs, such as timing runs, can keep their tables apart.
+    """
+    scope = spark.conf.get(SCOPE_CONF, "default")
+    return os.path.join(shared_dir(spark), "ratelab", scope)

@@ -17,26 +17,17 @@ so it stays small however late records arrive and needs no watermark.
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratelab.functions import columns as C
 from ratelab.operators import validate as V
 from ratelab.sources import text_lines as T
-from ratelab.sources.tables import RATING_LOG_SCHEMA
 
 BATCH_COLUMN = "batch_id"
 
-# Functions of this module run on executors inside Python workers; ship them
-# by value so the workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -108,48 +99,63 @@ def parsed_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 VALIDATED_SCHEMA = ("user_id bigint, movie_id bigint, rating double, ts bigint, "
                     "ingested_at timestamp, problem string")
-
-
-def _first_or_repeat(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit each record once as accepted and every later copy as a repeat."""
-    seen = state.get[0] if state.exists else 0
-    arrived = sum(len(f) for f in frames)
-    problems = ([None] if seen == 0 else []) + ["repeat"] * (arrived - (1 if seen == 0 else 0))
-    state.update((seen + arrived,))
-    cols = ["user_id", "movie_id", "rating", "ts", "ingested_at"]
-    out = pd.DataFrame({c: [key[i]] * len(problems) for i, c in enumerate(cols)})
-    out["problem"] = pd.Series(problems, dtype="object")
-    yield out
+RECORD_COUNT_SCHEMA = VALIDATED_SCHEMA + ", copies bigint, first_seen timestamp, last_seen timestamp"
 
 
 def start_validate_ratings(records: DataFrame, movies: DataFrame, out_dir: str, **kw) -> StreamingQuery:
-    """Validate arriving records into ``accepted`` and ``quarantine`` batch folders.
+    """Validate arriving records into ``accepted`` and ``changes`` batch folders.
 
     Per-record problems are checked against the catalog as a static lookup.
-    Repeats are found with state keyed by the whole record, so a copy is a
-    repeat whichever earlier batch the first one came in.
+    Repeats need memory of every earlier batch: a streaming count keyed by
+    the whole record (and its problem) keeps, in the state store, how many
+    copies have arrived and the batch time it was first and last seen. Each
+    batch appends the records it changed to ``changes`` and the records seen
+    for the first time without a problem to ``accepted``. The quarantine is
+    every problem copy plus, per clean record, all copies but the first.
     """
     joined = records.join(F.broadcast(V.known_movies(movies)), "movie_id", "left")
     tagged = joined.withColumn("problem", V.first_problem(F.col("_known"))).drop("_known")
-    bad = tagged.where(F.col("problem").isNotNull()).select(*V.RECORD_COLUMNS, "problem")
-    clean = tagged.where(F.col("problem").isNull()).select(*V.RECORD_COLUMNS)
-    deduped = clean.groupBy(*V.RECORD_COLUMNS).applyInPandasWithState(
-        _first_or_repeat, VALIDATED_SCHEMA, "seen long", "append", GroupStateTimeout.NoTimeout)
-    both = bad.unionByName(deduped)
+    # The batch time is fixed per micro-batch and kept in the offset log, so a
+    # replayed batch sees the same value.
+    stamped = tagged.withColumn("_batch_time", F.current_timestamp())
+    counts = stamped.groupBy(*V.RECORD_COLUMNS, "problem").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(F.col("problem").isNull()).drop("problem").write.mode("overwrite") \
+        batch.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "changes"), batch_id))
+        new = batch.where(F.col("problem").isNull() & (F.col("first_seen") == F.col("last_seen")))
+        new.select(*V.RECORD_COLUMNS).write.mode("overwrite") \
             .parquet(_batch_path(os.path.join(out_dir, "accepted"), batch_id))
-        batch.where(F.col("problem").isNotNull()).write.mode("overwrite") \
-            .parquet(_batch_path(os.path.join(out_dir, "quarantine"), batch_id))
         batch.unpersist()
 
-    return _start(both, os.path.join(out_dir, "_checkpoint"), write, **kw)
+    return _start(counts, os.path.join(out_dir, "_checkpoint"), write, output_mode="update", **kw)
+
+
+def record_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Latest copy count per (record, problem)."""
+    changes = read_batches(spark, os.path.join(out_dir, "changes"), RECORD_COUNT_SCHEMA)
+    keys = V.RECORD_COLUMNS + ["problem"]
+    return changes.groupBy(*keys).agg(F.max("copies").alias("copies"))
 
 
 def accepted_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out_dir, "accepted"), RATING_LOG_SCHEMA).drop(BATCH_COLUMN)
+    """Each distinct accepted record once."""
+    return record_counts(spark, out_dir).where(F.col("problem").isNull()).select(*V.RECORD_COLUMNS)
+
+
+def quarantined_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every rejected copy with its problem, repeats included."""
+    counts = record_counts(spark, out_dir)
+    bad = counts.where(F.col("problem").isNotNull()).select(
+        *V.RECORD_COLUMNS, "problem", F.col("copies").alias("_k"))
+    rep = counts.where(F.col("problem").isNull() & (F.col("copies") > 1)).select(
+        *V.RECORD_COLUMNS, F.lit("repeat").alias("problem"), (F.col("copies") - 1).alias("_k"))
+    both = bad.unionByName(rep)
+    return both.select(*V.RECORD_COLUMNS, "problem", F.explode(
+        F.array_repeat(F.lit(1), F.col("_k").cast("int"))).alias("_one")).drop("_one")
 
 
 # --- running aggregates ---------------------------------------------------------
