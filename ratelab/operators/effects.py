@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelab.operators.joins import fits_broadcast
+from ratelab.session import compiled_code_limit
 
 EFFECT_ORDER = ("movie", "user", "genres", "review_year", "release_year")
 EFFECT_KEYS = {"movie": "movie_id", "user": "user_id", "genres": "genres",
@@ -94,17 +95,23 @@ class FittedEffects:
     def residual(self, prefix: Penalties, rating: str = "rating") -> Column:
         return F.col(rating) - self.prediction(prefix)
 
+    def _broadcastable(self, d: int) -> bool:
+        table = self.tables[d - 1]
+        return fits_broadcast(self.table_rows[d - 1], 64 + 8 * len(table.columns))
+
+    def _join_depth(self, facts: DataFrame, d: int, how: str = "left") -> DataFrame:
+        key = EFFECT_KEYS[self.tree.order[d - 1]]
+        table = self.tables[d - 1]
+        side = F.broadcast(table) if self._broadcastable(d) else table
+        return facts.join(side, F.col(key).eqNullSafe(F.col(f"_k{d}")), how).drop(f"_k{d}")
+
     # -- joins ---------------------------------------------------------------
     def attach(self, facts: DataFrame, depth: int | None = None, how: str = "left") -> DataFrame:
         """Join the effect tables up to ``depth`` to fact rows (null-safe keys)."""
         depth = len(self.tables) if depth is None else depth
         out = facts
         for d in range(1, depth + 1):
-            key = EFFECT_KEYS[self.tree.order[d - 1]]
-            table = self.tables[d - 1]
-            width = 64 + 8 * len(table.columns)
-            side = F.broadcast(table) if fits_broadcast(self.table_rows[d - 1], width) else table
-            out = out.join(side, F.col(key).eqNullSafe(F.col(f"_k{d}")), how).drop(f"_k{d}")
+            out = self._join_depth(out, d, how)
         return out
 
     # -- outputs -------------------------------------------------------------
@@ -147,23 +154,25 @@ class FittedEffects:
         they are scored in chunks of one global aggregate each.
         """
         settings = [_norm(s) for s in settings]
-        depth = max((len(s) for s in settings), default=0)
-        joined = self.attach(facts, depth)
-        results = []
-        for start in range(0, len(settings), SCORE_CHUNK):
-            chunk = settings[start:start + SCORE_CHUNK]
+        ordered = sorted(set(settings), key=lambda t: (len(t), t))
+        frame = self.attach(facts, max((len(s) for s in ordered), default=0))
+        by_setting = {}
+        for start in range(0, len(ordered), SCORE_CHUNK):
+            chunk = ordered[start:start + SCORE_CHUNK]
             aggs = [F.count(F.lit(1)).alias("_n")]
             for i, s in enumerate(chunk):
                 err = F.col(rating) - self.prediction(s)
                 aggs.append(F.sum(err * err).alias(f"_sse{i}"))
                 aggs.append(F.count(err).alias(f"_np{i}"))
-            row = joined.agg(*aggs).first()
+            with compiled_code_limit(facts.sparkSession):
+                row = frame.agg(*aggs).first()
             n = int(row["_n"])
             for i, s in enumerate(chunk):
                 n_pred = int(row[f"_np{i}"])
                 sse = row[f"_sse{i}"]
                 rmse = (sse / n) ** 0.5 if (n > 0 and n_pred == n) else None
-                results.append({"setting": s, "n": n, "n_missing": n - n_pred, "rmse": rmse})
+                by_setting[s] = {"setting": s, "n": n, "n_missing": n - n_pred, "rmse": rmse}
+        results = [by_setting[s] for s in settings]
         return results
 
 
@@ -189,7 +198,8 @@ def fit(train: DataFrame, settings: Sequence[Sequence[float]], store: Store,
         for parent in tree.parents_at(d):
             aggs.append(F.sum(fitted.residual(parent, rating)).alias(_sum_col(d, tree.ids[parent])))
         table = facts.groupBy(F.col(key).alias(f"_k{d}")).agg(*aggs)
-        table = store(table, f"depth{d}")
+        with compiled_code_limit(train.sparkSession):
+            table = store(table, f"depth{d}")
         fitted.tables.append(table)
         fitted.table_rows.append(table.count())
     return fitted

@@ -120,8 +120,9 @@ class RatingStudy:
             if store.is_written(self.spark, path) and store.is_written(self.spark, bands_path):
                 return self.spark.read.parquet(path)
             held, bands = S.stratified_hold(source, p, seed)
-            labelled = S.mark_unseen(held)
-            out = store.write_table(labelled, path)
+            # Written once: the unseen-key lookups read it three times.
+            held = store.write_table(held, self.path(name + "_held"))
+            out = store.write_table(S.mark_unseen(held), path)
             rows = [(b.band, b.lower, b.upper, b.n, b.n_held) for b in bands]
             store.write_table(self.spark.createDataFrame(
                 rows, "band int, lower double, upper double, n bigint, n_held bigint").coalesce(1), bands_path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import threading
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Generated methods above the JVM's 8000-byte JIT limit run interpreted;
+    # at this limit Spark splits such stages instead (wide model jobs).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+JIT_METHOD_LIMIT = 8000
+
 _lock = threading.Lock()
 _local_dirs: dict[str, str] = {}
 
@@ -82,3 +88,27 @@ def work_root(spark: SparkSession) -> str:
     """
     scope = spark.conf.get(SCOPE_CONF, "default")
     return os.path.join(shared_dir(spark), "ratelab", scope)
+
+
+@contextmanager
+def compiled_code_limit(spark: SparkSession):
+    """Keep generated methods within the JIT limit for the enclosed jobs.
+
+    Wide aggregates (one column per penalty) can produce a whole-stage
+    method larger than the JVM compiles; Spark then runs it in the bytecode
+    interpreter. Within the block, such stages fall back to per-operator
+    code instead. The caller's setting is restored afterwards.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key, None)
+    lowered = before is None or int(before) > JIT_METHOD_LIMIT
+    if lowered:
+        spark.conf.set(key, str(JIT_METHOD_LIMIT))
+    try:
+        yield
+    finally:
+        if lowered:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
