@@ -33,13 +33,17 @@ def position_by(df: DataFrame, order: list[Column], name: str = "position") -> D
 def top_with_ties(df: DataFrame, by: str, k: int, name: str = "position") -> DataFrame:
     """Rows whose rank (1 + rows with a strictly larger ``by``) is at most ``k``.
 
-    The k-th largest value is found with a distributed top-k, so only rows at
-    or above it (``k`` plus ties) reach the final rank.
+    The k-th largest value is found with a distributed top-k (each task keeps
+    its k largest), so only rows at or above it (``k`` plus ties) reach the
+    final rank, which is the only single-task step.
     """
     if k <= 0:
         return df.withColumn(name, F.lit(None).cast("int")).limit(0)
-    kth = df.where(F.col(by).isNotNull()).select(by).orderBy(F.desc(by)).limit(k).agg(F.min(by).alias("_t"))
-    cut = df.join(F.broadcast(kth), F.col(by) >= F.col("_t"), "inner").drop("_t")
+    kth = df.where(F.col(by).isNotNull()).select(by).orderBy(F.desc(by)).limit(k) \
+        .agg(F.min(by).alias("_t")).first()["_t"]
+    if kth is None:
+        return df.withColumn(name, F.lit(None).cast("int")).limit(0)
+    cut = df.where(F.col(by) >= F.lit(kth))
     return cut.withColumn(name, F.rank().over(Window.orderBy(F.desc(by))).cast("int"))
 
 

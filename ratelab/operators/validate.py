@@ -32,18 +32,20 @@ def known_movies(movies: DataFrame) -> DataFrame:
 
 
 def validate(records: DataFrame, movies: DataFrame, movie_rows: int | None = None) -> DataFrame:
-    """Every record with ``problem`` (null when accepted); repeats included."""
+    """Every record with ``problem`` (null when accepted); repeats included.
+
+    One scan and one shuffle: records are grouped by all five columns and
+    their per-record problem, and each group is emitted again as its copies,
+    the first clean copy accepted and the others labelled 'repeat'.
+    """
     joined = lookup(records.select(*RECORD_COLUMNS), known_movies(movies), "movie_id",
                     how="left", table_rows=movie_rows, row_bytes=16)
     tagged = joined.withColumn("problem", first_problem(F.col("_known"))).drop("_known")
-    bad = tagged.where(F.col("problem").isNotNull()).select(*RECORD_COLUMNS, "problem")
-    clean = (tagged.where(F.col("problem").isNull())
-             .groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_k")))
-    accepted = clean.select(*RECORD_COLUMNS, F.lit(None).cast("string").alias("problem"))
-    repeats = (clean.where(F.col("_k") > 1)
-               .select(*RECORD_COLUMNS, F.explode(F.array_repeat(
-                   F.lit("repeat"), (F.col("_k") - 1).cast("int"))).alias("problem")))
-    return bad.unionByName(accepted).unionByName(repeats)
+    groups = tagged.groupBy(*RECORD_COLUMNS, "problem").agg(F.count(F.lit(1)).alias("_k"))
+    k = F.col("_k").cast("int")
+    copies = F.when(F.col("problem").isNotNull(), F.array_repeat(F.col("problem"), k)).otherwise(
+        F.concat(F.array(F.lit(None).cast("string")), F.array_repeat(F.lit("repeat"), k - 1)))
+    return groups.select(*RECORD_COLUMNS, F.explode(copies).alias("problem"))
 
 
 def problem_counts(validated: DataFrame) -> DataFrame:
