@@ -161,7 +161,10 @@ class RatingStudy:
 
     def bands(self, stage: str) -> DataFrame:
         """Band edges and sizes of 'holdout' or 'tuning'."""
-        (self.holdout_labelled() if stage == "holdout" else self.tuning_labelled())
+        if stage == "holdout":
+            self.holdout_labelled()
+        else:
+            self.tuning_labelled()
         return self.spark.read.parquet(self.path(stage + "_bands"))
 
     # -- model-ready subsets ---------------------------------------------------

@@ -1,0 +1 @@
+"""Readers, text-line parsers, the archive reader and written-table helpers."""

@@ -7,8 +7,6 @@ of appending to it, and finished tables are read back as they are.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,7 +36,3 @@ def table(spark: SparkSession, path: str, build) -> DataFrame:
     if is_written(spark, path):
         return spark.read.parquet(path)
     return write_table(build(), path)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

@@ -66,3 +66,18 @@ def read_ratings_dat(spark: SparkSession, path: str) -> DataFrame:
             .option("header", "false")
             .option("mode", "PERMISSIVE")
             .csv(path))
+
+
+def read_movies_dat(spark: SparkSession, path: str) -> DataFrame:
+    """A headerless ``movieId::title::genres`` text file, parsed line by line.
+
+    Lines whose id does not parse are left out; quotes, commas and colons in
+    titles are kept as text, and genres may themselves contain ``::``.
+    """
+    from ratelab.sources.text_lines import movie_fields
+
+    fields = movie_fields(F.col("value"))
+    return (spark.read.text(path)
+            .select(fields["movie_id"].alias("movie_id"), fields["title"].alias("title"),
+                    F.coalesce(fields["genres"], F.lit("")).alias("genres"))
+            .where(F.col("movie_id").isNotNull()))

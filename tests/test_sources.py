@@ -59,3 +59,20 @@ def test_archive_lines_round_trip(spark):
                    ("b.zip", "export/ratings.dat", 1, "5::2::3::12")]
     missing = A.archives_without(df, A.archive_members(df)).collect()
     assert [r.archive_name for r in missing] == ["b.zip"]
+
+
+def test_movies_dat_reader(spark, tmp_dir):
+    import os
+
+    from ratelab.sources.tables import read_movies_dat, read_ratings_dat
+
+    path = os.path.join(tmp_dir, "movies.dat")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('1::"Quoted", The (1999)::A|B\n2::Only title\nx::Bad::C\n')
+    got = sorted(tuple(r) for r in read_movies_dat(spark, path).collect())
+    assert got == [(1, '"Quoted", The (1999)', "A|B"), (2, "Only title", "")]
+    rpath = os.path.join(tmp_dir, "ratings.dat")
+    with open(rpath, "w", encoding="utf-8") as fh:
+        fh.write("1::2::4.5::978300760\n3::4::5::978300761\n")
+    assert sorted(tuple(r) for r in read_ratings_dat(spark, rpath).collect()) == [
+        (1, 2, 4.5, 978300760), (3, 4, 5.0, 978300761)]
