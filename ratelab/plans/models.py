@@ -14,10 +14,197 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelab.plans.prepare import STUDY_CTES
 from ratelab.plans.study import (ABLATION_EFFECTS, LAMBDA_GRID, TUNED_METHODS, ablation_setting,
                                  method_setting, study_for)
 from ratelab.sources import store
 
+# --- reference SQL (DuckDB) --------------------------------------------------
+#
+# The model queries stated directly: every penalty setting is a row of a
+# settings relation (sid, k effects, penalties l1..l5), the training rows are
+# repeated once per setting, and each effect is a grouped mean over what the
+# earlier effects leave. This is the brute-force form of the shared fit.
+
+_LEVELS = ("movie_id", "user_id", "genres", "review_year", "release_year")
+
+
+def _model_rows_cte(name: str, src: str) -> str:
+    """Rows of ``src`` with the five effect keys, as a CTE called ``name``."""
+    return (f"{name} AS (SELECT r.user_id, r.movie_id, r.rating, r.ts, c.genres, c.release_year, "
+            f"CAST(year(make_timestamp(r.ts * 1000000)) AS INTEGER) AS review_year "
+            f"FROM {src} r LEFT JOIN catalog c USING (movie_id))")
+
+
+def _fit_ctes(name: str, rows: str, settings: str) -> list[str]:
+    """``{name}_mu`` and ``{name}_f1..f5`` (sid, level, n, b) for every setting."""
+    out = [f"{name}_mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM {rows})",
+           f"{name}_x0 AS (SELECT s.sid, s.k, s.l1, s.l2, s.l3, s.l4, s.l5, r.*, "
+           f"(SELECT mu FROM {name}_mu) AS pred0 FROM {settings} s, {rows} r)"]
+    for d, key in enumerate(_LEVELS, start=1):
+        out.append(f"{name}_f{d} AS (SELECT sid, {key} AS level, count(*) AS n, "
+                   f"sum(rating - pred{d - 1}) / (count(*) + any_value(l{d})) AS b "
+                   f"FROM {name}_x{d - 1} WHERE k >= {d} GROUP BY sid, {key})")
+        out.append(f"{name}_x{d} AS (SELECT x.*, x.pred{d - 1} + coalesce(f.b, 0) AS pred{d} "
+                   f"FROM {name}_x{d - 1} x LEFT JOIN {name}_f{d} f "
+                   f"ON f.sid = x.sid AND f.level IS NOT DISTINCT FROM x.{key})")
+    return out
+
+
+def _score_ctes(name: str, fit: str, rows: str, settings: str) -> list[str]:
+    """``{name}_p`` (per row and setting: pred, null for an unseen level) and
+    ``{name}_rmse`` (per setting: n, n_missing, rmse)."""
+    joins = " ".join(f"LEFT JOIN {fit}_f{d} f{d} ON f{d}.sid = x.sid AND f{d}.level IS NOT DISTINCT FROM x.{key}"
+                     for d, key in enumerate(_LEVELS, start=1))
+    pred = " + ".join(["(SELECT mu FROM " + fit + "_mu)"]
+                      + [f"CASE WHEN x.k >= {d} THEN f{d}.b ELSE 0 END" for d in range(1, 6)])
+    return [f"{name}_x AS (SELECT s.sid, s.k, r.* FROM {settings} s, {rows} r)",
+            f"{name}_p AS (SELECT x.sid, x.user_id, x.movie_id, x.ts, x.rating, {pred} AS pred "
+            f"FROM {name}_x x {joins})",
+            f"{name}_rmse AS (SELECT sid, count(*) AS n, count(*) - count(pred) AS n_missing, "
+            f"CASE WHEN count(*) > 0 AND count(pred) = count(*) "
+            f"THEN sqrt(sum((rating - pred) * (rating - pred)) / count(*)) END AS rmse "
+            f"FROM {name}_p GROUP BY sid)"]
+
+
+# Methods 1-3, then Methods 4-6 at each of the 21 penalties 0, 0.5, ..., 10.
+_TUNING_SETTINGS = """tune_s AS (
+  SELECT 1 AS sid, 'mean' AS method, CAST(NULL AS DOUBLE) AS lam, 0 AS k,
+         0.0::DOUBLE AS l1, 0.0::DOUBLE AS l2, 0.0::DOUBLE AS l3, 0.0::DOUBLE AS l4, 0.0::DOUBLE AS l5
+  UNION ALL SELECT 2, 'movie', NULL, 1, 0, 0, 0, 0, 0
+  UNION ALL SELECT 3, 'movie_user', NULL, 2, 0, 0, 0, 0, 0
+  UNION ALL SELECT 100 + i, 'reg_movie_user', i / 2, 2, i / 2, i / 2, 0, 0, 0 FROM range(21) g(i)
+  UNION ALL SELECT 200 + i, 'partly_reg', i / 2, 5, i / 2, i / 2, 0, 0, 0 FROM range(21) g(i)
+  UNION ALL SELECT 300 + i, 'fully_reg', i / 2, 5, i / 2, i / 2, i / 2, i / 2, i / 2 FROM range(21) g(i))"""
+
+_BEST = """best AS (
+  SELECT m.method, b.lam, b.rmse
+  FROM (VALUES ('reg_movie_user'), ('partly_reg'), ('fully_reg')) m(method)
+  LEFT JOIN (SELECT method, lam, rmse,
+                    row_number() OVER (PARTITION BY method ORDER BY round(rmse, 12), lam) AS rn
+             FROM curve WHERE rmse IS NOT NULL) b ON b.method = m.method AND b.rn = 1)"""
+
+# Penalty settings that depend on the tuned penalties: Method 6 at its best
+# penalty (0 when untuned) on train, Method 5 with one more shrunk effect, and
+# the final refit on dev.
+_DERIVED_SETTINGS = """fx_s AS (
+  SELECT 1 AS sid, 5 AS k, lam AS l1, lam AS l2, lam AS l3, lam AS l4, lam AS l5
+  FROM (SELECT coalesce(lam, 0.0::DOUBLE) AS lam FROM best WHERE method = 'fully_reg')),
+px_s AS (
+  SELECT 1 AS sid, 5 AS k, lam AS l1, lam AS l2, 0.0::DOUBLE AS l3, 0.0::DOUBLE AS l4, 0.0::DOUBLE AS l5
+  FROM (SELECT coalesce(lam, 0.0::DOUBLE) AS lam FROM best WHERE method = 'partly_reg')),
+abl_s AS (
+  SELECT j AS sid, e AS effect, b.lam, 5 AS k, b.lam AS l1, b.lam AS l2,
+         CASE WHEN j = 1 THEN b.lam ELSE 0.0::DOUBLE END AS l3, CASE WHEN j = 2 THEN b.lam ELSE 0.0::DOUBLE END AS l4,
+         CASE WHEN j = 3 THEN b.lam ELSE 0.0::DOUBLE END AS l5
+  FROM best b, (VALUES (1, 'genres'), (2, 'review_year'), (3, 'release_year')) v(j, e)
+  WHERE b.method = 'partly_reg' AND b.lam IS NOT NULL),
+final_s AS (
+  SELECT 1 AS sid, 5 AS k, lam AS l1, lam AS l2, lam AS l3, lam AS l4, lam AS l5
+  FROM best WHERE method = 'fully_reg' AND lam IS NOT NULL)"""
+
+
+def _model_sql(*parts: str) -> str:
+    ctes = [_model_rows_cte("train_m", "train"), _model_rows_cte("test_m", "test"),
+            _model_rows_cte("dev_m", "dev"), _model_rows_cte("val_m", "validation"), _TUNING_SETTINGS]
+    ctes += _fit_ctes("tf", "train_m", "tune_s") + _score_ctes("ts", "tf", "test_m", "tune_s")
+    ctes += ["curve AS (SELECT s.method, s.lam, r.rmse, r.n_missing, r.n AS n_test "
+             "FROM tune_s s JOIN ts_rmse r USING (sid))", _BEST, _DERIVED_SETTINGS]
+    return STUDY_CTES + ",\n" + ",\n".join(ctes + list(parts))
+
+
+def _long_tables(fit: str) -> str:
+    names = ("movie", "user", "genres", "review_year", "release_year")
+    parts = [f"SELECT 'mu' AS effect, CAST(NULL AS VARCHAR) AS level, n, mu AS value FROM {fit}_mu"]
+    parts += [f"SELECT '{e}', CAST(level AS VARCHAR), n, b FROM {fit}_f{d}"
+              for d, e in enumerate(names, start=1)]
+    return "\nUNION ALL ".join(parts)
+
+
+_BOARD = """board AS (
+  SELECT 1 AS step, 'mean' AS method UNION ALL SELECT 2, 'movie' UNION ALL SELECT 3, 'movie_user'
+  UNION ALL SELECT 4, 'reg_movie_user' UNION ALL SELECT 5, 'partly_reg' UNION ALL SELECT 6, 'fully_reg')"""
+
+_VALIDATION = _fit_ctes("vf", "dev_m", "final_s") + _score_ctes("vs", "vf", "val_m", "final_s")
+
+LAMBDA_SWEEP_SQL = _model_sql() + """
+SELECT method, lam, rmse, n_missing FROM curve WHERE method IN ('reg_movie_user', 'partly_reg', 'fully_reg')"""
+
+BEST_LAMBDA_SQL = _model_sql() + "\nSELECT method, lam, rmse FROM best"
+
+MODEL_MEAN_BASELINE_SQL = _model_sql() + """
+SELECT (SELECT mu FROM tf_mu) AS mu, n_test, n_missing, rmse FROM curve WHERE method = 'mean'"""
+
+MODEL_MOVIE_EFFECT_SQL = _model_sql() + "\nSELECT n_test, n_missing, rmse FROM curve WHERE method = 'movie'"
+
+MODEL_MOVIE_USER_SQL = _model_sql() + "\nSELECT n_test, n_missing, rmse FROM curve WHERE method = 'movie_user'"
+
+MODEL_REG_MOVIE_USER_SQL = _model_sql() + "\nSELECT lam, rmse FROM best WHERE method = 'reg_movie_user'"
+
+MODEL_PARTLY_REG_SQL = _model_sql() + "\nSELECT lam, rmse FROM best WHERE method = 'partly_reg'"
+
+MODEL_FULLY_REG_SQL = _model_sql() + "\nSELECT lam, rmse FROM best WHERE method = 'fully_reg'"
+
+MOVIE_EFFECT_TABLE_SQL = _model_sql() + """
+SELECT movie_id, count(*) AS n, avg(rating - (SELECT mu FROM tf_mu)) AS effect FROM train_m GROUP BY movie_id"""
+
+FIT_EFFECTS_SQL = _model_sql(*_fit_ctes("ff", "train_m", "fx_s")) + "\n" + _long_tables("ff")
+
+PREDICT_TEST_RATINGS_SQL = _model_sql(*_fit_ctes("ff", "train_m", "fx_s"),
+                                      *_score_ctes("fs", "ff", "test_m", "fx_s")) + """
+SELECT user_id, movie_id, ts, rating, pred FROM fs_p"""
+
+
+def _shrinkage_sql(key: str, depth: int) -> str:
+    return _model_sql(*_fit_ctes("pf", "train_m", "px_s")) + f"""
+SELECT {key}, count(*) AS n, sum(rating - pred{depth - 1}) / count(*) AS original,
+       sum(rating - pred{depth - 1}) / (count(*) + (SELECT l1 FROM px_s)) AS regularized
+FROM pf_x{depth - 1} GROUP BY {key}"""
+
+
+SHRINKAGE_TABLE_GENRES_SQL = _shrinkage_sql("genres", 3)
+SHRINKAGE_TABLE_REVIEW_YEAR_SQL = _shrinkage_sql("review_year", 4)
+SHRINKAGE_TABLE_RELEASE_YEAR_SQL = _shrinkage_sql("release_year", 5)
+
+REGULARIZATION_ABLATION_SQL = _model_sql(*_fit_ctes("af", "train_m", "abl_s"),
+                                         *_score_ctes("as_", "af", "test_m", "abl_s")) + """,
+labels AS (SELECT * FROM (VALUES
+  ('genres', 'Genres average effect', 'Regularized Genres effect'),
+  ('review_year', 'Review Year average effect', 'Regularized Review Year effect'),
+  ('release_year', 'Release Year average effect', 'Regularized Release Year effect')) t(effect, average, shrunk))
+SELECT l.effect, l.average AS method, b.lam, b.rmse FROM labels l, best b WHERE b.method = 'partly_reg'
+UNION ALL
+SELECT l.effect, l.shrunk, a.lam, r.rmse
+FROM labels l LEFT JOIN abl_s a USING (effect) LEFT JOIN as__rmse r ON r.sid = a.sid"""
+
+FINAL_EFFECTS_SQL = _model_sql(*_fit_ctes("vf", "dev_m", "final_s")) + "\n" + _long_tables("vf")
+
+PREDICT_VALIDATION_RATINGS_SQL = _model_sql(*_VALIDATION) + """
+SELECT user_id, movie_id, ts, rating, pred FROM vs_p"""
+
+FINAL_MODEL_VALIDATION_SQL = _model_sql(*_VALIDATION) + """
+SELECT b.lam, (SELECT count(*) FROM val_m) AS n_validation, r.n_missing, r.rmse
+FROM best b LEFT JOIN vs_rmse r ON true WHERE b.method = 'fully_reg'"""
+
+MODEL_LEADERBOARD_SQL = _model_sql(*_VALIDATION, _BOARD) + """,
+labels AS (SELECT * FROM (VALUES
+  (1, 'Just the average'), (2, 'Movie Effect Model'), (3, 'Movie + User Effects Model'),
+  (4, 'Regularized Movie + User Effect Model'),
+  (5, '(Regularized Movie + User) + Genres + Review Year + Movie Release Year Effect Model'),
+  (6, 'Regularized Movie + User + Genres + Review Year + Movie Release Year Effect Model'),
+  (7, 'Final model: Regularized Movie + User + Genres + Review Year + Movie Release Year Effect Model'))
+  t(step, label))
+SELECT CAST(o.step AS INTEGER) AS step, l.label AS method, 'test set' AS test_on,
+       CASE WHEN o.step >= 4 THEN 'lambda' END AS parameter, b.lam AS value,
+       coalesce(b.rmse, c.rmse) AS rmse
+FROM board o JOIN labels l USING (step)
+LEFT JOIN curve c ON c.method = o.method AND o.step <= 3
+LEFT JOIN best b ON b.method = o.method
+UNION ALL
+SELECT 7, (SELECT label FROM labels WHERE step = 7), 'validation set', 'lambda', b.lam, r.rmse
+FROM best b LEFT JOIN vs_rmse r ON true WHERE b.method = 'fully_reg'"""
+
+
 LEADERBOARD_LABELS = {
     1: "Just the average",
     2: "Movie Effect Model",

@@ -48,6 +48,25 @@ WITH_SQL = {
     "genre_activity_histogram": (explore.genre_activity_histogram, explore.GENRE_ACTIVITY_HISTOGRAM_SQL),
     "year_activity_histogram": (explore.year_activity_histogram, explore.YEAR_ACTIVITY_HISTOGRAM_SQL),
     "release_year_boxplot": (explore.release_year_boxplot, explore.RELEASE_YEAR_BOXPLOT_SQL),
+    "model_mean_baseline": (models.model_mean_baseline, models.MODEL_MEAN_BASELINE_SQL),
+    "model_movie_effect": (models.model_movie_effect, models.MODEL_MOVIE_EFFECT_SQL),
+    "model_movie_user": (models.model_movie_user, models.MODEL_MOVIE_USER_SQL),
+    "model_reg_movie_user": (models.model_reg_movie_user, models.MODEL_REG_MOVIE_USER_SQL),
+    "model_partly_reg": (models.model_partly_reg, models.MODEL_PARTLY_REG_SQL),
+    "model_fully_reg": (models.model_fully_reg, models.MODEL_FULLY_REG_SQL),
+    "lambda_sweep": (models.lambda_sweep, models.LAMBDA_SWEEP_SQL),
+    "best_lambda": (models.best_lambda, models.BEST_LAMBDA_SQL),
+    "movie_effect_table": (models.movie_effect_table, models.MOVIE_EFFECT_TABLE_SQL),
+    "fit_effects": (models.fit_effects, models.FIT_EFFECTS_SQL),
+    "predict_test_ratings": (models.predict_test_ratings, models.PREDICT_TEST_RATINGS_SQL),
+    "shrinkage_table_genres": (models.shrinkage_table_genres, models.SHRINKAGE_TABLE_GENRES_SQL),
+    "shrinkage_table_review_year": (models.shrinkage_table_review_year, models.SHRINKAGE_TABLE_REVIEW_YEAR_SQL),
+    "shrinkage_table_release_year": (models.shrinkage_table_release_year, models.SHRINKAGE_TABLE_RELEASE_YEAR_SQL),
+    "regularization_ablation": (models.regularization_ablation, models.REGULARIZATION_ABLATION_SQL),
+    "final_effects": (models.final_effects, models.FINAL_EFFECTS_SQL),
+    "predict_validation_ratings": (models.predict_validation_ratings, models.PREDICT_VALIDATION_RATINGS_SQL),
+    "final_model_validation": (models.final_model_validation, models.FINAL_MODEL_VALIDATION_SQL),
+    "model_leaderboard": (models.model_leaderboard, models.MODEL_LEADERBOARD_SQL),
 }
 
 
