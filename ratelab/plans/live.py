@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratelab.plans.ingest import PARSE_RATING_LINES_SQL
+from ratelab.plans.prepare import VALIDATE_RATING_LOG_SQL
 from ratelab.plans.study import input_fingerprint
 from ratelab.session import work_root
 from ratelab.sources.tables import (RATING_LOG_SCHEMA, TEXT_LINES_SCHEMA, read_movies,
@@ -18,6 +20,25 @@ from ratelab.sources.tables import (RATING_LOG_SCHEMA, TEXT_LINES_SCHEMA, read_m
 from ratelab.streaming import jobs as J
 
 
+# --- reference SQL (DuckDB) --------------------------------------------------
+# Once every record has arrived, each stream's output equals a batch query.
+
+STREAM_PARSE_RATINGS_SQL = PARSE_RATING_LINES_SQL
+
+STREAM_VALIDATE_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, ts, ingested_at FROM (""" + VALIDATE_RATING_LOG_SQL + """
+) WHERE problem IS NULL"""
+
+STREAM_MOVIE_COUNTS_SQL = """
+SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating
+FROM rating_log WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY movie_id"""
+
+STREAM_WEEKLY_MEANS_SQL = """
+SELECT CAST(DATE '1970-01-01' + CAST(floor((ts + 43200) / 604800) * 7 + 3 AS INTEGER) AS DATE) AS review_week,
+       count(*) AS n, avg(rating) AS mean_rating
+FROM rating_log WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY 1"""
+
+
 def _out(spark: SparkSession, job: str, *paths: str) -> str:
     return os.path.join(work_root(spark), "stream", job, input_fingerprint(spark, list(paths)))
 

@@ -81,6 +81,16 @@ SELECT r.user_id, r.movie_id, r.rating, r.ts, m.title, m.genres,
        TRY_CAST(regexp_extract(m.title, '\\(([0-9]{4})\\)', 1) AS INTEGER) AS release_year
 FROM rating_log r LEFT JOIN movies m USING (movie_id)"""
 
+BUILD_RATING_SUBSETS_SQL = STUDY_CTES + """,
+sub AS (SELECT 'dev' AS subset, * FROM dev UNION ALL SELECT 'validation', * FROM validation
+        UNION ALL SELECT 'train', * FROM train UNION ALL SELECT 'test', * FROM test)
+SELECT s.subset, s.user_id, s.movie_id, s.rating, s.ts, m.title, m.genres,
+       make_timestamp(s.ts * 1000000) AS review_date,
+       CAST(year(make_timestamp(s.ts * 1000000)) AS INTEGER) AS review_year,
+       CAST(DATE '1970-01-01' + CAST(floor((s.ts + 43200) / 604800) * 7 + 3 AS INTEGER) AS DATE) AS review_week,
+       TRY_CAST(regexp_extract(m.title, '\\(([0-9]{4})\\)', 1) AS INTEGER) AS release_year
+FROM sub s LEFT JOIN movies m USING (movie_id)"""
+
 COLD_START_REPORT_SQL = STUDY_CTES + """
 SELECT 'holdout' AS stage, count(*) AS n_input, count(*) FILTER (WHERE held) AS n_held,
        count(*) FILTER (WHERE held AND NOT unseen_user AND NOT unseen_movie) AS n_kept,

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ratelab.plans import explore, ingest, models, prepare
+from ratelab.plans import explore, ingest, live, models, prepare
 from tests.conftest import data_root
 
 TABLES = ["rating_log", "movies", "rating_lines", "movie_lines", "rating_archives"]
@@ -67,6 +67,11 @@ WITH_SQL = {
     "predict_validation_ratings": (models.predict_validation_ratings, models.PREDICT_VALIDATION_RATINGS_SQL),
     "final_model_validation": (models.final_model_validation, models.FINAL_MODEL_VALIDATION_SQL),
     "model_leaderboard": (models.model_leaderboard, models.MODEL_LEADERBOARD_SQL),
+    "build_rating_subsets": (prepare.build_rating_subsets, prepare.BUILD_RATING_SUBSETS_SQL),
+    "stream_parse_ratings": (live.stream_parse_ratings, live.STREAM_PARSE_RATINGS_SQL),
+    "stream_validate_ratings": (live.stream_validate_ratings, live.STREAM_VALIDATE_RATINGS_SQL),
+    "stream_movie_counts": (live.stream_movie_counts, live.STREAM_MOVIE_COUNTS_SQL),
+    "stream_weekly_means": (live.stream_weekly_means, live.STREAM_WEEKLY_MEANS_SQL),
 }
 
 
