@@ -20,6 +20,16 @@ distinct parent prefix; the effect value for any child penalty ``lam`` is then
 ``sum / (n + lam)``, computed where it is used. This keeps rows narrow through
 the shuffles: a fact row carries two numbers per joined table, not one per
 penalty.
+
+Only the movie and user keys have as many levels as there are rows to group.
+From the genres effect on, every key is a catalog or calendar attribute with
+few levels, so the training rows are joined to the movie and user tables
+once and reduced to a cell table: per (genres, review_year, release_year)
+cell, the row count and the residual sum of each (movie, user) penalty
+prefix. Later effects are exact sums over the cells (a level's residual sum
+is the cells' sums minus their counts times the cells' earlier effects), so
+the user table, which may not fit a broadcast, meets the training rows once
+instead of once per later effect.
 """
 
 from __future__ import annotations
@@ -40,6 +50,8 @@ EFFECT_KEYS = {"movie": "movie_id", "user": "user_id", "genres": "genres",
 Penalties = tuple[float, ...]
 # Most penalty settings scored in one aggregate, to keep generated code small.
 SCORE_CHUNK = 24
+# First effect depth fitted from the cell table: genres, then the two years.
+CELL_FROM = 3
 
 
 def _norm(penalties: Sequence[float]) -> Penalties:
@@ -106,11 +118,12 @@ class FittedEffects:
         return facts.join(side, F.col(key).eqNullSafe(F.col(f"_k{d}")), how).drop(f"_k{d}")
 
     # -- joins ---------------------------------------------------------------
-    def attach(self, facts: DataFrame, depth: int | None = None, how: str = "left") -> DataFrame:
-        """Join the effect tables up to ``depth`` to fact rows (null-safe keys)."""
+    def attach(self, facts: DataFrame, depth: int | None = None, how: str = "left",
+               start: int = 1) -> DataFrame:
+        """Join the effect tables ``start``..``depth`` to fact rows (null-safe keys)."""
         depth = len(self.tables) if depth is None else depth
         out = facts
-        for d in range(1, depth + 1):
+        for d in range(start, depth + 1):
             out = self._join_depth(out, d, how)
         return out
 
@@ -179,24 +192,66 @@ class FittedEffects:
 Store = Callable[[DataFrame, str], DataFrame]
 
 
+def _cell_col(base_id: int) -> str:
+    return f"_c{base_id}"
+
+
+def _cells(fitted: FittedEffects, train: DataFrame, start: int, rating: str) -> DataFrame:
+    """Training rows reduced to cells of the keys of depths ``start`` on.
+
+    Per cell: the row count and, for each penalty prefix of length
+    ``start - 1`` that later effects build on, the sum of its residual.
+    """
+    tree = fitted.tree
+    keys = [EFFECT_KEYS[tree.order[d - 1]] for d in range(start, tree.depth + 1)]
+    aggs = [F.count(F.lit(1)).alias("_cn")]
+    for base in tree.parents_at(start):
+        aggs.append(F.sum(fitted.residual(base, rating)).alias(_cell_col(tree.ids[base])))
+    return fitted.attach(train, start - 1).groupBy(*keys).agg(*aggs)
+
+
+def _cell_residual(fitted: FittedEffects, parent: Penalties, start: int) -> Column:
+    """A cell's residual sum for ``parent``: its sum at the prefix of length
+    ``start - 1``, minus its count times the parent's later effects."""
+    out = F.col(_cell_col(fitted.tree.ids[parent[:start - 1]]))
+    for k in range(start, len(parent) + 1):
+        out = out - F.col("_cn") * fitted.value(parent[:k])
+    return out
+
+
 def fit(train: DataFrame, settings: Sequence[Sequence[float]], store: Store,
-        order: Sequence[str] = EFFECT_ORDER, rating: str = "rating") -> FittedEffects:
+        order: Sequence[str] = EFFECT_ORDER, rating: str = "rating",
+        cell_from: int | None = CELL_FROM) -> FittedEffects:
     """Fit ``mu`` and the effect tables for every setting in one family.
 
     ``store(df, name)`` writes a table and returns it read back; each effect
     table is stored so the plan of the next depth starts from written data.
+    Effects from depth ``cell_from`` on are fitted from the written cell
+    table of their keys (``None``: every effect straight from the rows).
     Rows with a null rating must be removed by the caller.
     """
     tree = PenaltyTree(settings, order)
     stats = train.agg(F.avg(rating).alias("mu"), F.count(F.lit(1)).alias("n")).first()
     fitted = FittedEffects(tree, float(stats["mu"]) if stats["mu"] is not None else float("nan"),
                            int(stats["n"]))
+    use_cells = cell_from is not None and 1 < cell_from <= tree.depth
+    cells = None
     for d in range(1, tree.depth + 1):
         key = EFFECT_KEYS[tree.order[d - 1]]
-        facts = fitted.attach(train, d - 1)
-        aggs = [F.count(F.lit(1)).alias(f"_n{d}")]
-        for parent in tree.parents_at(d):
-            aggs.append(F.sum(fitted.residual(parent, rating)).alias(_sum_col(d, tree.ids[parent])))
+        if use_cells and d >= cell_from:
+            if cells is None:
+                with compiled_code_limit(train.sparkSession):
+                    cells = store(_cells(fitted, train, cell_from, rating), "cells")
+            facts = fitted.attach(cells, d - 1, start=cell_from)
+            aggs = [F.sum("_cn").alias(f"_n{d}")]
+            for parent in tree.parents_at(d):
+                aggs.append(F.sum(_cell_residual(fitted, parent, cell_from))
+                            .alias(_sum_col(d, tree.ids[parent])))
+        else:
+            facts = fitted.attach(train, d - 1)
+            aggs = [F.count(F.lit(1)).alias(f"_n{d}")]
+            for parent in tree.parents_at(d):
+                aggs.append(F.sum(fitted.residual(parent, rating)).alias(_sum_col(d, tree.ids[parent])))
         table = facts.groupBy(F.col(key).alias(f"_k{d}")).agg(*aggs)
         with compiled_code_limit(train.sparkSession):
             table = store(table, f"depth{d}")

@@ -102,3 +102,23 @@ def test_best_setting_ties_and_nulls():
     assert E.best_setting(rows_, key=lambda r: r["lam"])["lam"] == 1.0
     assert E.best_setting([{"lam": 0.0, "rmse": None}], key=lambda r: r["lam"]) is None
 
+
+
+def test_cell_fit_equals_row_fit(spark, keep):
+    # Genres, review-year and release-year effects fitted from the cell table
+    # must equal the same effects fitted row by row, null levels included.
+    data = TRAIN + [(5, 3, 1.5, 1100000000), (5, 1, 5.0, 1000000000)]
+    train = rows(spark, data).unionByName(spark.createDataFrame(
+        [(6, 4, 3.5, 1000000000, None, 2001, None), (6, 1, 4.0, 1000000000, "A|B", 2001, 1995)],
+        ROWS_SCHEMA))
+    settings = [(0.0, 0.0), (1.0, 1.0, 0.0, 0.0, 0.0), (1.0,) * 5, (0.5, 2.0, 3.0, 0.0, 1.5),
+                (2.0, 2.0, 2.0)]
+    by_cells = E.fit(train, settings, keep)
+    by_rows = E.fit(train, settings, keep, cell_from=None)
+    for setting in settings:
+        a = {(r.effect, r.level): (r.n, r.value) for r in by_cells.long_tables(setting, spark).collect()}
+        b = {(r.effect, r.level): (r.n, r.value) for r in by_rows.long_tables(setting, spark).collect()}
+        assert a.keys() == b.keys()
+        for k in a:
+            assert a[k][0] == b[k][0]
+            assert a[k][1] == pytest.approx(b[k][1], abs=1e-12)
