@@ -29,6 +29,10 @@ STREAM_VALIDATE_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, ts, ingested_at FROM (""" + VALIDATE_RATING_LOG_SQL + """
 ) WHERE problem IS NULL"""
 
+STREAM_QUARANTINE_COUNTS_SQL = """
+SELECT problem, count(*) AS n FROM (""" + VALIDATE_RATING_LOG_SQL + """
+) WHERE problem IS NOT NULL GROUP BY problem"""
+
 STREAM_MOVIE_COUNTS_SQL = """
 SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating
 FROM rating_log WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY movie_id"""
@@ -60,6 +64,20 @@ def stream_validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.accepted_records(spark, out)
 
 
+def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined records per problem from the streaming validator.
+
+    Shares the validator's output folder with ``stream_validate_ratings``, so
+    running both processes each record once; 'repeat' counts every copy of a
+    clean record after its first, whatever batch it arrived in.
+    """
+    src, movies = table_path(data_dir, "rating_log"), table_path(data_dir, "movies")
+    out = _out(spark, "validate_ratings", src, movies)
+    stream = J.read_stream(spark, src, RATING_LOG_SCHEMA)
+    J.run(J.start_validate_ratings(stream, read_movies(spark, movies), out))
+    return J.quarantine_counts(spark, out)
+
+
 def stream_movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie running count and mean rating, kept by a streaming aggregate."""
     src = table_path(data_dir, "rating_log")

@@ -158,6 +158,20 @@ def quarantined_records(spark: SparkSession, out_dir: str) -> DataFrame:
         F.array_repeat(F.lit(1), F.col("_k").cast("int"))).alias("_one")).drop("_one")
 
 
+def quarantine_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined copies per problem, from the latest copy counts.
+
+    Summed per distinct record rather than expanded to copies, so a record
+    delivered many times costs one row.
+    """
+    counts = record_counts(spark, out_dir)
+    per_problem = F.when(F.col("problem").isNotNull(), F.col("problem")).otherwise(F.lit("repeat"))
+    kept = F.when(F.col("problem").isNotNull(), F.col("copies")).otherwise(F.col("copies") - 1)
+    return (counts.where(F.col("problem").isNotNull() | (F.col("copies") > 1))
+            .groupBy(per_problem.alias("problem"))
+            .agg(F.sum(kept).cast("long").alias("n")))
+
+
 # --- running aggregates ---------------------------------------------------------
 
 def _start_running(stream: DataFrame, key: F.Column, key_name: str, out_dir: str, **kw) -> StreamingQuery:

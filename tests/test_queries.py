@@ -72,6 +72,9 @@ WITH_SQL = {
     "stream_validate_ratings": (live.stream_validate_ratings, live.STREAM_VALIDATE_RATINGS_SQL),
     "stream_movie_counts": (live.stream_movie_counts, live.STREAM_MOVIE_COUNTS_SQL),
     "stream_weekly_means": (live.stream_weekly_means, live.STREAM_WEEKLY_MEANS_SQL),
+    "user_effect_table": (models.user_effect_table, models.USER_EFFECT_TABLE_SQL),
+    "validation_error_by_band": (models.validation_error_by_band, models.VALIDATION_ERROR_BY_BAND_SQL),
+    "stream_quarantine_counts": (live.stream_quarantine_counts, live.STREAM_QUARANTINE_COUNTS_SQL),
 }
 
 
