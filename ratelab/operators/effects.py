@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelab.operators.joins import fits_broadcast
-from ratelab.session import compiled_code_limit
+from ratelab.session import compiled_code_limit, shared_dir
 
 EFFECT_ORDER = ("movie", "user", "genres", "review_year", "release_year")
 EFFECT_KEYS = {"movie": "movie_id", "user": "user_id", "genres": "genres",
@@ -88,6 +88,7 @@ class FittedEffects:
     n_rows: int
     tables: list[DataFrame] = field(default_factory=list)
     table_rows: list[int] = field(default_factory=list)
+    cell_from: int | None = None
 
     # -- expressions ---------------------------------------------------------
     def value(self, prefix: Penalties) -> Column:
@@ -163,11 +164,17 @@ class FittedEffects:
         """RMSE and missing-prediction count of each setting on ``facts``.
 
         RMSE is null when any prediction is null, as one unknown level makes
-        the whole error unknown. All settings share one join of the tables;
-        they are scored in chunks of one global aggregate each.
+        the whole error unknown. When the family was fitted with a cell
+        table, the fact rows are joined to the movie and user tables once and
+        reduced to cells (see ``_score_cells``); otherwise all settings share
+        one join of the tables and are scored in chunks of one global
+        aggregate each.
         """
         settings = [_norm(s) for s in settings]
         ordered = sorted(set(settings), key=lambda t: (len(t), t))
+        if self.cell_from is not None and any(len(s) >= self.cell_from for s in ordered):
+            by_setting = self._score_cells(facts, ordered, rating)
+            return [by_setting[s] for s in settings]
         frame = self.attach(facts, max((len(s) for s in ordered), default=0))
         by_setting = {}
         for start in range(0, len(ordered), SCORE_CHUNK):
@@ -188,6 +195,61 @@ class FittedEffects:
         results = [by_setting[s] for s in settings]
         return results
 
+    def _score_cells(self, facts: DataFrame, ordered: list[Penalties], rating: str) -> dict:
+        """Score settings from cells of the genres and year keys.
+
+        Each setting splits into a base (its movie and user penalties) and
+        the later effects, which are constant within a cell. Per cell and
+        base, the count ``v`` of rows with a prediction so far and the sums
+        of the base residual ``r`` and of ``r * r`` give the setting's squared
+        error as ``sum(r * r) - 2 B sum(r) + v B * B``, where ``B`` is the
+        cell's sum of later effects. The fact rows pass through one join and
+        one aggregate; the cell table is checkpointed and scored in chunks.
+        """
+        c = self.cell_from
+        tree = self.tree
+        keys = [EFFECT_KEYS[tree.order[d - 1]] for d in range(c, tree.depth + 1)]
+        bases = sorted({s[:c - 1] for s in ordered}, key=lambda t: (len(t), t))
+        base_ix = {b: i for i, b in enumerate(bases)}
+        aggs = [F.count(F.lit(1)).alias("_cn")]
+        for length in sorted({len(b) for b in bases}):
+            probe = next(b for b in bases if len(b) == length)
+            aggs.append(F.count(self.residual(probe, rating)).alias(f"_cv{length}"))
+        for b, i in base_ix.items():
+            r = self.residual(b, rating)
+            aggs += [F.sum(r).alias(f"_r1_{i}"), F.sum(r * r).alias(f"_r2_{i}")]
+        spark = facts.sparkSession
+        shared_dir(spark)  # the checkpoint folder, from spark.checkpoint.dir when set
+        with compiled_code_limit(spark):
+            cells = self.attach(facts, c - 1).groupBy(*keys).agg(*aggs).checkpoint()
+        joined = self.attach(cells, tree.depth, start=c)
+        by_setting = {}
+        for start in range(0, len(ordered), SCORE_CHUNK):
+            chunk = ordered[start:start + SCORE_CHUNK]
+            out = [F.sum("_cn").alias("_n")]
+            for i, s in enumerate(chunk):
+                b = base_ix[s[:c - 1]]
+                valid = F.col(f"_cv{min(len(s), c - 1)}")
+                r1, r2 = F.col(f"_r1_{b}"), F.col(f"_r2_{b}")
+                if len(s) < c:
+                    sse, missing = r2, F.col("_cn") - valid
+                else:
+                    later = self.value(s[:c])
+                    for k in range(c + 1, len(s) + 1):
+                        later = later + self.value(s[:k])
+                    sse = r2 - F.lit(2.0) * later * r1 + valid * later * later
+                    missing = F.col("_cn") - valid + F.when(later.isNull(), valid).otherwise(F.lit(0))
+                out += [F.sum(sse).alias(f"_sse{i}"), F.sum(missing).alias(f"_miss{i}")]
+            with compiled_code_limit(spark):
+                row = joined.agg(*out).first()
+            n = int(row["_n"] or 0)
+            for i, s in enumerate(chunk):
+                n_missing = int(row[f"_miss{i}"] or 0)
+                sse = row[f"_sse{i}"]
+                rmse = (max(sse, 0.0) / n) ** 0.5 if (n > 0 and n_missing == 0 and sse is not None) else None
+                by_setting[s] = {"setting": s, "n": n, "n_missing": n_missing, "rmse": rmse}
+        return by_setting
+
 
 Store = Callable[[DataFrame, str], DataFrame]
 
@@ -235,6 +297,7 @@ def fit(train: DataFrame, settings: Sequence[Sequence[float]], store: Store,
     fitted = FittedEffects(tree, float(stats["mu"]) if stats["mu"] is not None else float("nan"),
                            int(stats["n"]))
     use_cells = cell_from is not None and 1 < cell_from <= tree.depth
+    fitted.cell_from = cell_from if use_cells else None
     cells = None
     for d in range(1, tree.depth + 1):
         key = EFFECT_KEYS[tree.order[d - 1]]

@@ -122,3 +122,25 @@ def test_cell_fit_equals_row_fit(spark, keep):
         for k in a:
             assert a[k][0] == b[k][0]
             assert a[k][1] == pytest.approx(b[k][1], abs=1e-12)
+
+
+def test_cell_scores_equal_row_scores(spark, keep):
+    # Scoring from cells must give the row-by-row RMSE and missing counts,
+    # including test rows with an unseen user, genres string or review year.
+    settings = [(), (0.0,), (0.0, 0.0), (1.0, 1.0), (1.0, 1.0, 0.0, 0.0, 0.0), (1.0,) * 5,
+                (0.5, 2.0, 3.0), (2.0, 0.0, 1.0, 4.0)]
+    by_cells = E.fit(rows(spark, TRAIN), settings, keep)
+    by_rows = E.fit(rows(spark, TRAIN), settings, keep, cell_from=None)
+    assert by_cells.cell_from == E.CELL_FROM and by_rows.cell_from is None
+    seen = rows(spark, TEST)
+    unseen = spark.createDataFrame([(9, 1, 4.0, 1000000000, "A|B", 2001, 1995),
+                                    (1, 1, 4.0, 1000000000, "Z", 2001, 1995),
+                                    (2, 3, 1.0, 1000000000, "C", 2017, 1995)], ROWS_SCHEMA)
+    for facts in (seen, seen.unionByName(unseen)):
+        a = by_cells.score(facts, settings)
+        b = by_rows.score(facts, settings)
+        for x, y in zip(a, b):
+            assert (x["n"], x["n_missing"]) == (y["n"], y["n_missing"])
+            assert (x["rmse"] is None) == (y["rmse"] is None)
+            if x["rmse"] is not None:
+                assert x["rmse"] == pytest.approx(y["rmse"], abs=1e-12)
