@@ -24,7 +24,8 @@ from ratelab.operators import enrich as EN
 from ratelab.operators import splits as S
 from ratelab.session import work_root
 from ratelab.sources import store
-from ratelab.sources.tables import read_movies, read_rating_log, table_path, usable_ratings
+from ratelab.sources.tables import (read_movies, read_rating_log, spread, table_path, too_few_pieces,
+                                    usable_ratings)
 
 # Changing how a stored table is computed must change this tag.
 LAYOUT_VERSION = "1"
@@ -102,8 +103,17 @@ class RatingStudy:
         return self.movies().count()
 
     def usable(self) -> DataFrame:
-        """Rows with a known rating and time; the input of the first split."""
-        return usable_ratings(self.rating_log())
+        """Rows with a known rating and time; the input of the first split.
+
+        When the log arrives in fewer pieces than there are cores, these rows
+        are spread over the cores and written once, so the split's several
+        passes and every table written after it read them in parallel. A log
+        of many files is read as it is, with no extra copy.
+        """
+        rows = usable_ratings(self.rating_log())
+        if too_few_pieces(rows):
+            return self._table("usable", lambda: spread(rows))
+        return rows
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.workdir, *parts)

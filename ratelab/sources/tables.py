@@ -54,6 +54,24 @@ def usable_ratings(rating_log: DataFrame) -> DataFrame:
             .select(*RATING_COLUMNS))
 
 
+def too_few_pieces(df: DataFrame) -> bool:
+    """True when ``df`` arrives in fewer partitions than the session has cores.
+
+    A large input comes in many files and splits. A single file with one row
+    group, or one unsplittable compressed file, is read by one task. The
+    check reads only the plan's partition count; it runs no job.
+    """
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the session's cores when it arrives in
+    fewer pieces (see ``too_few_pieces``); otherwise ``df`` as it is."""
+    if not too_few_pieces(df):
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def read_ratings_dat(spark: SparkSession, path: str) -> DataFrame:
     """A headerless ``userId::movieId::rating::timestamp`` text file.
 

@@ -76,3 +76,16 @@ def test_movies_dat_reader(spark, tmp_dir):
         fh.write("1::2::4.5::978300760\n3::4::5::978300761\n")
     assert sorted(tuple(r) for r in read_ratings_dat(spark, rpath).collect()) == [
         (1, 2, 4.5, 978300760), (3, 4, 5.0, 978300761)]
+
+
+def test_spread_only_splits_inputs_with_too_few_pieces(spark):
+    from ratelab.sources.tables import spread, too_few_pieces
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert too_few_pieces(one)
+    spread_out = spread(one)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_out.collect()) == list(range(100))
+    many = spark.range(0, 100, 1, cores)
+    assert not too_few_pieces(many) and spread(many) is many
