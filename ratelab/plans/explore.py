@@ -323,6 +323,12 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         .select(F.col("z.p").alias("p"), F.col("z.value").alias("value"))
 
 
+# Exact counts, ties at the cut broken by the smaller movie id.
+APPROX_TOP_MOVIES_SQL = """
+SELECT movie_id, count(*) AS n_est FROM rating_log WHERE rating IS NOT NULL AND ts IS NOT NULL
+GROUP BY movie_id ORDER BY n_est DESC, movie_id LIMIT 25"""
+
+
 def approx_top_movies(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """The k most rated movies with their counts.
 

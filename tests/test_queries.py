@@ -75,6 +75,7 @@ WITH_SQL = {
     "user_effect_table": (models.user_effect_table, models.USER_EFFECT_TABLE_SQL),
     "validation_error_by_band": (models.validation_error_by_band, models.VALIDATION_ERROR_BY_BAND_SQL),
     "stream_quarantine_counts": (live.stream_quarantine_counts, live.STREAM_QUARANTINE_COUNTS_SQL),
+    "approx_top_movies": (explore.approx_top_movies, explore.APPROX_TOP_MOVIES_SQL),
 }
 
 
