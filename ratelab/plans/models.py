@@ -189,18 +189,22 @@ FROM best b LEFT JOIN vs_rmse r ON true WHERE b.method = 'fully_reg'"""
 USER_EFFECT_TABLE_SQL = _model_sql(*_fit_ctes("vf", "dev_m", "final_s")) + """
 SELECT level AS user_id, n, b AS effect FROM vf_f2"""
 
-# Deciles of users by their number of development ratings, cut at the exact
-# 10%, ..., 90% quantiles of those counts (linear interpolation).
+# Deciles of users (and of movies) by their number of development ratings,
+# cut at the exact 10%, ..., 90% quantiles of those counts (linear interpolation).
 _DECILE_PROBS = "[0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]"
 
 VALIDATION_ERROR_BY_BAND_SQL = _model_sql(*_VALIDATION) + f""",
-cuts AS (SELECT quantile_cont(n, {_DECILE_PROBS}) AS q FROM vf_f2),
-cut AS (SELECT unnest(q) AS c FROM cuts),
-dec AS (SELECT u.level AS user_id, 1 + count(cut.c) AS decile FROM vf_f2 u LEFT JOIN cut ON cut.c < u.n
-        GROUP BY u.level),
-p AS (SELECT p.rating, p.pred, d.decile FROM vs_p p JOIN dec d USING (user_id)),
+ucut AS (SELECT unnest(quantile_cont(n, {_DECILE_PROBS})) AS c FROM vf_f2),
+udec AS (SELECT u.level AS user_id, 1 + count(ucut.c) AS decile FROM vf_f2 u LEFT JOIN ucut ON ucut.c < u.n
+         GROUP BY u.level),
+mcut AS (SELECT unnest(quantile_cont(n, {_DECILE_PROBS})) AS c FROM vf_f1),
+mdec AS (SELECT m.level AS movie_id, 1 + count(mcut.c) AS decile FROM vf_f1 m LEFT JOIN mcut ON mcut.c < m.n
+         GROUP BY m.level),
+p AS (SELECT p.rating, p.pred, u.decile AS user_decile, m.decile AS movie_decile
+      FROM vs_p p LEFT JOIN udec u USING (user_id) LEFT JOIN mdec m USING (movie_id)),
 g AS (SELECT 'rating' AS dimension, rating AS level, rating, pred FROM p
-      UNION ALL SELECT 'user_activity', CAST(decile AS DOUBLE), rating, pred FROM p)
+      UNION ALL SELECT 'user_activity', CAST(user_decile AS DOUBLE), rating, pred FROM p
+      UNION ALL SELECT 'movie_activity', CAST(movie_decile AS DOUBLE), rating, pred FROM p)
 SELECT dimension, level, count(*) AS n, count(*) - count(pred) AS n_missing,
        CASE WHEN count(pred) = count(*) THEN sqrt(sum((rating - pred) * (rating - pred)) / count(*)) END AS rmse,
        avg(rating - pred) AS mean_error
@@ -421,37 +425,48 @@ def user_effect_table(spark: SparkSession, data_dir: str) -> DataFrame:
 DECILE_PROBS = [i / 10 for i in range(1, 10)]
 
 
+def _activity_deciles(counts: DataFrame, key: str, name: str) -> DataFrame:
+    """(key, decile) from per-key counts ``n``: deciles 1-10 cut at the exact
+    10%, ..., 90% quantiles of the counts (a key above k cuts is in decile k + 1).
+
+    Spark's exact ``percentile`` keeps one counter per distinct count, so the
+    cuts come from a partial aggregate and only nine numbers reach the driver.
+    """
+    cuts = counts.agg(F.percentile(F.col("n"), DECILE_PROBS).alias("q")).first()["q"] or []
+    decile = F.lit(1)
+    for c in cuts:
+        decile = decile + F.when(F.col("n") > F.lit(float(c)), 1).otherwise(0)
+    return counts.select(key, decile.cast("double").alias(name))
+
+
 def validation_error_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation error of the final model per star value and per user-activity decile.
+    """Validation error of the final model per star value and per activity decile.
 
     ``dimension`` 'rating' groups validation rows by their true star value;
-    'user_activity' by the decile (1-10) of the user's development rating
-    count among all development users, cut at the exact 10%, ..., 90%
-    quantiles of those counts (a user with a count above k cuts is in decile
-    k + 1). Per group: rows, missing predictions, RMSE (null when any
-    prediction is missing) and the mean of rating - pred over predicted rows.
-
-    The counts come from the final model's user table; the quantiles keep
-    one counter per distinct count, so the cut points are computed with
-    partial aggregation and only nine numbers reach the driver.
+    'user_activity' by the decile of the user's development rating count
+    among all development users, and 'movie_activity' likewise by the
+    movie's (see ``_activity_deciles``). Per group: rows, missing
+    predictions, RMSE (null when any prediction is missing) and the mean of
+    rating - pred over predicted rows. The counts come from the final
+    model's user and movie tables, which the predictions already use.
     """
     schema = "dimension string, level double, n bigint, n_missing bigint, rmse double, mean_error double"
     st = study_for(spark, data_dir)
     lam = st.final_lam()
     if lam is None:
         return spark.createDataFrame([], schema)
-    users = user_effect_table(spark, data_dir).select("user_id", "n")
-    cuts = users.agg(F.percentile(F.col("n"), DECILE_PROBS).alias("q")).first()["q"] or []
-    decile = F.lit(1)
-    for c in cuts:
-        decile = decile + F.when(F.col("n") > F.lit(float(c)), 1).otherwise(0)
-    deciles = users.select("user_id", decile.cast("double").alias("_decile"))
-    preds = predict_validation_ratings(spark, data_dir).join(deciles, "user_id", "left")
+    setting = method_setting("fully_reg", lam)
+    users = _activity_deciles(st.final_fit.effect_table(setting, 2), "user_id", "_user_decile")
+    movies = _activity_deciles(st.final_fit.effect_table(setting, 1), "movie_id", "_movie_decile")
+    preds = (predict_validation_ratings(spark, data_dir)
+             .join(users, "user_id", "left").join(movies, "movie_id", "left"))
     err = F.col("rating") - F.col("pred")
     grouped = preds.select(
         F.explode(F.array(
             F.struct(F.lit("rating").alias("dimension"), F.col("rating").alias("level")),
-            F.struct(F.lit("user_activity").alias("dimension"), F.col("_decile").alias("level")))).alias("_g"),
+            F.struct(F.lit("user_activity").alias("dimension"), F.col("_user_decile").alias("level")),
+            F.struct(F.lit("movie_activity").alias("dimension"), F.col("_movie_decile").alias("level")),
+        )).alias("_g"),
         "rating", "pred")
     out = grouped.groupBy(F.col("_g.dimension").alias("dimension"), F.col("_g.level").alias("level")).agg(
         F.count(F.lit(1)).alias("n"), F.count(err).alias("_np"), F.sum(err * err).alias("_sse"),
