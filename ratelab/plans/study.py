@@ -28,7 +28,7 @@ from ratelab.sources.tables import (read_movies, read_rating_log, spread, table_
                                     usable_ratings)
 
 # Changing how a stored table is computed must change this tag.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 HOLDOUT_P, HOLDOUT_SEED = 0.1, 1
 TUNING_P, TUNING_SEED = 0.2, 755
