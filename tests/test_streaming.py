@@ -77,3 +77,22 @@ def test_running_counts_and_weeks(spark, tmp_dir):
     assert movies == {1: (3, 3.0)}
     weeks = {str(r.review_week): (r.n, r.mean_rating) for r in J.current_totals(spark, os.path.join(tmp_dir, "w"), "review_week", "date").collect()}
     assert weeks == {"2001-09-09": (2, 3.5), "2001-09-16": (1, 2.0)}
+
+
+def test_quarantine_counts_across_restarts(spark, tmp_dir):
+    # Made-up records: a clean record delivered three times over two runs,
+    # an unknown movie twice, a null rating, an off-scale rating and a null time.
+    src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
+    ts = dt.datetime(2006, 3, 1)
+    movies = spark.createDataFrame([(1, "One (1990)", "A")], "movie_id bigint, title string, genres string")
+    first = [(1, 1, 4.0, 100, ts), (1, 1, 4.0, 100, ts), (2, 7, 3.0, 200, ts), (3, 1, None, 300, ts)]
+    second = [(1, 1, 4.0, 100, ts), (2, 7, 3.0, 200, ts), (4, 1, 5.5, 400, ts), (5, 1, 2.0, None, ts)]
+    for k, rows in enumerate((first, second)):
+        _drop(spark, src, f"b{k}", rows, RATING_LOG_SCHEMA)
+        J.run(J.start_validate_ratings(J.read_stream(spark, src, RATING_LOG_SCHEMA, files_per_batch=1),
+                                       movies, out))
+    got = {r.problem: r.n for r in J.quarantine_counts(spark, out).collect()}
+    assert got == {"repeat": 2, "unknown_movie": 2, "null_rating": 1, "off_scale": 1, "null_ts": 1}
+    batch = V.problem_counts(V.validate(spark.createDataFrame(first + second, RATING_LOG_SCHEMA), movies))
+    want = {r.problem: r.n for r in batch.collect() if r.problem != "accepted"}
+    assert got == want
