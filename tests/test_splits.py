@@ -3,6 +3,7 @@ import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
 
 from ratelab.operators import splits as S
 
@@ -108,3 +109,23 @@ def test_result_does_not_depend_on_partitioning(spark):
     a, _ = S.stratified_hold(df.repartition(7), 0.1, 1)
     b, _ = S.stratified_hold(df.coalesce(1), 0.1, 1)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fact_plans_never_gather_rows_into_one_partition(spark):
+    # Only bounded tables (band counts, the k rows of a top-k) may be ranked
+    # in one task; the labelled rows and the model cells must stay spread.
+    from ratelab.operators import effects as E
+
+    rows = [(u, m, float(1 + (u * m) % 5), 1_000_000_000 + u * 1000 + m)
+            for u in range(1, 40) for m in range(1, 9)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint")
+    held, _ = S.stratified_hold(df, 0.2, 7)
+    assert "SinglePartition" not in _plan(held)
+    assert "SinglePartition" not in _plan(S.mark_unseen(held))
+    facts = df.withColumns({"genres": F.lit("A"), "review_year": F.lit(2001), "release_year": F.lit(1995)})
+    fitted = E.fit(facts, [(1.0,) * 5], lambda d, name: d.checkpoint())
+    assert "SinglePartition" not in _plan(E._cells(fitted, facts, E.CELL_FROM, "rating"))
