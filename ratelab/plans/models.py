@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelab.plans.prepare import STUDY_CTES
@@ -425,9 +425,9 @@ def user_effect_table(spark: SparkSession, data_dir: str) -> DataFrame:
 DECILE_PROBS = [i / 10 for i in range(1, 10)]
 
 
-def _activity_deciles(counts: DataFrame, key: str, name: str) -> DataFrame:
-    """(key, decile) from per-key counts ``n``: deciles 1-10 cut at the exact
-    10%, ..., 90% quantiles of the counts (a key above k cuts is in decile k + 1).
+def _activity_decile(counts: DataFrame, count: Column) -> Column:
+    """Decile 1-10 of ``count`` among the ``n`` column of ``counts``, cut at the
+    exact 10%, ..., 90% quantiles of those counts (above k cuts: decile k + 1).
 
     Spark's exact ``percentile`` keeps one counter per distinct count, so the
     cuts come from a partial aggregate and only nine numbers reach the driver.
@@ -435,8 +435,8 @@ def _activity_deciles(counts: DataFrame, key: str, name: str) -> DataFrame:
     cuts = counts.agg(F.percentile(F.col("n"), DECILE_PROBS).alias("q")).first()["q"] or []
     decile = F.lit(1)
     for c in cuts:
-        decile = decile + F.when(F.col("n") > F.lit(float(c)), 1).otherwise(0)
-    return counts.select(key, decile.cast("double").alias(name))
+        decile = decile + F.when(count > F.lit(float(c)), 1).otherwise(0)
+    return F.when(count.isNotNull(), decile.cast("double"))
 
 
 def validation_error_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,10 +445,11 @@ def validation_error_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     ``dimension`` 'rating' groups validation rows by their true star value;
     'user_activity' by the decile of the user's development rating count
     among all development users, and 'movie_activity' likewise by the
-    movie's (see ``_activity_deciles``). Per group: rows, missing
-    predictions, RMSE (null when any prediction is missing) and the mean of
-    rating - pred over predicted rows. The counts come from the final
-    model's user and movie tables, which the predictions already use.
+    movie's (see ``_activity_decile``). Per group: rows, missing predictions,
+    RMSE (null when any prediction is missing) and the mean of rating - pred
+    over predicted rows. The counts are the final model's own: the join that
+    brings each row its movie and user effects brings their counts too, so
+    the deciles need no further join.
     """
     schema = "dimension string, level double, n bigint, n_missing bigint, rmse double, mean_error double"
     st = study_for(spark, data_dir)
@@ -456,12 +457,14 @@ def validation_error_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     if lam is None:
         return spark.createDataFrame([], schema)
     setting = method_setting("fully_reg", lam)
-    users = _activity_deciles(st.final_fit.effect_table(setting, 2), "user_id", "_user_decile")
-    movies = _activity_deciles(st.final_fit.effect_table(setting, 1), "movie_id", "_movie_decile")
-    preds = (predict_validation_ratings(spark, data_dir)
-             .join(users, "user_id", "left").join(movies, "movie_id", "left"))
+    fitted = st.final_fit
+    user_decile = _activity_decile(fitted.effect_table(setting, 2), F.col("_n2"))
+    movie_decile = _activity_decile(fitted.effect_table(setting, 1), F.col("_n1"))
+    rows = fitted.attach(st.model_rows("validation"), len(setting)).select(
+        "rating", fitted.prediction(setting).alias("pred"),
+        user_decile.alias("_user_decile"), movie_decile.alias("_movie_decile"))
     err = F.col("rating") - F.col("pred")
-    grouped = preds.select(
+    grouped = rows.select(
         F.explode(F.array(
             F.struct(F.lit("rating").alias("dimension"), F.col("rating").alias("level")),
             F.struct(F.lit("user_activity").alias("dimension"), F.col("_user_decile").alias("level")),
