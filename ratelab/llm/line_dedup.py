@@ -39,23 +39,23 @@ def _ends(shift: int) -> tuple[Column, Column]:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """(variant, at, id, place) for all lines: word ``at`` left out, or none left
-    out but a gap before it. Running sums make this linear in a line's length."""
-    words = (lines.repartition("id").select("id", "place", F.size("words").alias("n"),
-                                            F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "word")))
-    order = Window.partitionBy("id").orderBy("at")
+    """(variant, at, doc_id, line) for all lines: word ``at`` left out, or none
+    left out but a gap before it. Running sums make this linear in a line's length."""
+    place = ["doc_id", "line"]
+    words = (lines.repartition(*place).select(*place, F.size("words").alias("n"),
+                                              F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "word")))
+    order = Window.partitionBy(*place).orderBy("at")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
     # Words before the gap count from the start of the line, the others from its end.
     from_start = F.xxhash64("word", "at")
     from_end = F.when(F.col("at") < F.col("n"), F.xxhash64("word", F.col("at") - F.col("n"))).otherwise(F.lit(0))
     rows = (words.withColumn("head", F.coalesce(F.bit_xor(from_start).over(before), F.lit(0)))
             .withColumn("own", from_end).withColumn("up_to", F.bit_xor("own").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("all", F.bit_xor("own").over(Window.partitionBy("id"))))
+            .withColumn("all", F.bit_xor("own").over(Window.partitionBy(*place))))
     tail = F.col("all").bitwiseXOR(F.col("up_to"))
     without = F.when(F.col("at") < F.col("n"), F.xxhash64("at", "head", tail))
     between = F.xxhash64("at", "head", tail.bitwiseXOR(F.col("own")))
-    return (rows.select("id", "place", "at", F.explode(F.array(without, between)).alias("variant"))
+    return (rows.select(*place, "at", F.explode(F.array(without, between)).alias("variant"))
             .where("variant IS NOT NULL"))
 
 
@@ -73,20 +73,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = lines.select("id", "place", F.explode(F.array_distinct(F.array(*ends))).alias("end"))
     shared = written(keyed.groupBy("end").count().where("count > 1").select("end"), "shared-ends")
     close = written(lookup(keyed, shared, "end", how="left_semi", row_bytes=16)
-                    .select("id", "place.doc_id", "place.line").distinct(), "close-lines")
-    close = written(lookup(_lines(docs), close, ["doc_id", "line"], how="inner", row_bytes=48)
-                    .select("id", F.struct("doc_id", "line").alias("place"), "words").dropDuplicates(["id"]), "close-words")
+                    .select("place.doc_id", "place.line").distinct(), "close-lines")
+    close = written(lookup(_lines(docs), close, ["doc_id", "line"], how="inner", row_bytes=48), "close-words")
+    # Most variants have one line only: they are counted by hash alone, and just
+    # the shared ones are looked at with their lines.
     variants = written(_variants(close), "variants")
-    earliest = written(variants.groupBy("variant", "at").agg(F.min(F.struct("place", "id")).alias("first"), F.count("*").alias("n"))
-                       .where("n > 1").select("variant", "at", "first"), "variant-firsts")
-    pairs = (variants.join(earliest, ["variant", "at"]).where("first.place < place")
-             .select("id", F.col("first.id").alias("other"), "at"))
+    common = written(variants.groupBy("variant").count().where("count > 1").select("variant"), "common-variants")
+    variants = written(lookup(variants, common, "variant", how="left_semi", row_bytes=16)
+                       .select("variant", "at", place.alias("place")), "shared-variants")
+    earliest = written(variants.groupBy("variant", "at").agg(F.min("place").alias("other")), "variant-firsts")
+    pairs = variants.join(earliest, ["variant", "at"]).where("other < place").select("place", "other", "at")
     # The hashes only propose; the words decide.
-    words = close.select("id", "words")
-    pairs = pairs.join(words, "id").join(words.select(F.col("id").alias("other"), F.col("words").alias("others")), "other")
+    words = close.select(place.alias("place"), "words")
+    pairs = pairs.join(words, "place").join(words.toDF("other", "others"), "other")
     left_out = "filter({0}, (w, i) -> i <> at)"
     one, two = left_out.format("words"), left_out.format("others")
-    changed = written(pairs.where(F.expr(f"{one} = {two} OR {one} = others OR words = {two}")).select("id").distinct(), "changed")
+    changed = (pairs.where(F.expr(f"{one} = {two} OR {one} = others OR words = {two}"))
+               .select(F.xxhash64("words").alias("x"), F.xxhash64(F.lit(7), "words").alias("y")).select(F.struct("x", "y").alias("id")))
+    changed = written(changed.distinct(), "changed")
     dropped = (lines.where("copies > 1").select("id", F.col("place").alias("kept"))
                .join(changed.withColumn("changed", F.lit(True)), "id", "full"))
     dropped = written(dropped, "repeated")
