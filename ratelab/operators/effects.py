@@ -323,17 +323,6 @@ def fit(train: DataFrame, settings: Sequence[Sequence[float]], store: Store,
     return fitted
 
 
-def rmse_of(df: DataFrame, rating: str = "rating", pred: str = "pred") -> DataFrame:
-    """One row: n, n_missing and RMSE (null when any prediction is missing)."""
-    err = F.col(rating) - F.col(pred)
-    agg = df.agg(F.count(F.lit(1)).alias("n"), F.count(err).alias("_np"),
-                 F.sum(err * err).alias("_sse"))
-    return agg.select(
-        "n", (F.col("n") - F.col("_np")).alias("n_missing"),
-        F.when((F.col("n") > 0) & (F.col("_np") == F.col("n")),
-               F.sqrt(F.col("_sse") / F.col("n"))).alias("rmse"))
-
-
 def best_setting(results: list[dict], key: Callable[[dict], float]) -> dict | None:
     """Lowest RMSE rounded to 12 places; ties go to the smallest key; nulls skipped."""
     scored = [r for r in results if r["rmse"] is not None]

@@ -31,12 +31,3 @@ def lookup(facts: DataFrame, table: DataFrame, condition: Column | str | list[st
     rows = table.count() if table_rows is None else table_rows
     side = F.broadcast(table) if fits_broadcast(rows, row_bytes, budget) else table
     return facts.join(side, condition, how)
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    """Equality on several key pairs in which null matches null."""
-    cond = None
-    for lcol, rcol in pairs:
-        term = left[lcol].eqNullSafe(right[rcol])
-        cond = term if cond is None else cond & term
-    return cond

@@ -157,27 +157,25 @@ def spline_trend(points: DataFrame, x: str = "x", y: str = "y", n_grid: int = 80
     xty = np.array([row[f"r{i}"] for i in range(p)])
     yy = float(row["yy"])
     pen = np.diag([0.0] * 4 + [1.0] * (p - 4))
+    # Too weak to matter, unless few distinct x values leave the curve open:
+    # then it is as straight as can be.
+    straight = np.diag([0.0, 0.0, 1.0, 1.0] + [0.0] * (p - 4)) * 1e-7 * n
     best = None
     for log_lam in np.linspace(-8, 4, 49):
         lam = 10.0 ** log_lam
-        a = gram + lam * pen
-        try:
-            ainv = np.linalg.inv(a)
-        except np.linalg.LinAlgError:
-            continue
+        a = gram + lam * pen + straight
+        # With few distinct x values several curves fit; take the smallest.
+        ainv = np.linalg.pinv(a, rcond=1e-12, hermitian=True)
         beta = ainv @ xty
         rss = yy - 2 * beta @ xty + beta @ gram @ beta
         edf = float(np.trace(ainv @ gram))
-        if n - edf <= 0:
-            continue
-        gcv = n * max(rss, 0.0) / (n - edf) ** 2
+        spare = n - edf
+        gcv = n * max(rss, 0.0) / spare ** 2 if spare > 1e-6 else math.inf
         if best is None or gcv < best[0]:
             best = (gcv, lam, ainv, beta, rss, edf)
     grid = _grid(lo, hi, n_grid)
-    if best is None:
-        return spark.createDataFrame([(k, g, None, None) for k, g in grid], GRID_SCHEMA)
     _, lam, ainv, beta, rss, edf = best
-    sigma2 = max(rss, 0.0) / (n - edf)
+    sigma2 = max(rss, 0.0) / (n - edf) if n - edf > 1e-6 else 0.0
     cov = sigma2 * ainv @ gram @ ainv
     rows = []
     for k, g in grid:

@@ -276,19 +276,12 @@ def weekly_trend(spark: SparkSession, data_dir: str, span: float = 0.15) -> Data
 def rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth of mean movie rating against ratings per year since release.
 
-    Below 1000 movies a local quadratic fit with span 0.75; from 1000 on a
-    penalised cubic spline whose Gram matrix is aggregated in Spark.
+    A penalised cubic spline at every size; Spark aggregates its Gram matrix.
     """
     rates = movie_rating_rate(spark, data_dir).where(F.col("rate").isNotNull()) \
         .select(F.col("rate").alias("x"), F.col("mean_rating").alias("y"))
-    n = rates.count()
-    if n < 1000:
-        out = SM.loess_grid(rates, n_grid=80, span=0.75, degree=2)
-        method = "loess"
-    else:
-        out = SM.spline_trend(rates, n_grid=80)
-        method = "spline"
-    return out.withColumns({"method": F.lit(method), "n_points": F.lit(n).cast("long")})
+    return SM.spline_trend(rates, n_grid=80).withColumns(
+        {"method": F.lit("spline"), "n_points": F.lit(rates.count()).cast("long")})
 
 
 # --- sketches over all usable ratings ------------------------------------------
@@ -298,7 +291,7 @@ def _usable_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.attach_movies(st.usable(), st.movies(), ["genres"], st.movie_rows)
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.004) -> DataFrame:
     """HyperLogLog++ estimates of distinct users, movies and genre strings.
 
     Sketches merge map-side, so the estimate costs one fixed-size state per

@@ -7,6 +7,7 @@ continues from its checkpoint) and returns the job's current output table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,18 @@ SELECT CAST(DATE '1970-01-01' + CAST(floor((ts + 43200) / 604800) * 7 + 3 AS INT
 FROM rating_log WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY 1"""
 
 
-def _out(spark: SparkSession, job: str, *paths: str) -> str:
-    return os.path.join(work_root(spark), "stream", job, input_fingerprint(spark, list(paths)))
+def _out(spark: SparkSession, job: str, source: str, *lookups: str) -> str:
+    """The job's output folder, which also holds its progress and state.
+
+    A folder of files keeps one output however many files arrive, so a later
+    run goes on where the last one stopped. A source that is a single file can
+    only be replaced, which starts anew.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = input_fingerprint(spark, [source]) if fs.getFileStatus(path).isFile() else ""
+    key = hashlib.sha1("|".join([source, *lookups, content]).encode()).hexdigest()[:16]
+    return os.path.join(work_root(spark), "stream", job, key)
 
 
 def stream_parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -357,6 +357,20 @@ def shrinkage_table_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shrinkage(spark, data_dir, 3, (None, None), "genres")
 
 
+def genre_member_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per single genre: training ratings and their mean residual after the
+    movie and user effects, at Method 5's penalty.
+
+    A rating counts once for each different genre of its movie; an unknown
+    movie's genre is null. Residuals are summed per combination first, so only
+    as many rows as there are combinations are split into genres.
+    """
+    sums = shrinkage_table_genres(spark, data_dir).select("genres", "n", (F.col("original") * F.col("n")).alias("total"))
+    parts = F.coalesce(F.array_distinct(F.split("genres", "[|]", -1)), F.array(F.lit(None).cast("string")))
+    return (sums.select(F.explode(parts).alias("genre"), "n", "total").groupBy("genre")
+            .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_residual")))
+
+
 def shrinkage_table_review_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review year: unshrunk and shrunk effect at Method 5's penalty."""
     return _shrinkage(spark, data_dir, 4, (None, None, 0.0), "review_year")
@@ -521,9 +535,3 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     st.curve()
     out = leaderboard(st)
     return store.table(spark, os.path.join(st.path("leaderboard")), lambda: out.coalesce(1))
-
-
-def sweep_settings() -> list[tuple[str, float, tuple[float, ...]]]:
-    """Every (method, lam, penalties) of the tuning grid."""
-    return [(m, lam, method_setting(m, lam)) for m in TUNED_METHODS for lam in LAMBDA_GRID]
-

@@ -65,15 +65,13 @@ def ablation_setting(effect: str, lam: float) -> tuple[float, ...]:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """A name for the present files under ``paths``: it changes when a file is
+    added, removed or replaced. Spark lists the files; none is opened."""
     h = hashlib.sha1(LAYOUT_VERSION.encode())
     for p in paths:
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hp.getFileSystem(conf)
-        status = fs.getFileStatus(hp)
-        summary = fs.getContentSummary(hp)
-        h.update(f"{status.getPath().toString()}|{summary.getLength()}|{status.getModificationTime()}".encode())
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+                 .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+        h.update(f"{p}|{files[0]}|{files[1]}".encode())
     return h.hexdigest()[:16]
 
 
@@ -85,9 +83,9 @@ class RatingStudy:
         self.spark = spark
         self.rating_log_path = rating_log_path
         self.movies_path = movies_path
+        self.fingerprint = input_fingerprint(spark, [rating_log_path, movies_path])
         if workdir is None:
-            key = input_fingerprint(spark, [rating_log_path, movies_path])
-            workdir = os.path.join(work_root(spark), "study", key)
+            workdir = os.path.join(work_root(spark), "study", self.fingerprint)
         self.workdir = workdir
         self._lock = threading.RLock()
 
@@ -265,10 +263,12 @@ _studies_lock = threading.Lock()
 
 
 def study_for(spark: SparkSession, data_dir: str) -> RatingStudy:
-    """The study over ``rating_log`` and ``movies`` in ``data_dir``, shared per session."""
+    """The study over ``rating_log`` and ``movies`` in ``data_dir``, shared per
+    session until one of their files changes."""
     rl, mv = table_path(data_dir, "rating_log"), table_path(data_dir, "movies")
-    key = (spark.sparkContext.applicationId, work_root(spark), os.path.abspath(rl), os.path.abspath(mv))
+    key = (spark.sparkContext.applicationId, work_root(spark), rl, mv)
     with _studies_lock:
-        if key not in _studies:
-            _studies[key] = RatingStudy(spark, rl, mv)
-        return _studies[key]
+        held = _studies.get(key)
+        if held is None or held.fingerprint != input_fingerprint(spark, [rl, mv]):
+            held = _studies[key] = RatingStudy(spark, rl, mv)
+        return held

@@ -4,13 +4,15 @@ import io
 import math
 import os
 import re
+import shutil
 import zipfile
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ratelab.plans import ingest, models, prepare
+from ratelab.operators.smoothing import spline_trend
+from ratelab.plans import ingest, live, models, prepare
 from tests.conftest import data_root
 
 STARS = {x / 2 for x in range(1, 11)}
@@ -120,3 +122,62 @@ def test_regularization_ablation_rows(spark, sf):
     partly = models.model_partly_reg(spark, sf).first()
     assert rows["Genres average effect"].rmse == partly.rmse
     assert rows["Regularized Genres effect"].lam == partly.lam
+
+
+@pytest.fixture()
+def growing_log(spark, tmp_dir):
+    """A folder with the smallest tables, its rating log a folder of files."""
+    source = os.path.join(data_root(), "sf0.001")
+    shutil.copy(os.path.join(source, "movies.parquet"), tmp_dir)
+    log = os.path.join(tmp_dir, "rating_log.parquet")
+    rows = spark.read.parquet(os.path.join(source, "rating_log.parquet"))
+    rows.where("user_id % 2 = 0").coalesce(1).write.parquet(log)
+    return tmp_dir, log, rows.where("user_id % 2 = 1").coalesce(1)
+
+
+def _usable(rows):
+    return rows.where("rating IS NOT NULL AND ts IS NOT NULL").count()
+
+
+def test_new_files_reach_the_split_and_the_stream(spark, growing_log):
+    folder, log, later = growing_log
+    first = _usable(spark.read.parquet(log))
+    assert prepare.holdout_split(spark, folder).count() == first
+    assert live.stream_movie_counts(spark, folder).agg(F.sum("n")).first()[0] == first
+    places = live._out(spark, "movie_counts", log)
+    later.write.mode("append").parquet(log)
+    both = _usable(spark.read.parquet(log))
+    assert both > first
+    assert prepare.holdout_split(spark, folder).count() == both
+    assert live._out(spark, "movie_counts", log) == places
+    assert live.stream_movie_counts(spark, folder).agg(F.sum("n")).first()[0] == both
+
+
+def test_unparsed_lines_complete_the_parsed_ones(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    bad = ingest.quarantined_lines(spark, folder)
+    assert bad.where("reason IS NULL OR reason = ''").isEmpty()
+    for source, parse in (("rating_lines", ingest.parse_rating_lines), ("movie_lines", ingest.parse_movie_lines)):
+        place = ["file_name", "line_no"]
+        every = spark.read.parquet(os.path.join(folder, f"{source}.parquet")).select(place)
+        split = parse(spark, folder).select(place).union(bad.where(F.col("source") == source).select(place))
+        assert every.exceptAll(split).isEmpty() and split.exceptAll(every).isEmpty()
+
+
+def test_genre_members_add_up_to_their_combinations(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    want = {}
+    for row in models.shrinkage_table_genres(spark, folder).collect():
+        for genre in {None} if row["genres"] is None else set(row["genres"].split("|")):
+            n, total = want.get(genre, (0, 0.0))
+            want[genre] = n + row["n"], total + row["n"] * row["original"]
+    got = {r["genre"]: (r["n"], r["mean_residual"]) for r in models.genre_member_effects(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[g][0] == n and abs(got[g][1] - total / n) < 1e-9 for g, (n, total) in want.items())
+
+
+@pytest.mark.parametrize("points", [1, 2, 3, 5, 40])
+def test_trend_copes_with_few_points(spark, points):
+    rows = spark.createDataFrame([(float(i), 2.0 * i + 1) for i in range(points)] * 2, "x double, y double")
+    trend = spline_trend(rows, n_grid=5).collect()
+    assert all(abs(r[2] - (2 * r[1] + 1)) < 1e-3 for r in trend)

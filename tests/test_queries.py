@@ -26,6 +26,7 @@ WITH_SQL = {
     "missing_cells": (prepare.missing_cells, prepare.MISSING_CELLS_SQL),
     "parse_rating_lines": (ingest.parse_rating_lines, ingest.PARSE_RATING_LINES_SQL),
     "parse_movie_lines": (ingest.parse_movie_lines, ingest.PARSE_MOVIE_LINES_SQL),
+    "repeated_movie_ids": (ingest.repeated_movie_ids, ingest.REPEATED_MOVIE_IDS_SQL),
     "zero_rating_count": (explore.zero_rating_count, explore.ZERO_RATING_COUNT_SQL),
     "distinct_counts": (explore.distinct_counts, explore.DISTINCT_COUNTS_SQL),
     "global_mean_rating": (explore.global_mean_rating, explore.GLOBAL_MEAN_RATING_SQL),
