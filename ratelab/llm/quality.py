@@ -129,7 +129,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under MIN_WORDS words, or
     too many of them in repeated windows), ``char_distance``, ``word_distance``
     and ``kept``. A null text has no words and fails. Texts of unknown language
-    are compared with all texts together. Repeated rows are judged alike.
+    are compared with the nearest one. Repeated rows are judged alike.
     """
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     found = written(text_features(docs).withColumn("base_failed", failed), "text-features")
@@ -137,15 +137,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     # One row per language.
     rows = found.where("NOT base_failed AND lang IS NOT NULL AND 100 * n_symbols <= word_chars").groupBy("lang").agg(*sums).collect()
     references = {r["lang"]: np.array(r[1:], dtype=np.float64) for r in rows}
-    overall = sum(references.values()) if references else np.ones(8 + len(_VOCABULARY))
+    every = list(references.values()) or [np.ones(8 + len(_VOCABULARY))]
 
     def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            reference = np.stack([references.get(lang, overall) for lang in batch.column("lang").to_pylist()])
+            langs = batch.column("lang").to_pylist()
             chars, words = (np.array(batch.column(name).to_pylist(), dtype=np.float64) for name in ("chars", "words"))
+            reference = np.stack([references.get(lang, every[0]) for lang in langs])
             far = distance(chars, reference[:, :7]), distance(words, reference[:, 7:])
+            unknown = np.flatnonzero([lang not in references for lang in langs])
+            for counts, gap, part in ((chars, far[0], slice(0, 7)), (words, far[1], slice(7, None))):
+                if len(unknown):
+                    gap[unknown] = np.min([distance(counts[unknown], np.tile(r[part], (len(unknown), 1))) for r in every], axis=0)
             odd = np.zeros(len(batch), dtype=bool)
             for counts, gap, guard, (fixed, chance) in ((chars, far[0], GUARD_CHARS, CHAR_DISTANCE),
                                                         (words, far[1], GUARD_WORDS, WORD_DISTANCE)):
