@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
 
 # A worker remembers this many pieces (about 150 bytes each), then starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 800_000
 # Longer pieces are rarely seen twice and are not remembered.
 LONGEST_REMEMBERED = 48
 
@@ -32,16 +32,28 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE)
 
 
+# An ASCII word, perhaps with a stop: letters and stops are never merged, and the
+# vocabulary spells such letters as they are, a space before them as \u0120.
+_PLAIN = re.compile(r"([A-Za-z]+)([.,!?;:]?)")
+_SPACE = "\u0120"
+
+
 class _Unsafe(Exception):
     """A piece that ends in white space: the text needs the general cut."""
 
 
+def _bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Pieces(dict):
     """Piece -> its ids as little-endian 32-bit integers, filled on demand."""
 
     def __init__(self, tokenizer: Tokenizer, prefix: str):
         super().__init__()
         self.tokenizer, self.prefix = tokenizer, prefix
+        self.merge = tokenizer.model.tokenize
+        self.stops = {c: _bytes(tokenizer.encode(c, add_special_tokens=False).ids) for c in ".,!?;:"}
 
     def __missing__(self, piece: str) -> bytes:
         text = piece
@@ -50,8 +62,13 @@ class _Pieces(dict):
                 raise _Unsafe
             if piece[0] != "\n":
                 text = self.prefix + piece
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = np.array(ids, dtype="<u4").tobytes()
+        plain = self.prefix and _PLAIN.fullmatch(piece)
+        if not plain:
+            found = _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif plain[2]:
+            found = self[plain[1]] + self.stops[plain[2]]
+        else:  # the library's merges without its set-up for whole texts
+            found = _bytes([token.id for token in self.merge(_SPACE + piece)])
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
