@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 
 BYTE_BPE = "byte_bpe_50k.json"
 
-# A worker remembers this many pieces (about 150 bytes each), then starts anew.
+# A worker remembers this many pieces (about 150 bytes each), then
+# forgets the later half: common pieces come early.
 REMEMBERED = 800_000
 # Longer pieces are rarely seen twice and are not remembered.
 LONGEST_REMEMBERED = 48
@@ -71,7 +72,8 @@ class _Pieces(dict):
             found = _bytes([token.id for token in self.merge(_SPACE + piece)])
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
-                self.clear()
+                for late in list(self)[REMEMBERED // 2:]:
+                    del self[late]
             self[piece] = found
         return found
 
