@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelab.session import shared_dir
+
 # Budget for an explicitly broadcast lookup side, in bytes.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -20,6 +22,16 @@ def fits_broadcast(rows: int, row_bytes: int, budget: int = BROADCAST_BYTES) ->
     return rows * row_bytes <= budget
 
 
+def settled(table: DataFrame) -> DataFrame:
+    """``table`` computed once, in the checkpoint folder.
+
+    A join to an aggregate reuses the aggregate's shuffle, and adaptive execution
+    can't split a hot key there. It can when the table is read as it is.
+    """
+    shared_dir(table.sparkSession)
+    return table.checkpoint()
+
+
 def lookup(facts: DataFrame, table: DataFrame, condition: Column | str | list[str], *,
            how: str = "left", table_rows: int | None = None, row_bytes: int = 64,
            budget: int = BROADCAST_BYTES) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelab.functions.columns import order_key
+from ratelab.operators.joins import lookup, settled
 
 QUANTILE_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 SPLIT_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
@@ -185,21 +186,15 @@ def stratified_hold(df: DataFrame, p: float, seed: int,
 def mark_unseen(labelled: DataFrame) -> DataFrame:
     """Add unseen_user / unseen_movie for held rows.
 
-    A held row's user (movie) is unseen when it occurs in no unheld row. Both
-    lookups are distinct key sets built with partial aggregation; the joins
-    are left to adaptive execution, which broadcasts small key sets and
-    splits the partitions of very popular movies.
+    A held row's user (movie) is unseen when it occurs in no unheld row. One
+    grouped count per key, combined before its shuffle, finds those keys. They
+    are rare and never popular, and only the held rows are joined to them.
     """
-    free = labelled.where(~F.col("held"))
-    users = free.select("user_id").distinct().withColumn("_seen_user", F.lit(True))
-    movies = free.select("movie_id").distinct().withColumn("_seen_movie", F.lit(True))
-    held = (labelled.where(F.col("held"))
-            .join(users, "user_id", "left")
-            .join(movies, "movie_id", "left")
-            .withColumns({"unseen_user": F.col("_seen_user").isNull(),
-                          "unseen_movie": F.col("_seen_movie").isNull()})
-            .drop("_seen_user", "_seen_movie"))
-    unheld = free.withColumns({"unseen_user": F.lit(False), "unseen_movie": F.lit(False)})
+    held, unheld = labelled.where("held"), labelled.where("NOT held")
+    for key, flag in (("user_id", "unseen_user"), ("movie_id", "unseen_movie")):
+        only_held = settled(labelled.groupBy(key).agg(F.bool_and("held").alias(flag)).where(flag))
+        held = lookup(held, only_held, key, row_bytes=16).withColumn(flag, F.col(flag).isNotNull())
+        unheld = unheld.withColumn(flag, F.lit(False))
     return unheld.unionByName(held)
 
 

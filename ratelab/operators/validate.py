@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelab.functions.columns import is_star
-from ratelab.operators.joins import lookup
+from ratelab.operators.joins import fits_broadcast, lookup, settled
 
 RECORD_COLUMNS = ["user_id", "movie_id", "rating", "ts", "ingested_at"]
 PROBLEMS = ["null_rating", "off_scale", "null_ts", "unknown_movie", "repeat"]
@@ -27,8 +27,13 @@ def first_problem(known_movie: Column) -> Column:
             .when(known_movie.isNull(), "unknown_movie"))
 
 
-def known_movies(movies: DataFrame) -> DataFrame:
-    return movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
+def with_known_movies(records: DataFrame, movies: DataFrame, movie_rows: int | None = None) -> DataFrame:
+    """Add ``_known``: true if the catalog lists the record's movie, else null."""
+    rows = movies.count() if movie_rows is None else movie_rows
+    known = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
+    if not fits_broadcast(rows, 16):
+        known = settled(known)
+    return lookup(records, known, "movie_id", table_rows=rows, row_bytes=16)
 
 
 def validate(records: DataFrame, movies: DataFrame, movie_rows: int | None = None) -> DataFrame:
@@ -38,8 +43,7 @@ def validate(records: DataFrame, movies: DataFrame, movie_rows: int | None = Non
     their per-record problem, and each group is emitted again as its copies,
     the first clean copy accepted and the others labelled 'repeat'.
     """
-    joined = lookup(records.select(*RECORD_COLUMNS), known_movies(movies), "movie_id",
-                    how="left", table_rows=movie_rows, row_bytes=16)
+    joined = with_known_movies(records.select(*RECORD_COLUMNS), movies, movie_rows)
     tagged = joined.withColumn("problem", first_problem(F.col("_known"))).drop("_known")
     groups = tagged.groupBy(*RECORD_COLUMNS, "problem").agg(F.count(F.lit(1)).alias("_k"))
     k = F.col("_k").cast("int")

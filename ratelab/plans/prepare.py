@@ -250,29 +250,32 @@ def cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_rating_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating record with its first problem, or null when accepted."""
+    """Every rating record with its first problem, or null when accepted. The
+    accepted and quarantined records and the counts per problem stay as tables."""
     st = study_for(spark, data_dir)
-    return V.validate(st.rating_log(), st.movies(), st.movie_rows)
+    return quarantine_rating_log(st, st.path("validation_log"))["validated"]
 
 
 def quarantine_rating_log(st, out_dir: str) -> dict[str, DataFrame]:
-    """Write accepted records, quarantined records and per-problem counts."""
-    spark = st.spark
-    validated = store.table(spark, os.path.join(out_dir, "validated"),
-                            lambda: V.validate(st.rating_log(), st.movies(), st.movie_rows))
-    accepted = store.table(spark, os.path.join(out_dir, "accepted"),
-                           lambda: validated.where(F.col("problem").isNull()).drop("problem"))
-    rejected = store.table(spark, os.path.join(out_dir, "quarantine"),
-                           lambda: validated.where(F.col("problem").isNotNull()))
-    counts = store.table(spark, os.path.join(out_dir, "problem_counts"),
-                         lambda: V.problem_counts(validated))
-    return {"accepted": accepted, "quarantine": rejected, "counts": counts}
+    """Write the records, in a folder per problem, and the counts per problem.
+
+    Records are written once; reading the accepted or the quarantined ones
+    touches only their folders.
+    """
+    spark, path = st.spark, os.path.join(out_dir, "validated")
+    checked = V.validate(st.rating_log(), st.movies(), st.movie_rows)
+    if not store.is_written(spark, path):
+        checked.write.mode("overwrite").partitionBy("problem").parquet(path)
+    validated = spark.read.schema(checked.schema).parquet(path)
+    counts = store.table(spark, os.path.join(out_dir, "problem_counts"), lambda: V.problem_counts(validated))
+    return {"validated": validated, "accepted": validated.where("problem IS NULL").drop("problem"),
+            "quarantine": validated.where("problem IS NOT NULL"), "counts": counts}
 
 
 def unknown_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies rated in the log but missing from the catalog."""
     st = study_for(spark, data_dir)
-    unknown = st.rating_log().join(V.known_movies(st.movies()), "movie_id", "left_anti")
+    unknown = st.rating_log().join(st.movies().select("movie_id"), "movie_id", "left_anti")
     return unknown.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("n_users"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

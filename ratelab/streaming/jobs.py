@@ -113,7 +113,7 @@ def start_validate_ratings(records: DataFrame, movies: DataFrame, out_dir: str,
     for the first time without a problem to ``accepted``. The quarantine is
     every problem copy plus, per clean record, all copies but the first.
     """
-    joined = records.join(F.broadcast(V.known_movies(movies)), "movie_id", "left")
+    joined = V.with_known_movies(records, movies)
     tagged = joined.withColumn("problem", V.first_problem(F.col("_known"))).drop("_known")
     # The batch time is fixed per micro-batch and kept in the offset log, so a
     # replayed batch sees the same value.

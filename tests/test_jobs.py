@@ -164,6 +164,29 @@ def test_unparsed_lines_complete_the_parsed_ones(spark):
         assert every.exceptAll(split).isEmpty() and split.exceptAll(every).isEmpty()
 
 
+def test_jobs_leave_their_quarantine_and_reports(spark, sf):
+    out = ingest._output_dir(spark, os.path.join(sf, "rating_lines.parquet"))
+    parsed = ingest.parse_rating_lines(spark, sf).count()
+    assert spark.read.parquet(os.path.join(out, "ratings")).count() == parsed
+    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert bad.count() + parsed == spark.read.parquet(os.path.join(sf, "rating_lines.parquet")).count()
+    assert bad.where("reason IS NULL").isEmpty()
+    ingest.parse_movie_lines(spark, sf)
+    out = ingest._output_dir(spark, os.path.join(sf, "movie_lines.parquet"))
+    repeated = {r.movie_id: r.n_lines for r in spark.read.parquet(os.path.join(out, "repeated_ids")).collect()}
+    assert repeated == {r.movie_id: r.n_lines for r in ingest.repeated_movie_ids(spark, sf).collect()}
+
+
+def test_validated_log_is_kept_by_problem(spark, sf):
+    everything = prepare.validate_rating_log(spark, sf)
+    st = prepare.study_for(spark, sf)
+    kept = prepare.quarantine_rating_log(st, st.path("validation_log"))
+    assert kept["accepted"].count() + kept["quarantine"].count() == everything.count() == st.rating_log().count()
+    counts = {r.problem: r.n for r in kept["counts"].collect()}
+    assert counts.pop("accepted") == kept["accepted"].count()
+    assert counts == {r.problem: r["count"] for r in kept["quarantine"].groupBy("problem").count().collect()}
+
+
 def test_genre_members_add_up_to_their_combinations(spark):
     folder = os.path.join(data_root(), "sf0.001")
     want = {}

@@ -103,6 +103,15 @@ def test_unseen_flags(spark):
     assert out[(1, 1)] == (False, False)
 
 
+def test_unseen_joins_have_no_aggregate_below_them(spark):
+    # A popular movie's partition can only be split if the join reads both
+    # sides as they are.
+    df = spark.createDataFrame([(i, i % 3, 4.0, i, i % 5 == 0) for i in range(60)], SCHEMA + ", held boolean")
+    marked = S.mark_unseen(df)
+    assert "Aggregate" not in _plan(marked)
+    assert marked.where("unseen_user").count() == 12 and marked.where("unseen_movie").count() == 0
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     rows = make_rows(300, seed=5)
     df = spark.createDataFrame(rows, SCHEMA)
