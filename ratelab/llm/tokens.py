@@ -33,10 +33,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE)
 
 
-# An ASCII word, perhaps with a stop: letters and stops are never merged, and the
-# vocabulary spells such letters as they are, a space before them as \u0120.
-_PLAIN = re.compile(r"([A-Za-z]+)([.,!?;:]?)")
-_SPACE = "\u0120"
+# A word of Latin letters, perhaps after a line break or with a stop. Letters are
+# never merged with either.
+_PLAIN = re.compile("(\n?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,!?;:]?)")
+
+# The vocabulary spells a byte as its Latin-1 character if that is visible, and
+# the others, in order, as the characters from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_SPELLING = {byte: 256 + k for k, byte in enumerate(_HIDDEN)}
+
+
+def _spelled(word: str) -> str:
+    """A word as the vocabulary spells its UTF-8 bytes."""
+    return word.encode().decode("latin-1").translate(_SPELLING)
 
 
 class _Unsafe(Exception):
@@ -54,7 +63,7 @@ class _Pieces(dict):
         super().__init__()
         self.tokenizer, self.prefix = tokenizer, prefix
         self.merge = tokenizer.model.tokenize
-        self.stops = {c: _bytes(tokenizer.encode(c, add_special_tokens=False).ids) for c in ".,!?;:"}
+        self.marks = {c: _bytes(tokenizer.encode(c, add_special_tokens=False).ids) for c in "\n.,!?;:"}
 
     def __missing__(self, piece: str) -> bytes:
         text = piece
@@ -66,10 +75,12 @@ class _Pieces(dict):
         plain = self.prefix and _PLAIN.fullmatch(piece)
         if not plain:
             found = _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        elif plain[2]:
-            found = self[plain[1]] + self.stops[plain[2]]
+        elif plain[3]:
+            found = self[piece[:-1]] + self.marks[plain[3]]
+        elif plain[1]:
+            found = self.marks["\n"] + _bytes([token.id for token in self.merge(_spelled(plain[2]))])
         else:  # the library's merges without its set-up for whole texts
-            found = _bytes([token.id for token in self.merge(_SPACE + piece)])
+            found = _bytes([token.id for token in self.merge(_spelled(text))])
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 for late in list(self)[REMEMBERED // 2:]:
