@@ -37,51 +37,50 @@ _BLOCK_ARROW = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_ids"
                           ("payload", pa.binary())])
 
 
+# By selector: bits per id and ids per word.
+_BITS = np.array([ESCAPE_BITS, *WIDTHS])
+_COUNTS = 60 // _BITS
+
+
+def _shifts(begins: np.ndarray, selectors: np.ndarray) -> np.ndarray:
+    """How far each id is shifted within its word."""
+    counts = _COUNTS[selectors]
+    place = np.arange(counts.sum()) - np.repeat(begins, counts)
+    return (place * np.repeat(_BITS[selectors], counts)).astype(np.uint64)
+
+
 def pack(ids: np.ndarray) -> bytes:
     """Simple-8b words for ids below 2**60, each word as full as possible."""
-    ids = ids.astype(np.uint64)
     n = len(ids)
     if not n:
         return b""
     # selector[i]: the narrowest width that a full word of ids from i on fits.
     selector = np.zeros(n, dtype=np.int8)
-    place = np.arange(n)
     for number, bits in reversed(list(enumerate(WIDTHS, 1))):
-        wide = ids >> np.uint64(bits) != 0
-        # The nearest id from i on that is too wide, or the end.
-        stop = np.minimum.accumulate(np.where(wide, place, n)[::-1])[::-1]
-        selector[stop - place >= 60 // bits] = number
-    counts = np.array([1, *(60 // bits for bits in WIDTHS)])
-    follow = (place + counts[selector]).tolist()
+        # fits[i]: the ``run`` ids from i on fit; runs double up to a full word.
+        fits, run, full = ids < 1 << bits, 1, 60 // bits
+        while run < full and len(fits):
+            step = min(run, full - run)
+            fits, run = fits[:-step] & fits[step:], run + step
+        selector[:len(fits)][fits] = number
+    counts = _COUNTS[selector].astype(np.uint8).tobytes()
     begins, at = [], 0
     while at < n:
         begins.append(at)
-        at = follow[at]
+        at += counts[at]
     begins = np.array(begins)
     chosen = selector[begins]
-    words = chosen.astype(np.uint64) << np.uint64(60)
-    for number in np.unique(chosen):
-        rows = np.flatnonzero(chosen == number)
-        bits = WIDTHS[number - 1] if number else ESCAPE_BITS
-        for k in range(60 // bits):
-            words[rows] |= ids[begins[rows] + k] << np.uint64(k * bits)
-    return words.astype("<u8").tobytes()
+    words = np.bitwise_or.reduceat(ids.astype(np.uint64) << _shifts(begins, chosen), begins)
+    return (words | chosen.astype(np.uint64) << np.uint64(60)).astype("<u8").tobytes()
 
 
 def unpack(payload: bytes) -> np.ndarray:
-    """The ids of Simple-8b words, all words of a selector at a time."""
+    """The ids of Simple-8b words."""
     words = np.frombuffer(payload, dtype="<u8")
     chosen = (words >> np.uint64(60)).astype(np.int64)
-    counts = np.array([1, *(60 // bits for bits in WIDTHS)])[chosen]
-    begins = np.cumsum(counts) - counts
-    ids = np.empty(int(counts.sum()), dtype=np.uint64)
-    for number in np.unique(chosen):
-        rows = np.flatnonzero(chosen == number)
-        bits = WIDTHS[number - 1] if number else ESCAPE_BITS
-        mask = np.uint64((1 << bits) - 1)
-        for k in range(60 // bits):
-            ids[begins[rows] + k] = (words[rows] >> np.uint64(k * bits)) & mask
-    return ids
+    counts = _COUNTS[chosen]
+    masks = (np.uint64(1) << _BITS[chosen].astype(np.uint64)) - np.uint64(1)
+    return np.repeat(words, counts) >> _shifts(np.cumsum(counts) - counts, chosen) & np.repeat(masks, counts)
 
 
 def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
@@ -135,10 +134,10 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids"])
 
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    # One row per file part: a running total over them is small.
+    # One row of two numbers per file part, few enough for every task to hold.
     totals = blocks.groupBy("part").agg(F.sum("n_ids").alias("total"))
     earlier = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     totals = totals.select("part", F.coalesce(earlier, F.lit(0)).alias("earlier"))
-    return (blocks.join(totals, "part")
+    return (blocks.join(F.broadcast(totals), "part")
             .select("doc_ids", "lengths", "payload", (F.col("earlier") + F.col("before")).alias("first"))
             .mapInArrow(documents, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"))
