@@ -23,9 +23,13 @@ MIN_WORDS = 5
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, words) for every line with at least MIN_WORDS words."""
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-            .select("doc_id", "line", F.array_remove(F.split(F.translate("value", "\t\r", "  "), " "), "").alias("words"))
+    """(doc_id, line, value) for every line."""
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+
+
+def _words(lines: DataFrame) -> DataFrame:
+    """(doc_id, line, words) for those lines with at least MIN_WORDS words."""
+    return (lines.select("doc_id", "line", F.array_remove(F.split(F.translate("value", "\t\r", "  "), " "), "").alias("words"))
             .where(F.size("words") >= MIN_WORDS))
 
 
@@ -65,7 +69,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ends = {name: column for shift in (0, 1) for name, column in zip((f"head{shift}", f"tail{shift}"), _ends(shift), strict=True)}
     identity = F.struct(F.xxhash64("words").alias("x"), F.xxhash64(F.lit(7), "words").alias("y"))
     place = F.struct("doc_id", "line")
-    rows = written(_lines(docs).select(identity.alias("id"), place.alias("place"),
+    rows = written(_words(_lines(docs)).select(identity.alias("id"), place.alias("place"),
                                        *(c.alias(name) for name, c in ends.items())), "lines")
     lines = written(rows.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("copies"),
                                            *(F.min(name).alias(name) for name in ends)), "distinct-lines")
@@ -74,7 +78,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = written(keyed.groupBy("end").count().where("count > 1").select("end"), "shared-ends")
     close = written(lookup(keyed, shared, "end", how="left_semi", row_bytes=16)
                     .select("place.doc_id", "place.line").distinct(), "close-lines")
-    close = written(lookup(_lines(docs), close, ["doc_id", "line"], how="inner", row_bytes=48), "close-words")
+    # Only these lines are cut into words again.
+    close = _words(written(lookup(_lines(docs), close, ["doc_id", "line"], how="inner", row_bytes=48), "close-texts"))
     # Most variants have one line only: they are counted by hash alone, and just
     # the shared ones are looked at with their lines.
     variants = written(_variants(close), "variants")
