@@ -14,6 +14,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelab.functions import columns as C
+from ratelab.operators import enrich as EN
+from ratelab.operators.effects import EFFECT_KEYS
+from ratelab.operators.joins import lookup
+from ratelab.plans.ingest import parse_rating_lines
 from ratelab.plans.prepare import STUDY_CTES
 from ratelab.plans.study import (ABLATION_EFFECTS, LAMBDA_GRID, TUNED_METHODS, ablation_setting,
                                  method_setting, study_for)
@@ -404,12 +409,41 @@ def regularization_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Method 6 refitted on all dev rows at its tuned penalty (written tables)."""
+    """Method 6 refitted on all dev rows at its tuned penalty: ``mu`` and every
+    effect's levels with row count and value. Saved as one table, which is all
+    that ``score_with_model`` needs."""
     st = study_for(spark, data_dir)
     lam = st.final_lam()
     if lam is None:
         return spark.createDataFrame([], "effect string, level string, n bigint, value double")
-    return st.final_fit.long_tables(method_setting("fully_reg", lam), spark)
+    return store.table(spark, st.path("final_model"),
+                       lambda: st.final_fit.long_tables(method_setting("fully_reg", lam), spark))
+
+
+def score_with_model(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """``rows`` with ``pred`` by a saved model (effect, level, n, value).
+
+    ``rows`` need the key columns of the five effects. ``pred`` is null if the
+    model lacks one of a row's levels.
+    """
+    mu = model.where("effect = 'mu'").first()
+    pred = F.lit(mu["value"] if mu else None).cast("double")
+    columns = rows.columns
+    for name, key in EFFECT_KEYS.items():
+        side = model.where(F.col("effect") == name).select(F.col("level").alias(f"_{name}"), F.col("value").alias(f"_{name}_value"))
+        rows = lookup(rows, side, F.col(key).cast("string").eqNullSafe(F.col(f"_{name}")))
+        pred = pred + F.col(f"_{name}_value")
+    return rows.select(*columns, pred.alias("pred"))
+
+
+def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the saved final model for newly delivered rating lines.
+    The ratings it was trained on aren't read again."""
+    st = study_for(spark, data_dir)
+    rows = parse_rating_lines(spark, data_dir)
+    keyed = (EN.attach_movies(rows, st.movies(), ["title", "genres"], st.movie_rows)
+             .withColumns({"review_year": C.review_year("ts"), "release_year": C.release_year("title")}))
+    return score_with_model(keyed, final_effects(spark, data_dir)).select(*rows.columns, "pred")
 
 
 def predict_validation_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,6 +199,28 @@ def test_genre_members_add_up_to_their_combinations(spark):
     assert all(got[g][0] == n and abs(got[g][1] - total / n) < 1e-9 for g, (n, total) in want.items())
 
 
+def test_saved_model_scores_new_lines(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    value = {(r.effect, r.level): r.value for r in models.final_effects(spark, folder).collect()}
+    st = prepare.study_for(spark, folder)
+    lines = ingest.parse_rating_lines(spark, folder)
+    levels = {(r.user_id, r.movie_id, r.ts): (r.genres, r.review_year, r.release_year)
+              for r in prepare.EN.model_columns(lines, st.movies()).collect()}
+    rows = models.score_new_ratings(spark, folder).collect()
+    assert len(rows) == lines.count()
+    known = 0
+    for r in rows:
+        keys = zip(("movie", "user", "genres", "review_year", "release_year"),
+                   (r.movie_id, r.user_id, *levels[r.user_id, r.movie_id, r.ts]), strict=True)
+        parts = [value.get((name, None if key is None else str(key))) for name, key in keys]
+        if None in parts:
+            assert r.pred is None
+        else:
+            known += 1
+            assert r.pred == pytest.approx(value["mu", None] + sum(parts))
+    assert known
+
+
 @pytest.mark.parametrize("points", [1, 2, 3, 5, 40])
 def test_trend_copes_with_few_points(spark, points):
     rows = spark.createDataFrame([(float(i), 2.0 * i + 1) for i in range(points)] * 2, "x double, y double")

@@ -27,6 +27,8 @@ WITH_SQL = {
     "parse_rating_lines": (ingest.parse_rating_lines, ingest.PARSE_RATING_LINES_SQL),
     "parse_movie_lines": (ingest.parse_movie_lines, ingest.PARSE_MOVIE_LINES_SQL),
     "repeated_movie_ids": (ingest.repeated_movie_ids, ingest.REPEATED_MOVIE_IDS_SQL),
+    "merge_current_ratings": (ingest.merge_current_ratings, ingest.MERGE_CURRENT_RATINGS_SQL),
+    "import_report": (ingest.import_report, ingest.IMPORT_REPORT_SQL),
     "zero_rating_count": (explore.zero_rating_count, explore.ZERO_RATING_COUNT_SQL),
     "distinct_counts": (explore.distinct_counts, explore.DISTINCT_COUNTS_SQL),
     "global_mean_rating": (explore.global_mean_rating, explore.GLOBAL_MEAN_RATING_SQL),
