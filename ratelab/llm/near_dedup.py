@@ -5,7 +5,9 @@ first. Then every tree sends each set down a path of minwise-selected shingles:
 two sets of similarity s stay together for one more step with probability s.
 Branches that few sets reach are compared exhaustively; fuller ones branch
 again. Independent trees repeat this, so that a pair at the threshold is missed
-with a probability of about ``(1 - threshold**2) ** trees``.
+with a probability of about ``(1 - threshold**2) ** trees``. Sets that are still
+in a full branch after the last step, such as texts on one long template, also go
+through an exact join on their rarest shingles.
 
 Inside a branch, signatures give the candidates, and every link is confirmed on
 the full shingle sets. Links within a group of copies are not all listed: first
@@ -72,14 +74,15 @@ def _node(step: int) -> Column:
     return F.xxhash64("tree", F.substring("path", 1, 4 * step))
 
 
-def branches(sets: DataFrame) -> DataFrame:
-    """(node, doc_id) for all branches that are compared: those of at most
-    BRANCH_SETS sets. What is fuller after the last step, sets that agree on
-    all values of a path, is dealt into groups of that size at random, anew in
-    each tree."""
+def branches(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(node, doc_id) for all branches that are compared, those of at most
+    BRANCH_SETS sets, and (doc_id) for the sets of branches that are fuller after
+    the last step, if any. Those are also dealt into groups of that size at
+    random, anew in each tree: this links most copies of one text cheaply, before
+    ``sharing_rarest`` finds what is left."""
     active = sets.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature").select(
         "doc_id", "tree", F.expr(f"substring(signature, tree * {4 * STEPS} + 1, {4 * STEPS})").alias("path"))
-    found = []
+    found, crowded = [], None
     for step in range(2, STEPS + 1):
         active = active.withColumn("node", _node(step))
         sizes = written(active.groupBy("node").count().where("count > 1"), "branch-sizes")
@@ -91,13 +94,59 @@ def branches(sets: DataFrame) -> DataFrame:
         if active.isEmpty():
             break
         if step == STEPS:
+            crowded = written(active.select("doc_id").distinct(), "crowded")
             group = F.pmod(F.xxhash64("doc_id", "tree"), F.ceil(F.col("count") / BRANCH_SETS))
             found.append(active.select(F.xxhash64("node", group).alias("node"), "doc_id"))
         active = active.drop("node", "count")
     rows = found[0] if found else sets.select(F.lit(0).cast("bigint").alias("node"), "doc_id").limit(0)
     for more in found[1:]:
         rows = rows.union(more)
-    return written(rows, "branches")
+    return written(rows, "branches"), crowded
+
+
+def rarest_shingles(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """(doc_id, n, shingle, rarer) for the rarest shingles of each set: as many as
+    it takes for two similar sets to have one in common. ``n`` is the set's size,
+    ``rarer`` the number of its shingles that come before this one in the order
+    of all shingles by frequency."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [v.view(np.int64) for v in _sets(batch.column("text"), length)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+
+    sets = written(docs.select("doc_id", "text").mapInArrow(listed, "doc_id BIGINT, shingles ARRAY<BIGINT>"), "crowded-sets")
+    each = sets.select("doc_id", F.size("shingles").cast("bigint").alias("n"), F.explode("shingles").alias("shingle"))
+    # Shingles of one set only count for the places of the others.
+    shared = written(each.groupBy("shingle").count().where("count > 1"), "shared-shingles")
+    own = each.join(shared, "shingle").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("s"))
+    ranked = own.select("doc_id", "n", (F.col("n") - F.size("s")).alias("single"), F.posexplode("s").alias("at", "s"))
+    return (ranked.select("doc_id", "n", "s.shingle", (F.col("single") + F.col("at")).alias("rarer"))
+            .where(f"100 * (n - rarer) >= {percent} * n"))
+
+
+def sharing_rarest(rarest: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components, among them all that are similar enough.
+
+    The first shingle that two sets share, by frequency, bounds their intersection:
+    what comes before it in either is not shared. The smaller set of a similar pair
+    has this shingle among fewer of its rarest ones than the larger one, so that a
+    template's own shingles propose pairs only for sets with little else.
+    """
+    rows = rarest.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    rows = written(rows, "rarest")
+    # Most sets of a frequent shingle are in one component, and need no comparison.
+    sizes = rows.groupBy("shingle", "root").count()
+    main = written(sizes.groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
+                   .where("roots > 1").select("shingle", "main"), "main-components")
+    rows = written(rows.join(main, "shingle").withColumn("in_main", F.expr("root = main")).drop("main"), "rarest-apart")
+    small = (rows.where(f"{100 + percent} * (n - rarer) >= {2 * percent} * n")
+             .select("shingle", F.explode(F.expr("if(in_main, array(false), array(false, true))")).alias("in_main"),
+                     F.col("doc_id").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a"), F.col("rarer").alias("rarer_a")))
+    fits = F.expr(f"root <> root_a AND (n_a < n OR n_a = n AND a < doc_id) "
+                  f"AND {100 + percent} * least(n_a - rarer_a, n - rarer) >= {percent} * (n_a + n)")
+    large = rows.withColumnRenamed("shingle", "s").withColumnRenamed("in_main", "m")
+    return (small.join(large, F.expr("shingle = s AND in_main = m") & fits)
+            .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
 
 
 def candidates(members: DataFrame, least: float, nearest: bool) -> DataFrame:
@@ -190,7 +239,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     first = written(named.groupBy("set_hash").agg(F.min("doc_id").alias("first")), "set-firsts")
     sets = written(semi_join(named, first.select(F.col("first").alias("doc_id")), "doc_id")
                    .dropDuplicates(["doc_id"]).select("doc_id", "signature"), "distinct-sets")
-    members = branches(sets)
+    members, crowded = branches(sets)
     least = percent / 100 - MARGIN
     signed = members.join(sets, "doc_id")
     pairs = written(candidates(signed.withColumn("root", F.col("doc_id")), least, nearest=True), "nearest")
@@ -203,6 +252,12 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     if not more.isEmpty():
         links = links.union(confirmed(more, docs, length, percent))
         roots = components(links)
+    if crowded is not None:
+        rarest = rarest_shingles(semi_join(docs, crowded, "doc_id"), length, percent)
+        rest = written(sharing_rarest(rarest, roots, percent), "sharing-rarest")
+        if not rest.isEmpty():
+            links = links.union(confirmed(rest, docs, length, percent))
+            roots = components(links)
     smallest = roots.groupBy("root").agg(F.min("id").alias("component"))
     classes = written(roots.join(smallest, "root").select(F.col("id").alias("first"), "component"), "classes")
     classes = written(first.join(classes, "first", "left")

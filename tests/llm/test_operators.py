@@ -130,6 +130,15 @@ def test_near_duplicates_equal_all_pairs(spark, docs, empty, k, percent):
     assert near_dedup.near_duplicates(empty, k, percent).isEmpty()
 
 
+def test_near_duplicates_on_one_template(spark):
+    # 200 pairs: partners share 86% of their shingles, all others 80%.
+    template = [f"w{j}" for j in range(134)]
+    rows = [(2 * i + k, " ".join(template + [f"pair{i}.{j}" for j in range(5)] + [f"own{i}.{k}.{j}" for j in range(11)]))
+            for i in range(200) for k in range(2)]
+    found = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), 3, 85))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: i - i % 2 for i in range(400)}
+
+
 def one_word_apart(a, b):
     def without(w):
         return {(i, w[:i] + w[i + 1:]) for i in range(len(w))}
