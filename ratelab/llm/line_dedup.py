@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 from ratelab.llm.tables import written
 from ratelab.operators.joins import fits_broadcast, lookup
 
-# Shorter lines are often alike by chance, and stay.
+# Shorter lines are often alike by chance but for one word; only exact repeats of
+# them go. In scripts without spaces each character counts as a word, and a line
+# with such characters needs more of them.
 MIN_WORDS = 5
+MIN_CHARS = 10
+# Thai, Lao, Myanmar, Khmer, Japanese and Chinese characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -28,9 +33,15 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _words(lines: DataFrame) -> DataFrame:
-    """(doc_id, line, words) for those lines with at least MIN_WORDS words."""
-    return (lines.select("doc_id", "line", F.array_remove(F.split(F.translate("value", "\t\r", "  "), " "), "").alias("words"))
-            .where(F.size("words") >= MIN_WORDS))
+    """(doc_id, line, words) for those lines with words."""
+    value = F.translate("value", "\t\r", "  ")
+    spaced = F.when(F.octet_length("value") == F.length("value"), value).otherwise(F.regexp_replace(value, UNSPACED, " $0 "))
+    return lines.select("doc_id", "line", F.array_remove(F.split(spaced, " "), "").alias("words")).where(F.size("words") > 0)
+
+
+def _long_enough() -> Column:
+    """Whether a line is also compared with one word changed."""
+    return (F.size("words") >= MIN_CHARS) | ((F.size("words") >= MIN_WORDS) & ~F.array_join("words", " ").rlike(UNSPACED))
 
 
 def _ends(shift: int) -> tuple[Column, Column]:
@@ -70,16 +81,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     identity = F.struct(F.xxhash64("words").alias("x"), F.xxhash64(F.lit(7), "words").alias("y"))
     place = F.struct("doc_id", "line")
     rows = written(_words(_lines(docs)).select(identity.alias("id"), place.alias("place"),
-                                       *(c.alias(name) for name, c in ends.items())), "lines")
+                                       *(F.when(_long_enough(), c).alias(name) for name, c in ends.items())), "lines")
     lines = written(rows.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("copies"),
                                            *(F.min(name).alias(name) for name in ends)), "distinct-lines")
     # Lines that share a beginning or an end with another line.
-    keyed = lines.select("id", "place", F.explode(F.array_distinct(F.array(*ends))).alias("end"))
+    keyed = lines.where("head0 IS NOT NULL").select("id", "place", F.explode(F.array_distinct(F.array(*ends))).alias("end"))
     shared = written(keyed.groupBy("end").count().where("count > 1").select("end"), "shared-ends")
     close = written(lookup(keyed, shared, "end", how="left_semi", row_bytes=16)
                     .select("place.doc_id", "place.line").distinct(), "close-lines")
     # Only these lines are cut into words again.
-    close = _words(written(lookup(_lines(docs), close, ["doc_id", "line"], how="inner", row_bytes=48), "close-texts"))
+    close = _words(written(lookup(_lines(docs), close, ["doc_id", "line"], how="inner", row_bytes=48), "close-texts")).where(_long_enough())
     # Most variants have one line only: they are counted by hash alone, and just
     # the shared ones are looked at with their lines.
     variants = written(_variants(close), "variants")
@@ -107,8 +118,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without the lines that
     repeat an earlier line of the corpus, up to one changed word.
 
-    Adds ``dropped_lines``. Lines of fewer than MIN_WORDS words stay, as do null
-    and empty texts. Spaces and tabs do not count in comparisons. "Earlier" goes
+    Adds ``dropped_lines``. Lines of fewer than MIN_WORDS words go only if they
+    repeat one exactly. Lines without words stay, as do null and empty texts. Spaces and tabs do not count in comparisons. "Earlier" goes
     by doc_id, then line; rows that repeat a doc_id are treated as one document,
     and a null doc_id keeps its lines.
     """

@@ -155,9 +155,10 @@ def test_repeated_lines_equal_all_pairs(spark, docs, empty):
         kept = []
         for line in (r["text"] or "").split("\n"):
             words = tuple(x for x in re.split("[ \t\r]", line) if x)
-            if len(words) < line_dedup.MIN_WORDS or len(words) > 1000 or not any(one_word_apart(words, s) for s in seen):
+            near = [s for s in seen if len(s) >= line_dedup.MIN_WORDS] if 1000 >= len(words) >= line_dedup.MIN_WORDS else []
+            if not words or words not in seen and not any(one_word_apart(words, s) for s in near):
                 kept.append(line)
-            if 1000 >= len(words) >= line_dedup.MIN_WORDS:
+            if 1000 >= len(words):
                 seen.append(words)
         want[r["doc_id"]] = None if r["text"] is None else "\n".join(kept)
     found = by_id(line_dedup.drop_repeated_lines(rows))
@@ -166,6 +167,16 @@ def test_repeated_lines_equal_all_pairs(spark, docs, empty):
     assert line_dedup.drop_repeated_lines(empty).isEmpty()
 
 
+def test_repeated_lines_of_any_length_and_script(spark):
+    # Invented lines: short ones, and ones without spaces.
+    first = ["Menu", "read more", "", "春眠不觉晓处处闻啼鸟夜来风雨声", "白日依山尽", "ความรู้คือพลัง"]
+    again = ["Menu", "read less", "", "春眠不觉晓处处闻啼鸟夜来风雨多", "白日依山近", "ความรู้คือพลัง", "read more"]
+    rows = spark.createDataFrame([(1, "\n".join(first)), (2, "\n".join(again))], "doc_id BIGINT, text STRING")
+    found = by_id(line_dedup.drop_repeated_lines(rows))
+    assert found[1]["text"] == "\n".join(first)
+    assert (found[2]["text"], found[2]["dropped_lines"]) == ("read less\n\n白日依山近", 4)
+
+
 def test_mixing_meets_budgets(docs, empty):
     rows = mixing.mix_sources(docs, {"src/fr": 3.0}, share=0.5, epochs=2).collect()
     supply = Counter()
