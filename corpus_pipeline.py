@@ -8,6 +8,9 @@ stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +19,34 @@ from ratelab.llm.tables import DOCUMENT_COLUMNS, read_documents, semi_join, writ
 from ratelab.llm.tokens import default_tokenizer
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_row_keys(stage: Stage) -> Stage:
+    """``stage`` with a key of its own for each document without an id, above all
+    ids, so that decisions reach these documents one by one. They leave the stage
+    without an id again."""
+    @wraps(stage)
+    def keyed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        nameless = docs.where("doc_id IS NULL")
+        if nameless.isEmpty():
+            return stage(spark, docs, data_dir)
+        top = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+        nameless = written(nameless.withColumn("doc_id", F.monotonically_increasing_id() + F.lit(top + 1)), "row-keys")
+        found = stage(spark, docs.where("doc_id IS NOT NULL").unionByName(nameless), data_dir)
+        return found.withColumn("doc_id", F.when(F.col("doc_id") <= top, F.col("doc_id")))
+
+    return keyed
+
+
+@with_row_keys
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     rejected = written(quality.judge_quality(docs).where("NOT kept").select("doc_id").distinct(), "rejected")
     return semi_join(docs.select(DOCUMENT_COLUMNS), rejected, "doc_id", "left_anti")
 
 
+@with_row_keys
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones. A document that loses
     all its words that way goes."""
@@ -31,12 +56,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
             .select(DOCUMENT_COLUMNS))
 
 
+@with_row_keys
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one of the smallest id."""
     copies = written(near_dedup.near_duplicates(docs, length=5, percent=80).where("NOT kept").select("doc_id"), "copies")
     return semi_join(docs.select(DOCUMENT_COLUMNS), copies, "doc_id", "left_anti")
 
 
+@with_row_keys
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of four fifths of the tokens, shared evenly among languages and
     then sources as far as they last. No document is repeated."""
