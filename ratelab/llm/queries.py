@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelab.llm import language, line_dedup, mixing, near_dedup, packing, pii, quality, scoring, token_store, vector_search
+from ratelab.llm import language, line_dedup, mixing, near_dedup, packing, pii, quality, scoring, segment_join, token_store, vector_search
 from ratelab.llm.tables import read_documents
 from ratelab.llm.tokens import default_tokenizer
 from ratelab.session import shared_dir
@@ -81,3 +81,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.personal_data(read_documents(spark, data_dir))
     return found.select("doc_id", *(pii.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in pii.PATTERNS),
                         F.sha2(pii.span_text(F.col("base")), 256).alias("base_sha256"), pii.span_text(F.col("spans")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their five-word shingles."""
+    return segment_join.similar_documents(read_documents(spark, data_dir), length=5, percent=80)
