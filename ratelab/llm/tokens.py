@@ -3,8 +3,8 @@
 Byte-level BPE first cuts a text into pieces and never merges across a change
 from a visible character to white space. So a text's ids are the ids of its
 "white space + word" pieces in a row, and each worker encodes a distinct piece
-once and looks it up afterwards. Special-token strings inside a text are
-ordinary text.
+once and looks it up afterwards. The few texts that spell out a special token, whose
+string the library turns into that token's id, are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -94,7 +94,8 @@ class Encoder:
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        self._whole = tokenizer
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._after_space = _Pieces(tokenizer, " ")
         self._as_is = _Pieces(tokenizer, "")
 
@@ -102,6 +103,8 @@ class Encoder:
         """The text's ids as little-endian 32-bit integers; null is empty."""
         if not text:
             return b""
+        if any(token in text for token in self._special):
+            return _bytes(self._whole.encode(text, add_special_tokens=False).ids)
         # The common case, single spaces and line breaks between words, needs
         # no pattern matching: a word stands for " word", "\nword" for itself.
         words = text.replace("\n", " \n").split(" ")

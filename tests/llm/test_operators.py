@@ -33,7 +33,7 @@ def texts():
     rows = [prose(rng, ("en", "fr")[i % 2], rng.choice([3, 30, 90, 200])).replace(" the ", "\n", 1) for i in range(60)]
     near = rows[5].split(" ")
     near[len(near) // 2] = "changed"
-    return rows + [rows[4], rows[4], " ".join(near), None, "", " \n\t ", "x", "Ab ab AB", "no\x1c  space 　 ends  ", "long " * 4000,
+    return rows + [rows[4], rows[4], " ".join(near), None, "", " \n\t ", "x", "Ab ab AB", "no\x1c  space 　 ends  ", "long " * 4000, "a <|endoftext|> b", "a<|endoftext|>",
                    "mail a.b@c.de, 10.0.0.256 or 10.0.0.1, card 4111 1111 1111 1111 and +1 (555) 010-9999"]
 
 
@@ -59,7 +59,6 @@ def by_id(df):
 
 def direct_ids(end):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [end] for t in texts()]
 
 
