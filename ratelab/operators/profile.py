@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelab.operators.joins import lookup
+from ratelab.operators.joins import lookup, settled
 
 
 def count_by(df: DataFrame, key: str | Column, name: str | None = None) -> DataFrame:
@@ -73,6 +73,21 @@ def global_positions(df: DataFrame, count_col: str, id_col: str, name: str = "po
             .drop("_b", "_off_c", "_off_b"))
 
 
+def numbered(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Rows numbered from 1 by ``order``, which should leave no ties.
+
+    Rows are dealt into ranges of the order and numbered within each; only one
+    count per range is added up in one task.
+    """
+    rows = settled(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("_row", F.monotonically_increasing_id())).withColumn("_range", F.expr("shiftright(_row, 33)"))
+    ranges = rows.groupBy("_range").agg(F.min("_row").alias("_begin"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select("_range", (F.coalesce(before, F.lit(0)) + 1 - F.col("_begin")).alias("_shift"))
+    return (rows.join(F.broadcast(ranges), "_range").withColumn(name, F.col("_row") + F.col("_shift"))
+            .drop("_row", "_range", "_shift"))
+
+
 def log_histogram(counts: DataFrame, count_col: str = "n", bins: int = 30,
                   name: str = "n_keys") -> DataFrame:
     """Histogram of log10(count) over keys, bins centred on multiples of the width.

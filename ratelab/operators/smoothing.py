@@ -58,6 +58,22 @@ def loess_grid(points: DataFrame, x: str = "x", y: str = "y", n_grid: int = 80,
     lo, hi = float(stats["lo"]), float(stats["hi"])
     q = int(math.floor(span * n))
     grid = spark.createDataFrame(_grid(lo, hi, n_grid), "point int, _g double")
+    return _local_fits(pts, grid, n, q, degree)
+
+
+def loess_at(points: DataFrame, at: DataFrame, x: str = "x", y: str = "y", span: float = 0.15) -> DataFrame:
+    """The local straight line of ``loess_grid`` at each value of ``at`` (x), a
+    small table of different values: (point, x, fit, se). ``fit`` is null where
+    fewer than two points have weight."""
+    pts = points.select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")) \
+        .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    n = pts.count()
+    grid = at.select(F.col(x).cast("double").alias("_g")).withColumn("point", F.row_number().over(Window.orderBy("_g")))
+    return _local_fits(pts, grid, n, int(math.floor(span * n)), 1)
+
+
+def _local_fits(pts: DataFrame, grid: DataFrame, n: int, q: int, degree: int) -> DataFrame:
+    """Fits at the values ``_g`` of ``grid`` from the ``q`` nearest of ``n`` points."""
     if q < degree + 1:
         return grid.select("point", F.col("_g").alias("x"), F.lit(None).cast("double").alias("fit"),
                            F.lit(None).cast("double").alias("se"))
@@ -118,7 +134,7 @@ def loess_grid(points: DataFrame, x: str = "x", y: str = "y", n_grid: int = 80,
                   + 2 * c1 * c2 * v[3] + c2 * c2 * v[4])
     dof = s["m"] - F.lit(degree + 1)
     sigma2 = F.when(dof > 0, F.try_divide(F.greatest(rss, F.lit(0.0)) * s["m"], s["s0"] * dof))
-    return agg.select("point", F.col("_g").alias("x"), a.alias("fit"),
+    return agg.select("point", F.col("_g").alias("x"), F.when(s["m"] > degree, a).alias("fit"),
                       F.sqrt(sigma2 * sum_l2).alias("se"))
 
 

@@ -9,7 +9,7 @@ aggregation, to one row per movie rather than to every rating.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelab.functions import columns as C
@@ -291,18 +291,20 @@ def _usable_with_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.attach_movies(st.usable(), st.movies(), ["genres"], st.movie_rows)
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ estimates of distinct users, movies and genre strings.
+def approx_distinct_counts(spark: SparkSession, data_dir: str, bits: int = 16) -> DataFrame:
+    """HyperLogLog estimates of distinct users, movies and genre strings.
 
-    Sketches merge map-side, so the estimate costs one fixed-size state per
-    task however many keys there are; a null genre adds one value.
+    Each task keeps one buffer of at most ``2**bits`` bytes per column, however
+    many keys there are, and buffers merge. With 16 bits the standard error is
+    about 0.3%. A null genre adds one value.
     """
-    df = _usable_with_genres(spark, data_dir)
-    return df.agg(
-        F.approx_count_distinct("user_id", rsd).alias("n_users"),
-        F.approx_count_distinct("movie_id", rsd).alias("n_movies"),
-        (F.approx_count_distinct("genres", rsd)
-         + F.max(F.when(F.col("genres").isNull(), 1).otherwise(0))).cast("long").alias("n_genres"))
+    def estimate(column: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(bits))), F.lit(0))
+
+    null_genre = F.max(F.when(F.col("genres").isNull(), 1).otherwise(0))
+    return _usable_with_genres(spark, data_dir).agg(
+        estimate("user_id").alias("n_users"), estimate("movie_id").alias("n_movies"),
+        (estimate("genres") + F.coalesce(null_genre, F.lit(0))).cast("long").alias("n_genres"))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

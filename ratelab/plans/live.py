@@ -43,6 +43,15 @@ SELECT CAST(DATE '1970-01-01' + CAST(floor((ts + 43200) / 604800) * 7 + 3 AS INT
        count(*) AS n, avg(rating) AS mean_rating
 FROM rating_log WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY 1"""
 
+RATING_SESSIONS_SQL = """
+WITH r AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= 1800, true) AS apart
+           FROM rating_log WHERE rating IS NOT NULL AND ts IS NOT NULL),
+s AS (SELECT *, sum(CAST(apart AS INTEGER)) OVER (
+             PARTITION BY user_id ORDER BY ts, apart DESC ROWS UNBOUNDED PRECEDING) AS session FROM r)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n, count(DISTINCT movie_id) AS n_movies,
+       avg(rating) AS mean_rating
+FROM s GROUP BY user_id, session"""
+
 
 def _out(spark: SparkSession, job: str, source: str, *lookups: str) -> str:
     """The job's output folder, which also holds its progress and state.
@@ -105,3 +114,9 @@ def stream_weekly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.current_totals(spark, out, "review_week", "date")
 
 
+def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user the sittings in which they rated, half an hour or more apart."""
+    src = table_path(data_dir, "rating_log")
+    out = _out(spark, "rating_sessions", src)
+    J.run(J.start_sessions(J.read_stream(spark, src, RATING_LOG_SCHEMA), out))
+    return J.rating_sessions(spark, out)

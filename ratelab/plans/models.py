@@ -41,7 +41,7 @@ def _model_rows_cte(name: str, src: str) -> str:
             f"FROM {src} r LEFT JOIN catalog c USING (movie_id))")
 
 
-def _fit_ctes(name: str, rows: str, settings: str) -> list[str]:
+def fit_ctes(name: str, rows: str, settings: str) -> list[str]:
     """``{name}_mu`` and ``{name}_f1..f5`` (sid, level, n, b) for every setting."""
     out = [f"{name}_mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM {rows})",
            f"{name}_x0 AS (SELECT s.sid, s.k, s.l1, s.l2, s.l3, s.l4, s.l5, r.*, "
@@ -109,10 +109,10 @@ final_s AS (
   FROM best WHERE method = 'fully_reg' AND lam IS NOT NULL)"""
 
 
-def _model_sql(*parts: str) -> str:
+def model_sql(*parts: str) -> str:
     ctes = [_model_rows_cte("train_m", "train"), _model_rows_cte("test_m", "test"),
             _model_rows_cte("dev_m", "dev"), _model_rows_cte("val_m", "validation"), _TUNING_SETTINGS]
-    ctes += _fit_ctes("tf", "train_m", "tune_s") + _score_ctes("ts", "tf", "test_m", "tune_s")
+    ctes += fit_ctes("tf", "train_m", "tune_s") + _score_ctes("ts", "tf", "test_m", "tune_s")
     ctes += ["curve AS (SELECT s.method, s.lam, r.rmse, r.n_missing, r.n AS n_test "
              "FROM tune_s s JOIN ts_rmse r USING (sid))", _BEST, _DERIVED_SETTINGS]
     return STUDY_CTES + ",\n" + ",\n".join(ctes + list(parts))
@@ -130,38 +130,38 @@ _BOARD = """board AS (
   SELECT 1 AS step, 'mean' AS method UNION ALL SELECT 2, 'movie' UNION ALL SELECT 3, 'movie_user'
   UNION ALL SELECT 4, 'reg_movie_user' UNION ALL SELECT 5, 'partly_reg' UNION ALL SELECT 6, 'fully_reg')"""
 
-_VALIDATION = _fit_ctes("vf", "dev_m", "final_s") + _score_ctes("vs", "vf", "val_m", "final_s")
+VALIDATION_CTES = fit_ctes("vf", "dev_m", "final_s") + _score_ctes("vs", "vf", "val_m", "final_s")
 
-LAMBDA_SWEEP_SQL = _model_sql() + """
+LAMBDA_SWEEP_SQL = model_sql() + """
 SELECT method, lam, rmse, n_missing FROM curve WHERE method IN ('reg_movie_user', 'partly_reg', 'fully_reg')"""
 
-BEST_LAMBDA_SQL = _model_sql() + "\nSELECT method, lam, rmse FROM best"
+BEST_LAMBDA_SQL = model_sql() + "\nSELECT method, lam, rmse FROM best"
 
-MODEL_MEAN_BASELINE_SQL = _model_sql() + """
+MODEL_MEAN_BASELINE_SQL = model_sql() + """
 SELECT (SELECT mu FROM tf_mu) AS mu, n_test, n_missing, rmse FROM curve WHERE method = 'mean'"""
 
-MODEL_MOVIE_EFFECT_SQL = _model_sql() + "\nSELECT n_test, n_missing, rmse FROM curve WHERE method = 'movie'"
+MODEL_MOVIE_EFFECT_SQL = model_sql() + "\nSELECT n_test, n_missing, rmse FROM curve WHERE method = 'movie'"
 
-MODEL_MOVIE_USER_SQL = _model_sql() + "\nSELECT n_test, n_missing, rmse FROM curve WHERE method = 'movie_user'"
+MODEL_MOVIE_USER_SQL = model_sql() + "\nSELECT n_test, n_missing, rmse FROM curve WHERE method = 'movie_user'"
 
-MODEL_REG_MOVIE_USER_SQL = _model_sql() + "\nSELECT lam, rmse FROM best WHERE method = 'reg_movie_user'"
+MODEL_REG_MOVIE_USER_SQL = model_sql() + "\nSELECT lam, rmse FROM best WHERE method = 'reg_movie_user'"
 
-MODEL_PARTLY_REG_SQL = _model_sql() + "\nSELECT lam, rmse FROM best WHERE method = 'partly_reg'"
+MODEL_PARTLY_REG_SQL = model_sql() + "\nSELECT lam, rmse FROM best WHERE method = 'partly_reg'"
 
-MODEL_FULLY_REG_SQL = _model_sql() + "\nSELECT lam, rmse FROM best WHERE method = 'fully_reg'"
+MODEL_FULLY_REG_SQL = model_sql() + "\nSELECT lam, rmse FROM best WHERE method = 'fully_reg'"
 
-MOVIE_EFFECT_TABLE_SQL = _model_sql() + """
+MOVIE_EFFECT_TABLE_SQL = model_sql() + """
 SELECT movie_id, count(*) AS n, avg(rating - (SELECT mu FROM tf_mu)) AS effect FROM train_m GROUP BY movie_id"""
 
-FIT_EFFECTS_SQL = _model_sql(*_fit_ctes("ff", "train_m", "fx_s")) + "\n" + _long_tables("ff")
+FIT_EFFECTS_SQL = model_sql(*fit_ctes("ff", "train_m", "fx_s")) + "\n" + _long_tables("ff")
 
-PREDICT_TEST_RATINGS_SQL = _model_sql(*_fit_ctes("ff", "train_m", "fx_s"),
+PREDICT_TEST_RATINGS_SQL = model_sql(*fit_ctes("ff", "train_m", "fx_s"),
                                       *_score_ctes("fs", "ff", "test_m", "fx_s")) + """
 SELECT user_id, movie_id, ts, rating, pred FROM fs_p"""
 
 
 def _shrinkage_sql(key: str, depth: int) -> str:
-    return _model_sql(*_fit_ctes("pf", "train_m", "px_s")) + f"""
+    return model_sql(*fit_ctes("pf", "train_m", "px_s")) + f"""
 SELECT {key}, count(*) AS n, sum(rating - pred{depth - 1}) / count(*) AS original,
        sum(rating - pred{depth - 1}) / (count(*) + (SELECT l1 FROM px_s)) AS regularized
 FROM pf_x{depth - 1} GROUP BY {key}"""
@@ -171,7 +171,7 @@ SHRINKAGE_TABLE_GENRES_SQL = _shrinkage_sql("genres", 3)
 SHRINKAGE_TABLE_REVIEW_YEAR_SQL = _shrinkage_sql("review_year", 4)
 SHRINKAGE_TABLE_RELEASE_YEAR_SQL = _shrinkage_sql("release_year", 5)
 
-REGULARIZATION_ABLATION_SQL = _model_sql(*_fit_ctes("af", "train_m", "abl_s"),
+REGULARIZATION_ABLATION_SQL = model_sql(*fit_ctes("af", "train_m", "abl_s"),
                                          *_score_ctes("as_", "af", "test_m", "abl_s")) + """,
 labels AS (SELECT * FROM (VALUES
   ('genres', 'Genres average effect', 'Regularized Genres effect'),
@@ -182,23 +182,23 @@ UNION ALL
 SELECT l.effect, l.shrunk, a.lam, r.rmse
 FROM labels l LEFT JOIN abl_s a USING (effect) LEFT JOIN as__rmse r ON r.sid = a.sid"""
 
-FINAL_EFFECTS_SQL = _model_sql(*_fit_ctes("vf", "dev_m", "final_s")) + "\n" + _long_tables("vf")
+FINAL_EFFECTS_SQL = model_sql(*fit_ctes("vf", "dev_m", "final_s")) + "\n" + _long_tables("vf")
 
-PREDICT_VALIDATION_RATINGS_SQL = _model_sql(*_VALIDATION) + """
+PREDICT_VALIDATION_RATINGS_SQL = model_sql(*VALIDATION_CTES) + """
 SELECT user_id, movie_id, ts, rating, pred FROM vs_p"""
 
-FINAL_MODEL_VALIDATION_SQL = _model_sql(*_VALIDATION) + """
+FINAL_MODEL_VALIDATION_SQL = model_sql(*VALIDATION_CTES) + """
 SELECT b.lam, (SELECT count(*) FROM val_m) AS n_validation, r.n_missing, r.rmse
 FROM best b LEFT JOIN vs_rmse r ON true WHERE b.method = 'fully_reg'"""
 
-USER_EFFECT_TABLE_SQL = _model_sql(*_fit_ctes("vf", "dev_m", "final_s")) + """
+USER_EFFECT_TABLE_SQL = model_sql(*fit_ctes("vf", "dev_m", "final_s")) + """
 SELECT level AS user_id, n, b AS effect FROM vf_f2"""
 
 # Deciles of users (and of movies) by their number of development ratings,
 # cut at the exact 10%, ..., 90% quantiles of those counts (linear interpolation).
 _DECILE_PROBS = "[0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]"
 
-VALIDATION_ERROR_BY_BAND_SQL = _model_sql(*_VALIDATION) + f""",
+VALIDATION_ERROR_BY_BAND_SQL = model_sql(*VALIDATION_CTES) + f""",
 ucut AS (SELECT unnest(quantile_cont(n, {_DECILE_PROBS})) AS c FROM vf_f2),
 udec AS (SELECT u.level AS user_id, 1 + count(ucut.c) AS decile FROM vf_f2 u LEFT JOIN ucut ON ucut.c < u.n
          GROUP BY u.level),
@@ -215,7 +215,7 @@ SELECT dimension, level, count(*) AS n, count(*) - count(pred) AS n_missing,
        avg(rating - pred) AS mean_error
 FROM g GROUP BY dimension, level"""
 
-MODEL_LEADERBOARD_SQL = _model_sql(*_VALIDATION, _BOARD) + """,
+MODEL_LEADERBOARD_SQL = model_sql(*VALIDATION_CTES, _BOARD) + """,
 labels AS (SELECT * FROM (VALUES
   (1, 'Just the average'), (2, 'Movie Effect Model'), (3, 'Movie + User Effects Model'),
   (4, 'Regularized Movie + User Effect Model'),
@@ -317,8 +317,8 @@ def model_fully_reg(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_effects(spark: SparkSession, data_dir: str, penalties: tuple[float, ...] | None = None) -> DataFrame:
     """Mu and the five effect tables fitted on the training set.
 
-    Default penalties: Method 6's tuned value for all five effects. Those
-    tables are part of the tuning family, already written per depth.
+    Default penalties: Method 6's tuned value for all five effects. Each effect
+    is written as a table of its own (see ``write_effects``).
     """
     st = study_for(spark, data_dir)
     if penalties is None:
@@ -327,7 +327,21 @@ def fit_effects(spark: SparkSession, data_dir: str, penalties: tuple[float, ...]
         fitted = st.tuning_fit
     else:
         fitted = st.fit("custom_" + "_".join(str(p) for p in penalties), st.model_rows("train"), [penalties])
-    return fitted.long_tables(penalties, spark)
+    written = write_effects(fitted.long_tables(penalties, spark), effects_path(st, penalties))
+    return written.select("effect", "level", "n", "value")
+
+
+def effects_path(st, penalties: tuple[float, ...]) -> str:
+    """Folder of the training set's effect tables at these penalties."""
+    return st.path("effects", "_".join(str(float(p)) for p in penalties))
+
+
+def write_effects(effects: DataFrame, path: str) -> DataFrame:
+    """Write (effect, level, n, value) as one table per effect, each in its own folder
+    ``effect=<name>`` under ``path``, and return them together."""
+    if not store.is_written(effects.sparkSession, path):
+        effects.write.mode("overwrite").partitionBy("effect").parquet(path)
+    return effects.sparkSession.read.schema(effects.schema).parquet(path)
 
 
 def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

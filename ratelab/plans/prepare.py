@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratelab.functions import columns as C
 from ratelab.operators import enrich as EN
+from ratelab.operators import history as H
 from ratelab.operators import splits as S
 from ratelab.operators import validate as V
 from ratelab.plans.study import study_for
@@ -316,3 +317,20 @@ def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     stack = ", ".join(f"'{c}', `{c}`" for c in MISSING_COLUMNS)
     return wide.selectExpr("subset", f"stack({len(MISSING_COLUMNS)}, {stack}) AS (column_name, n_missing)") \
         .withColumn("n_missing", F.col("n_missing").cast("long"))
+
+
+# Window frames over ts leave out rows of the same time.
+PRIOR_AVERAGES_SQL = """
+SELECT user_id, movie_id, rating, ts, count(*) OVER u AS n_user, avg(rating) OVER u AS mean_user,
+       count(*) OVER m AS n_movie, avg(rating) OVER m AS mean_movie
+FROM rating_log WHERE rating IS NOT NULL AND ts IS NOT NULL
+WINDOW u AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       m AS (PARTITION BY movie_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
+def prior_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable rating with the number and mean of its user's and its movie's
+    earlier ratings: model inputs that never look into the future."""
+    rows = H.with_prior_average(study_for(spark, data_dir).usable(), "user_id", "n_user", "mean_user")
+    rows = H.with_prior_average(rows, "movie_id", "n_movie", "mean_movie")
+    return rows.select("user_id", "movie_id", "rating", "ts", "n_user", "mean_user", "n_movie", "mean_movie")

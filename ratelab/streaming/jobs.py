@@ -18,11 +18,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratelab.functions import columns as C
+from ratelab.operators import history as H
 from ratelab.operators import validate as V
 from ratelab.sources import text_lines as T
 
@@ -205,6 +206,40 @@ def start_weekly_means(stream: DataFrame, out_dir: str, **kw) -> StreamingQuery:
     return _start_running(stream, C.review_week("ts"), "review_week", out_dir, **kw)
 
 
+# --- sessions ---------------------------------------------------------------------
+
+def start_sessions(ratings: DataFrame, out_dir: str, gap: int = 1800, **kw) -> StreamingQuery:
+    """Keep every user's rating sessions up to date.
+
+    Each batch merges its ratings with the present sessions of their users and writes
+    those users' sessions anew. A late rating may thus join two old sessions, and
+    nothing has to be kept in memory for it.
+    """
+    spark = ratings.sparkSession
+    root = os.path.join(out_dir, "sessions")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = H.single_ratings(batch)
+        # A batch that is replayed must not see what it wrote before.
+        before = _latest_sessions(spark, root, F.col(BATCH_COLUMN) < batch_id)
+        present = before.join(new.select("user_id").distinct(), "user_id", "left_semi")
+        H.merge_sessions(new.unionByName(present), gap).write.mode("overwrite").parquet(_batch_path(root, batch_id))
+
+    return _start(ratings, os.path.join(out_dir, "_checkpoint"), write, **kw)
+
+
+def _latest_sessions(spark: SparkSession, root: str, batches: Column) -> DataFrame:
+    """Each user's sessions as the last of ``batches`` with ratings of theirs left them."""
+    rows = read_batches(spark, root, H.SESSION_SCHEMA).where(batches)
+    last = rows.groupBy("user_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return rows.join(last, ["user_id", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+
+
+def rating_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The present sessions of all users."""
+    return H.session_report(_latest_sessions(spark, os.path.join(out_dir, "sessions"), F.lit(True)))
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if any."""
     query.awaitTermination()

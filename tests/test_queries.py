@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ratelab.plans import explore, ingest, live, models, prepare
+from ratelab.plans import explore, hybrid, ingest, live, models, prepare, recommend
 from tests.conftest import data_root
 
 TABLES = ["rating_log", "movies", "rating_lines", "movie_lines", "rating_archives"]
@@ -78,6 +78,11 @@ WITH_SQL = {
     "user_effect_table": (models.user_effect_table, models.USER_EFFECT_TABLE_SQL),
     "validation_error_by_band": (models.validation_error_by_band, models.VALIDATION_ERROR_BY_BAND_SQL),
     "stream_quarantine_counts": (live.stream_quarantine_counts, live.STREAM_QUARANTINE_COUNTS_SQL),
+    "recommend_movies": (recommend.recommend_movies, recommend.RECOMMEND_MOVIES_SQL),
+    "predict_with_tastes": (hybrid.predict_with_tastes, hybrid.PREDICT_WITH_TASTES_SQL),
+    "weekly_time_effect": (hybrid.weekly_time_effect, hybrid.WEEKLY_TIME_EFFECT_SQL),
+    "prior_averages": (prepare.prior_averages, prepare.PRIOR_AVERAGES_SQL),
+    "rating_sessions": (live.rating_sessions, live.RATING_SESSIONS_SQL),
     "approx_top_movies": (explore.approx_top_movies, explore.APPROX_TOP_MOVIES_SQL),
 }
 
@@ -176,6 +181,10 @@ def test_shrinkage_law(spark, sf):
 def test_predictions_match_effect_tables(spark, sf):
     effects = models.fit_effects(spark, sf).collect()
     table = {(r.effect, r.level): r.value for r in effects}
+    st = prepare.study_for(spark, sf)
+    path = models.effects_path(st, models.method_setting("fully_reg", st.final_lam()))
+    users = spark.read.parquet(f"{path}/effect=user").collect()  # one effect's own table
+    assert {(r.level, r.n, r.value) for r in users} == {(r.level, r.n, r.value) for r in effects if r.effect == "user"}
     mu = table[("mu", None)]
     preds = models.predict_test_ratings(spark, sf).limit(50).collect()
     enriched = {(r.user_id, r.movie_id, r.ts): r for r in
@@ -191,9 +200,11 @@ def test_predictions_match_effect_tables(spark, sf):
 
 def test_sketches_are_within_bounds(spark, sf):
     exact = prepare.study_for(spark, sf).usable()
-    ex_users = exact.select("user_id").distinct().count()
+    with_genres = exact.join(prepare.study_for(spark, sf).movies(), "movie_id", "left")
     est = explore.approx_distinct_counts(spark, sf).first()
-    assert abs(est.n_users - ex_users) <= max(1, 0.02 * ex_users)
+    for column, estimate in (("user_id", est.n_users), ("movie_id", est.n_movies), ("genres", est.n_genres)):
+        n = with_genres.select(column).distinct().count()
+        assert abs(estimate - n) <= max(1, 0.02 * n)
     counts = exact.groupBy("movie_id").count().orderBy(F.desc("count")).collect()
     top = explore.approx_top_movies(spark, sf).collect()
     assert len(top) == min(25, len(counts))
