@@ -1,11 +1,12 @@
 """Personal data in texts, and terms that would give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Then information theory looks for what reveals them indirectly: over the whole
-corpus, a term that appears next to one protected value far more often than
-elsewhere discloses it. The measure is pointwise mutual information between term
-and value, as a share of the value's own information content; terms above the
-threshold are marked next to that value, and removed like the value itself.
+Then information theory looks for what reveals them indirectly. Over the whole corpus,
+a term tells something about a protected value if it stands in documents with the
+value more often than elsewhere. What remains unknown about the value once the term is
+known, -log2 P(value | term), is estimated for every value from smoothed counts of
+documents. Terms that leave less than one bit disclose the value: they are marked
+wherever they stand in a document with it, and removed like the value itself.
 """
 
 from __future__ import annotations
@@ -30,31 +31,33 @@ PATTERNS = {
 _SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
-# Terms are looked for within this many characters of a value, in its line.
-NEAR = 120
-# A term is judged once it was seen next to a value in this many different contexts.
-SUPPORT = 3
-# Share of a value's information that a term may disclose.
-DISCLOSURE = 0.8
+# A term discloses a value if it leaves less than this many bits of it unknown.
+REMAINING_BITS = 1.0
+# Documents with the term and without the value that smoothing adds to those seen: one
+# document alone is no evidence.
+UNSEEN = 1
 MIN_TERM_CHARS = 4
+# What ends a word, besides a space.
+_ENDS = "\n\t\r.,;:!?()[]\""
 
-_SPAN = "struct<start:int,end:int,value:string,before:string,after:string>"
+# Spans are placed in portions of this many.
+_PORTION = 64
 
 
-def _spans(kind: str) -> Column:
-    """All matches of a kind. What lies between two matches gives the places."""
-    match, gap, after = f"found_{kind}[i]", f"gaps_{kind}[i]", f"gaps_{kind}[i + 1]"
+def placed(gaps: str, pieces: str) -> Column:
+    """(start, end, value) for each of an array of ``pieces``, given how many
+    characters lie before each one (``gaps``). Arrays grow only within a portion, so
+    the time stays nearly in proportion to their number."""
+    lengths = f"zip_with({gaps}, {pieces}, (g, p) -> g + length(p))"
     return F.expr(f"""
-        CASE WHEN size(found_{kind}) > 0 THEN aggregate(
-            sequence(0, size(found_{kind}) - 1),
-            struct(0 AS at, CAST(array() AS array<{_SPAN}>) AS out),
-            (s, i) -> struct(
-                s.at + length({gap}) + length({match}) AS at,
-                concat(s.out, array(struct(
-                    s.at + length({gap}) AS start, s.at + length({gap}) + length({match}) AS end, {match} AS value,
-                    substring_index(right({gap}, {NEAR}), '\\n', -1) AS before,
-                    substring_index(left({after}, {NEAR}), '\\n', 1) AS after))) AS out),
-            s -> s.out) ELSE array() END""")
+        CASE WHEN size({pieces}) > 0 THEN flatten(transform(array({lengths}), sizes ->
+            transform(sequence(0, (size({pieces}) - 1) div {_PORTION}), c -> aggregate(
+                zip_with(slice({gaps}, c * {_PORTION} + 1, {_PORTION}), slice({pieces}, c * {_PORTION} + 1, {_PORTION}), (g, p) -> struct(g, p)),
+                struct(aggregate(slice(sizes, 1, c * {_PORTION}), 0, (n, x) -> n + x) AS at,
+                       CAST(array() AS array<struct<start:int,end:int,value:string>>) AS out),
+                (s, x) -> struct(s.at + x.g + length(x.p) AS at,
+                                 concat(s.out, array(struct(s.at + x.g AS start, s.at + x.g + length(x.p) AS end, x.p AS value))) AS out),
+                s -> s.out)))[0]) ELSE array() END""")
 
 
 def _valid(kind: str) -> str:
@@ -66,49 +69,57 @@ def _valid(kind: str) -> str:
 
 
 def pattern_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans) per row: the valid matches by start, then kind, with their
-    surroundings in the line. Places count characters; ``end`` is exclusive."""
+    """(doc_id, copy, spans) per row: a hash of the text, and the valid matches by
+    start, then kind. Places count characters; ``end`` is exclusive."""
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"))
+    rows = docs.select("doc_id", F.xxhash64(text).alias("copy"), text.alias("text"))
     for kind, pattern in PATTERNS.items():
         matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
         rows = rows.withColumn(f"found_{kind}", F.when(F.contains("text", F.lit(_SIGNS[kind])), matches).otherwise(F.array().cast("array<string>")))
     for kind, pattern in PATTERNS.items():
-        rows = rows.withColumn(f"gaps_{kind}", F.when(F.size(f"found_{kind}") > 0, F.split("text", pattern, -1)))
+        between = F.transform(F.slice(F.split("text", pattern, -1), 1, F.size(f"found_{kind}")), F.length)
+        rows = rows.withColumn(f"gaps_{kind}", F.when(F.size(f"found_{kind}") > 0, between))
     found = [F.expr(f"transform(filter(spans_{kind}, x -> {_valid(kind)}), x -> struct(x.start AS start, {rank} AS rank, "
-                    f"'{kind}' AS kind, x.end AS end, x.value AS value, x.before AS before, x.after AS after))")
-             for rank, kind in enumerate(PATTERNS)]
-    rows = rows.select("doc_id", *(_spans(kind).alias(f"spans_{kind}") for kind in PATTERNS))
-    return rows.select("doc_id", F.array_sort(F.concat(*found)).alias("spans"))
+                    f"'{kind}' AS kind, x.end AS end, x.value AS value))") for rank, kind in enumerate(PATTERNS)]
+    rows = rows.select("doc_id", "copy", *(placed(f"gaps_{kind}", f"found_{kind}").alias(f"spans_{kind}") for kind in PATTERNS))
+    return rows.select("doc_id", "copy", F.array_sort(F.concat(*found)).alias("spans"))
 
 
-def _terms(side: str) -> str:
-    """(term, place in the side's text) for the whole words of a side."""
-    words = f"split({side}, ' ')"
-    cut = f"length({side}) = {NEAR}"
-    edge = "i > 0" if side == "before" else f"i < size({words}) - 1"
-    return f"filter(transform({words}, (w, i) -> if({edge} OR NOT {cut}, w, '')), w -> length(w) >= {MIN_TERM_CHARS})"
+def _words(text: Column | str) -> Column:
+    """The text cut at spaces and stops, with empty pieces; places stay the same."""
+    return F.split(F.translate(text, _ENDS, " " * len(_ENDS)), " ", -1)
 
 
-def disclosing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """(value, term) for terms that disclose a protected value.
+def _entity() -> Column:
+    """What a value stands for, however it is written."""
+    return F.concat("kind", F.lit(":"), F.when(F.col("kind") == "email", F.lower("value")).otherwise(F.translate("value", " ()-", "")))
 
-    With lines as the unit, PMI(term; value) = log(N n(term, value) / (n(term) n(value))),
-    and a value's information is log(N / n(value)). Copied text is no evidence:
-    SUPPORT counts different contexts.
+
+def disclosing_terms(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """(entity, term) for terms that disclose a protected value.
+
+    ``values`` has (doc_id, copy, entity). P(value | term) is estimated as
+    b / (b + documents with the term alone + UNSEEN), where b counts the texts with
+    both. Copied text is no evidence of its own: b is no more than the number of
+    different neighbours that the term has in those texts.
     """
-    near = spans.select("value", F.xxhash64("before", "after").alias("context"),
-                        F.explode(F.expr(f"array_distinct(transform(concat({_terms('before')}, {_terms('after')}), w -> lower(w)))")).alias("term"))
-    together = written(near.groupBy("value", "term").agg(F.count("*").alias("both"), F.countDistinct("context").alias("contexts"))
-                       .where(F.col("contexts") >= SUPPORT), "terms-near-values")
-    values = lookup(spans, together.select("value").distinct(), "value", how="left_semi").groupBy("value").agg(F.count("*").alias("n_value"))
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = lines.select(F.explode(F.array_distinct(F.split(F.lower("line"), " "))).alias("term"))
-    counts = lookup(words, together.select("term").distinct(), "term", how="left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).alias("n"))
-    share = F.expr("ln(n * both / (n_term * n_value)) / nullif(ln(n / n_value), 0)")
-    return (together.join(values, "value").join(counts, "term").join(F.broadcast(total))
-            .where(share >= DISCLOSURE).select("value", "term"))
+    # One text leaves a bit or more by itself, whatever its terms.
+    shared = values.groupBy("entity").agg(F.countDistinct("copy").alias("texts")).where(f"log2((texts + {UNSEEN}) / texts) < {REMAINING_BITS}")
+    holders = written(lookup(values, written(shared.select("entity"), "shared-values"), "entity", how="left_semi").distinct(), "holders")
+    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("copy"), F.lower("text").alias("text"))
+    own = lookup(texts, holders.select("doc_id", "copy").distinct(), ["doc_id", "copy"], how="left_semi").dropDuplicates(["doc_id", "copy"])
+    own = own.select("doc_id", "copy", F.filter(_words("text"), lambda w: w != "").alias("w"))
+    terms = own.select("doc_id", "copy", F.explode(F.expr(
+        "transform(w, (x, i) -> struct(x AS term, xxhash64(get(w, i - 1), get(w, i + 1)) AS beside))")).alias("t")).select("doc_id", "copy", "t.*")
+    terms = terms.where(F.length("term") >= MIN_TERM_CHARS).where(~F.col("term").rlike("[0-9@]"))
+    together = (terms.join(holders, ["doc_id", "copy"]).groupBy("entity", "term")
+                .agg(F.countDistinct("doc_id", "copy").alias("documents"), F.countDistinct("copy").alias("texts"), F.countDistinct("beside").alias("beside")))
+    together = written(together.withColumn("both", F.least("texts", "beside")).where(f"log2((both + {UNSEEN}) / both) < {REMAINING_BITS}"), "terms-with-values")
+    # Every word is counted before anything is joined to it.
+    counts = docs.select(F.explode(F.array_distinct(_words(F.lower("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    counts = lookup(counts, together.select("term").distinct(), "term", how="left_semi")
+    remaining = F.expr(f"log2((both + greatest(n - documents, 0) + {UNSEEN}) / both)")
+    return together.join(written(counts, "term-counts"), "term").where(remaining < REMAINING_BITS).select("entity", "term")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -116,26 +127,23 @@ def personal_data(docs: DataFrame) -> DataFrame:
     are ignored).
 
     Returns ``doc_id``, ``base`` (pattern matches) and ``spans`` (those and the
-    disclosing terms next to them): arrays of (start, rank, kind, end) by start,
-    then kind. Null and empty texts have none. Ids are expected to be unique;
-    rows that repeat an id get each other's disclosing terms.
+    disclosing terms in the same document): arrays of (start, rank, kind, end) by
+    start, then kind. Null and empty texts have none. Rows that repeat an id are told
+    apart by their texts.
     """
     found = written(pattern_spans(docs), "pattern-spans")
-    each = found.select("doc_id", F.explode("spans").alias("s")).select("doc_id", "s.*")
-    terms = written(disclosing_terms(docs, each).groupBy("value").agg(F.collect_set("term").alias("terms")), "disclosing")
-    near = lookup(each, terms, "value", how="inner", row_bytes=256)
-    places = []
-    for side, origin in (("before", "start - length(before)"), ("after", "end")):
-        place = f"aggregate(slice(split({side}, ' '), 1, i), 0, (n, w) -> n + length(w) + 1)"
-        places.append(near.select("doc_id", F.expr(
-            f"filter(transform(split({side}, ' '), (w, i) -> struct({origin} + {place} AS start, {len(PATTERNS)} AS rank, 'term' AS kind, "
-            f"{origin} + {place} + length(w) AS end, w AS value)), x -> array_contains(terms, lower(x.value)))").alias("more")))
-    more = (places[0].union(places[1]).select("doc_id", F.explode("more").alias("s"))
-            .groupBy("doc_id").agg(F.collect_set(F.struct("s.start", "s.rank", "s.kind", "s.end")).alias("more")))
+    values = found.select("doc_id", "copy", F.explode("spans").alias("s")).select("doc_id", "copy", "s.*")
+    values = values.select("doc_id", "copy", _entity().alias("entity")).distinct()
+    disclosing = written(disclosing_terms(docs, values), "disclosing")
+    terms = lookup(values, disclosing, "entity", how="inner", row_bytes=96).groupBy("doc_id", "copy").agg(F.collect_set("term").alias("terms"))
+    text = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("copy"), "text").withColumn("w", _words("text"))
+    near = lookup(text, written(terms, "terms-of-documents"), ["doc_id", "copy"], how="inner", row_bytes=512).dropDuplicates(["doc_id", "copy"])
+    near = near.withColumn("g", F.expr("transform(w, (x, i) -> if(i = 0, 0, 1))")).select("doc_id", "copy", "terms", placed("g", "w").alias("w"))
+    more = near.select("doc_id", "copy", F.expr(
+        f"transform(filter(w, x -> array_contains(terms, lower(x.value))), x -> struct(x.start AS start, {len(PATTERNS)} AS rank, 'term' AS kind, x.end AS end))").alias("more"))
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return (found.select("doc_id", base.alias("base")).join(written(more, "term-spans"), "doc_id", "left")
-            .select("doc_id", "base", F.when(F.col("more").isNull(), F.col("base"))
-                    .otherwise(F.array_sort(F.concat("base", "more"))).alias("spans")))
+    return (lookup(found.withColumn("base", base), written(more, "term-spans"), ["doc_id", "copy"], row_bytes=512)
+            .select("doc_id", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "more"))).alias("spans")))
 
 
 def remove_spans(text: Column, spans: Column) -> Column:

@@ -269,6 +269,7 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
 def test_personal_data_and_disclosing_terms(spark, docs, empty):
     # Made-up addresses; "falconry" stands next to one of them in different lines.
     more = [(800 + i, f"note {x} falconry by kim@example.org {x} end") for i, x in enumerate(["alpha", "beta", "gamma", "delta"])]
+    more += [(820 + i, f"see mail ann@example.org in copied lines of {i}") for i in range(4)]  # near copies are no evidence
     more += [(810, "x_" * 5000 + "@"), (811, "a@b.c_d@e.f"), (812, "1 2 3 4 " * 3000)]
     rows = docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id BIGINT, text STRING"))
     found = by_id(pii.personal_data(rows).select("doc_id", pii.span_text(F.col("base")).alias("base"), pii.span_text(F.col("spans")).alias("spans")))
@@ -278,6 +279,28 @@ def test_personal_data_and_disclosing_terms(spark, docs, empty):
     start = more[0][1].index("falconry")
     assert f"term:{start}:{start + 8}" in found[800]["spans"] and "term" not in found[800]["base"]
     assert all(found[i]["spans"] == "" for i in range(60))
+    assert all("term" not in found[i]["spans"] for i in found if not 800 <= i < 804)
     clean = pii.personal_data(rows).join(rows, "doc_id").where("doc_id = 800").select(pii.remove_spans(F.col("text"), F.col("spans"))).first()[0]
     assert clean == "[term] alpha [term] by [email] alpha end"
     assert pii.personal_data(empty).isEmpty()
+
+
+def test_base_spans_equal_plain_matching(spark):
+    kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+             "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+    def valid(kind, value):
+        digits = [int(c) for c in value if c.isdigit()]
+        doubled = sum(digits[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
+        return {"email": True, "ip": kind == "ip" and all(int(x) <= 255 for x in value.split(".")),
+                "card": 12 <= len(digits) <= 19 and doubled % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+
+    rng = random.Random(8)
+    made = ["".join(rng.choices(["a", "é", "@", ".", "-", " ", "+", "(", "\n", "1", "25", "4111 1111 1111 1111", "10.0.0.1", "b@c.de"], k=rng.randint(0, 40)))
+            for _ in range(1500)] + ["a@b.cd 10.0.0.1 " * 700]
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id BIGINT, text STRING").repartition(4)
+    found = {r["doc_id"]: r["base"] for r in pii.pattern_spans(rows).select("doc_id", pii.span_text(F.col("spans")).alias("base")).collect()}
+    for i, text in enumerate(made):
+        spans = sorted((m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, pattern) in enumerate(kinds.items())
+                       for m in re.finditer(pattern, text, re.ASCII) if valid(kind, m[0]))
+        assert found[i] == ",".join(x for *_, x in spans)
