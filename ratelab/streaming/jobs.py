@@ -98,21 +98,21 @@ def parsed_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- validation ---------------------------------------------------------------
 
-VALIDATED_SCHEMA = ("user_id bigint, movie_id bigint, rating double, ts bigint, "
-                    "ingested_at timestamp, problem string")
-RECORD_COUNT_SCHEMA = VALIDATED_SCHEMA + ", copies bigint, first_seen timestamp, last_seen timestamp"
+RECORD_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, ingested_at timestamp"
+REJECTED_SCHEMA = RECORD_SCHEMA + ", problem string, copies bigint"
 
 
 def start_validate_ratings(records: DataFrame, movies: DataFrame, out_dir: str, **kw) -> StreamingQuery:
-    """Validate arriving records into ``accepted`` and ``changes`` batch folders.
+    """Validate arriving records into ``accepted`` and ``quarantine`` batch folders.
 
     Per-record problems are checked against the catalog as a static lookup.
     Repeats need memory of every earlier batch: a streaming count keyed by
     the whole record (and its problem) keeps, in the state store, how many
     copies have arrived and the batch time it was first and last seen. Each
-    batch appends the records it changed to ``changes`` and the records seen
-    for the first time without a problem to ``accepted``. The quarantine is
-    every problem copy plus, per clean record, all copies but the first.
+    batch appends the records seen for the first time without a problem to
+    ``accepted``. To ``quarantine`` it appends the rejected records that it
+    changed, with their problem and how many copies were rejected so far; of a
+    clean record, all copies but the first are rejected as repeats.
     """
     joined = V.with_known_movies(records, movies)
     tagged = joined.withColumn("problem", V.first_problem(F.col("_known"))).drop("_known")
@@ -126,51 +126,42 @@ def start_validate_ratings(records: DataFrame, movies: DataFrame, out_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.write.mode("overwrite").parquet(_batch_path(os.path.join(out_dir, "changes"), batch_id))
         new = batch.where(F.col("problem").isNull() & (F.col("first_seen") == F.col("last_seen")))
         new.select(*V.RECORD_COLUMNS).write.mode("overwrite") \
             .parquet(_batch_path(os.path.join(out_dir, "accepted"), batch_id))
+        rejected = F.col("copies") - F.when(F.col("problem").isNull(), 1).otherwise(0)
+        (batch.select(*V.RECORD_COLUMNS, F.coalesce("problem", F.lit("repeat")).alias("problem"), rejected.alias("copies"))
+         .where(F.col("copies") > 0).write.mode("overwrite")
+         .parquet(_batch_path(os.path.join(out_dir, "quarantine"), batch_id)))
         batch.unpersist()
 
     return _start(counts, os.path.join(out_dir, "_checkpoint"), write, output_mode="update", **kw)
 
 
-def record_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest copy count per (record, problem)."""
-    changes = read_batches(spark, os.path.join(out_dir, "changes"), RECORD_COUNT_SCHEMA)
-    keys = V.RECORD_COLUMNS + ["problem"]
-    return changes.groupBy(*keys).agg(F.max("copies").alias("copies"))
-
-
 def accepted_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each distinct accepted record once."""
-    return record_counts(spark, out_dir).where(F.col("problem").isNull()).select(*V.RECORD_COLUMNS)
+    return read_batches(spark, os.path.join(out_dir, "accepted"), RECORD_SCHEMA).drop(BATCH_COLUMN)
+
+
+def _rejected(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected records with their problem and latest number of copies."""
+    rows = read_batches(spark, os.path.join(out_dir, "quarantine"), REJECTED_SCHEMA)
+    return rows.groupBy(*V.RECORD_COLUMNS, "problem").agg(F.max("copies").alias("copies"))
 
 
 def quarantined_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every rejected copy with its problem, repeats included."""
-    counts = record_counts(spark, out_dir)
-    bad = counts.where(F.col("problem").isNotNull()).select(
-        *V.RECORD_COLUMNS, "problem", F.col("copies").alias("_k"))
-    rep = counts.where(F.col("problem").isNull() & (F.col("copies") > 1)).select(
-        *V.RECORD_COLUMNS, F.lit("repeat").alias("problem"), (F.col("copies") - 1).alias("_k"))
-    both = bad.unionByName(rep)
-    return both.select(*V.RECORD_COLUMNS, "problem", F.explode(
-        F.array_repeat(F.lit(1), F.col("_k").cast("int"))).alias("_one")).drop("_one")
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_one")
+    return _rejected(spark, out_dir).select(*V.RECORD_COLUMNS, "problem", copies).drop("_one")
 
 
 def quarantine_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Quarantined copies per problem, from the latest copy counts.
+    """Quarantined copies per problem.
 
     Summed per distinct record rather than expanded to copies, so a record
     delivered many times costs one row.
     """
-    counts = record_counts(spark, out_dir)
-    per_problem = F.when(F.col("problem").isNotNull(), F.col("problem")).otherwise(F.lit("repeat"))
-    kept = F.when(F.col("problem").isNotNull(), F.col("copies")).otherwise(F.col("copies") - 1)
-    return (counts.where(F.col("problem").isNotNull() | (F.col("copies") > 1))
-            .groupBy(per_problem.alias("problem"))
-            .agg(F.sum(kept).cast("long").alias("n")))
+    return _rejected(spark, out_dir).groupBy("problem").agg(F.sum("copies").alias("n"))
 
 
 # --- running aggregates ---------------------------------------------------------
