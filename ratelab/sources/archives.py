@@ -13,6 +13,8 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -25,35 +27,36 @@ LINE_SCHEMA = "archive_name string, member string, line_no bigint, line string"
 MEMBER_SCHEMA = "archive_name string, member string, size bigint"
 # Archives per task: each one is held in memory while it is read.
 ARCHIVES_PER_TASK = 4
+# Lines of a member that are unpacked at a time.
+LINES_PER_BATCH = 50_000
 
 # The readers below run in executor Python workers; ship them by value so the
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _text_lines(data: bytes) -> list[str]:
+def _text_lines(member: IO[bytes]) -> Iterator[str]:
     """UTF-8 text split at newlines; a final newline adds no empty line."""
-    text = data.decode("utf-8", errors="replace")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    return lines
+    for line in io.TextIOWrapper(member, encoding="utf-8", errors="replace", newline="\n"):
+        yield line.removesuffix("\n")
 
 
-def _member_lines(members: tuple[str, ...]):
+def _member_lines(members: tuple[str, ...], portion: int):
+    def rows(name: str, member: str, first: int, lines: list) -> pd.DataFrame:
+        return pd.DataFrame({"archive_name": name, "member": member, "line_no": pd.Series(range(first, first + len(lines)), dtype="int64"),
+                             "line": pd.Series(lines, dtype="object")})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["archive_name"], batch["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    present = set(zf.namelist())
-                    for member in members:
-                        if member not in present:
-                            continue
-                        lines = _text_lines(zf.read(member))
-                        yield pd.DataFrame({
-                            "archive_name": name, "member": member,
-                            "line_no": pd.Series(range(1, len(lines) + 1), dtype="int64"),
-                            "line": pd.Series(lines, dtype="object")})
+                    for member in set(members).intersection(zf.namelist()):
+                        yield rows(name, member, 0, [None])
+                        with zf.open(member) as data:
+                            lines, first = _text_lines(data), 1
+                            while part := list(islice(lines, portion)):
+                                yield rows(name, member, first, part)
+                                first += len(part)
     return run
 
 
@@ -71,10 +74,18 @@ def _spread(archives: DataFrame, n_archives: int | None) -> DataFrame:
     return archives.repartition(max(1, -(-n // ARCHIVES_PER_TASK)), "archive_name")
 
 
+def archive_contents(archives: DataFrame, members: tuple[str, ...] = (RATINGS_MEMBER, MOVIES_MEMBER),
+                     n_archives: int | None = None, portion: int = LINES_PER_BATCH) -> DataFrame:
+    """One row per text line of the named members of every archive, and one with
+    ``line_no`` 0 and no line for each member that is there. Members are unpacked
+    ``portion`` lines at a time, so their size doesn't matter."""
+    return _spread(archives, n_archives).mapInPandas(_member_lines(members, portion), LINE_SCHEMA)
+
+
 def archive_lines(archives: DataFrame, members: tuple[str, ...] = (RATINGS_MEMBER, MOVIES_MEMBER),
                   n_archives: int | None = None) -> DataFrame:
     """One row per text line of the named members of every archive."""
-    return _spread(archives, n_archives).mapInPandas(_member_lines(members), LINE_SCHEMA)
+    return archive_contents(archives, members, n_archives).where(F.col("line_no") > 0)
 
 
 def archive_members(archives: DataFrame, n_archives: int | None = None) -> DataFrame:

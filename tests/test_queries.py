@@ -4,11 +4,13 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ratelab.plans import explore, hybrid, ingest, live, models, prepare, recommend
 from tests.conftest import data_root
+from tests.test_smoothing import brute_loess
 
 TABLES = ["rating_log", "movies", "rating_lines", "movie_lines", "rating_archives"]
 
@@ -216,3 +218,11 @@ def test_sketches_are_within_bounds(spark, sf):
         if 0 < r.p < 1:
             assert exact.where(F.col("rating") <= r.value).count() >= (r.p - 0.01) * n
             assert exact.where(F.col("rating") < r.value).count() <= (r.p + 0.01) * n
+
+
+def test_weekly_trend_equals_direct_solution(spark, sf):
+    weeks = explore.weekly_means(spark, sf).select(F.unix_date("review_week").alias("x"), "mean_rating").orderBy("x").collect()
+    x, y = (np.array(v, dtype=float) for v in zip(*weeks, strict=True))
+    found = explore.weekly_trend(spark, sf).orderBy("point").collect()
+    grid = np.linspace(x.min(), x.max(), 80)
+    assert np.allclose([r.x for r in found], grid) and np.allclose([r.fit for r in found], brute_loess(x, y, grid, 0.15, 1), atol=1e-9)

@@ -61,6 +61,18 @@ def test_archive_lines_round_trip(spark):
     assert [r.archive_name for r in missing] == ["b.zip"]
 
 
+def test_members_larger_than_a_batch(spark):
+    # A made-up archive: one member of many lines, one that is empty.
+    text = "".join(f"é{i}\r\n\n" for i in range(500)) + "last"
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("a", text)
+        zf.writestr("b", "")
+    df = spark.createDataFrame([("x.zip", packed.getvalue())], "archive_name string, content binary")
+    rows = {(r.member, r.line_no): r.line for r in A.archive_contents(df, ("a", "b", "c"), portion=7).collect()}
+    assert rows == {("a", 0): None, ("b", 0): None} | {("a", i): line for i, line in enumerate(text.split("\n"), start=1)}
+
+
 def test_movies_dat_reader(spark, tmp_dir):
     import os
 
