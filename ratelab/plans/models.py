@@ -31,10 +31,10 @@ from ratelab.sources import store
 # repeated once per setting, and each effect is a grouped mean over what the
 # earlier effects leave. This is the brute-force form of the shared fit.
 
-_LEVELS = ("movie_id", "user_id", "genres", "review_year", "release_year")
+MODEL_LEVELS = ("movie_id", "user_id", "genres", "review_year", "release_year")
 
 
-def _model_rows_cte(name: str, src: str) -> str:
+def model_rows_cte(name: str, src: str) -> str:
     """Rows of ``src`` with the five effect keys, as a CTE called ``name``."""
     return (f"{name} AS (SELECT r.user_id, r.movie_id, r.rating, r.ts, c.genres, c.release_year, "
             f"CAST(year(make_timestamp(r.ts * 1000000)) AS INTEGER) AS review_year "
@@ -46,7 +46,7 @@ def fit_ctes(name: str, rows: str, settings: str) -> list[str]:
     out = [f"{name}_mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM {rows})",
            f"{name}_x0 AS (SELECT s.sid, s.k, s.l1, s.l2, s.l3, s.l4, s.l5, r.*, "
            f"(SELECT mu FROM {name}_mu) AS pred0 FROM {settings} s, {rows} r)"]
-    for d, key in enumerate(_LEVELS, start=1):
+    for d, key in enumerate(MODEL_LEVELS, start=1):
         out.append(f"{name}_f{d} AS (SELECT sid, {key} AS level, count(*) AS n, "
                    f"sum(rating - pred{d - 1}) / (count(*) + any_value(l{d})) AS b "
                    f"FROM {name}_x{d - 1} WHERE k >= {d} GROUP BY sid, {key})")
@@ -60,7 +60,7 @@ def _score_ctes(name: str, fit: str, rows: str, settings: str) -> list[str]:
     """``{name}_p`` (per row and setting: pred, null for an unseen level) and
     ``{name}_rmse`` (per setting: n, n_missing, rmse)."""
     joins = " ".join(f"LEFT JOIN {fit}_f{d} f{d} ON f{d}.sid = x.sid AND f{d}.level IS NOT DISTINCT FROM x.{key}"
-                     for d, key in enumerate(_LEVELS, start=1))
+                     for d, key in enumerate(MODEL_LEVELS, start=1))
     pred = " + ".join(["(SELECT mu FROM " + fit + "_mu)"]
                       + [f"CASE WHEN x.k >= {d} THEN f{d}.b ELSE 0 END" for d in range(1, 6)])
     return [f"{name}_x AS (SELECT s.sid, s.k, r.* FROM {settings} s, {rows} r)",
@@ -110,8 +110,8 @@ final_s AS (
 
 
 def model_sql(*parts: str) -> str:
-    ctes = [_model_rows_cte("train_m", "train"), _model_rows_cte("test_m", "test"),
-            _model_rows_cte("dev_m", "dev"), _model_rows_cte("val_m", "validation"), _TUNING_SETTINGS]
+    ctes = [model_rows_cte("train_m", "train"), model_rows_cte("test_m", "test"),
+            model_rows_cte("dev_m", "dev"), model_rows_cte("val_m", "validation"), _TUNING_SETTINGS]
     ctes += fit_ctes("tf", "train_m", "tune_s") + _score_ctes("ts", "tf", "test_m", "tune_s")
     ctes += ["curve AS (SELECT s.method, s.lam, r.rmse, r.n_missing, r.n AS n_test "
              "FROM tune_s s JOIN ts_rmse r USING (sid))", _BEST, _DERIVED_SETTINGS]

@@ -21,6 +21,7 @@ from ratelab.operators import enrich as EN
 from ratelab.operators import history as H
 from ratelab.operators import splits as S
 from ratelab.operators import validate as V
+from ratelab.operators.dense_core import dense_core as enough_ratings
 from ratelab.plans.study import study_for
 from ratelab.sources import store
 from ratelab.sources.tables import read_movies, table_path
@@ -334,3 +335,11 @@ def prior_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = H.with_prior_average(study_for(spark, data_dir).usable(), "user_id", "n_user", "mean_user")
     rows = H.with_prior_average(rows, "movie_id", "n_movie", "mean_movie")
     return rows.select("user_id", "movie_id", "rating", "ts", "n_user", "mean_user", "n_movie", "mean_movie")
+
+
+def dense_core(spark: SparkSession, data_dir: str, min_movies: int = 20, min_users: int = 20) -> DataFrame:
+    """Ratings for factor models: each user's latest rating of a movie, of equally late
+    ones the highest, without users and movies that have too few of them."""
+    latest = (study_for(spark, data_dir).usable().groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("_last"))
+              .select("user_id", "movie_id", "_last.rating", "_last.ts"))
+    return enough_ratings(latest, min_movies, min_users).select("user_id", "movie_id", "rating", "ts")

@@ -178,7 +178,7 @@ class RatingStudy:
     # -- model-ready subsets ---------------------------------------------------
     def model_rows(self, subset: str) -> DataFrame:
         """A subset with the keys of all five effects, written once."""
-        source = {"dev": self.dev, "validation": self.validation,
+        source = {"usable": self.usable, "dev": self.dev, "validation": self.validation,
                   "train": self.train, "test": self.test}[subset]
         return self._table(f"model_{subset}",
                            lambda: EN.model_columns(source(), self.movies(), self.movie_rows))

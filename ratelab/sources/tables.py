@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 RATING_LOG_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT, ingested_at TIMESTAMP"
 MOVIES_SCHEMA = "movie_id BIGINT, title STRING, genres STRING"
 TEXT_LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
+USERS_SCHEMA = "user_id BIGINT, signup_date DATE, country STRING"
 ARCHIVES_SCHEMA = "archive_name STRING, content BINARY"
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
@@ -34,6 +35,11 @@ def read_movies(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MOVIES_SCHEMA).parquet(path)
 
 
+def read_users(spark: SparkSession, path: str) -> DataFrame:
+    """The user register: one row per registered user."""
+    return spark.read.schema(USERS_SCHEMA).parquet(path)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw text lines with their file name and 1-based line number."""
     return spark.read.schema(TEXT_LINES_SCHEMA).parquet(path)

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratelab.plans import explore, hybrid, ingest, live, models, prepare, recommend
+from ratelab.plans import evaluate, explore, hybrid, ingest, live, models, prepare, recommend
 from tests.conftest import data_root
 from tests.test_smoothing import brute_loess
 
-TABLES = ["rating_log", "movies", "rating_lines", "movie_lines", "rating_archives"]
+TABLES = ["rating_log", "movies", "rating_lines", "movie_lines", "rating_archives", "users"]
 
 WITH_SQL = {
     "movie_release_years": (prepare.movie_release_years, prepare.MOVIE_RELEASE_YEARS_SQL),
@@ -85,6 +85,10 @@ WITH_SQL = {
     "weekly_time_effect": (hybrid.weekly_time_effect, hybrid.WEEKLY_TIME_EFFECT_SQL),
     "prior_averages": (prepare.prior_averages, prepare.PRIOR_AVERAGES_SQL),
     "rating_sessions": (live.rating_sessions, live.RATING_SESSIONS_SQL),
+    "yearly_backtest": (evaluate.yearly_backtest, evaluate.YEARLY_BACKTEST_SQL),
+    "recommendation_quality": (evaluate.recommendation_quality, evaluate.RECOMMENDATION_QUALITY_SQL),
+    "cold_start_cohorts": (evaluate.cold_start_cohorts, evaluate.COLD_START_COHORTS_SQL),
+    "recommendation_changes": (recommend.recommendation_changes, recommend.RECOMMENDATION_CHANGES_SQL),
     "approx_top_movies": (explore.approx_top_movies, explore.APPROX_TOP_MOVIES_SQL),
 }
 
