@@ -1,9 +1,11 @@
 """Quality rules: texts whose make-up is unlike their language's are rejected.
 
-A text is described by two histograms, of character classes and of common words.
-Each language's reference is the sum over all its texts that pass the plain
-rules and are nearly free of symbols. The Jensen-Shannon distance to the reference decides, and only for texts
-long enough for it to mean something.
+A text is described by two histograms, of character classes and of its language's
+common words. These are the words that most of the language's texts have, so no
+language needs a list of its own. Each language's reference is the sum over all its
+texts that pass the plain rules and are nearly free of symbols. The Jensen-Shannon
+distance to the reference decides, and only for texts long enough for it to mean
+something.
 """
 
 from __future__ import annotations
@@ -12,19 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelab.llm.tables import written
-from ratelab.llm.words import Texts, mix, runs, sums_per_text, text_slices, words_of
-
-# The commonest words of each language.
-COMMON_WORDS = {
-    "en": "the of and to in a is that it was for on are as with be at by from this or an not have",
-    "fr": "de la le et les des en un une du est que pour qui dans sur par au pas plus ne se ce il",
-    "de": "der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an",
-    "es": "de la que el en y a los se del las un por con no una su para es al lo como o",
-}
+from ratelab.llm.words import Texts, Words, mix, runs, sums_per_text, text_slices, words_of
+
+# Common words of each language.
+COMMON = 24
 SYMBOLS = "#*$%&|<>"
 CHAR_CLASSES = ("lower", "upper", "digit", "space", "stop", "symbol", "other")
 
@@ -40,7 +37,6 @@ GUARD_WORDS = 50
 CHAR_DISTANCE = (0.12, 2.2)
 WORD_DISTANCE = (0.15, 2.2)
 
-_VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
 _FEATURES = ("doc_id BIGINT, lang STRING, n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
              "n_repeat_words BIGINT, chars ARRAY<BIGINT>, words ARRAY<BIGINT>")
 
@@ -60,7 +56,7 @@ def _char_class() -> np.ndarray:
 _CLASS = _char_class()
 
 
-def _repeated(words: object) -> np.ndarray:
+def _repeated(words: Words) -> np.ndarray:
     """For each word, whether it lies in a WINDOW of words that its text has twice."""
     value, first = runs(words, WINDOW)
     value = mix(value + mix(words.text[first].astype(np.uint64)))
@@ -85,28 +81,80 @@ def _histogram(texts: Texts) -> np.ndarray:
     return np.bincount(of * 8 + _CLASS[texts.data], minlength=8 * len(texts)).reshape(-1, 8)
 
 
-def text_features(docs: DataFrame) -> DataFrame:
-    """Word, symbol and repetition counts and both histograms per text."""
-    vocabulary = words_of(next(text_slices(pa.array([" ".join(_VOCABULARY)])))).hash
-    order = np.argsort(vocabulary)
+def _keys(word: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """One hash for each word and its text's number or language."""
+    return mix(word ^ mix(group.astype(np.uint64)))
+
+
+def common_words(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Per language the hashes of the COMMON words that most of its texts have.
+
+    Texts under MIN_WORDS words or with many symbols don't count, nor do those of
+    unknown language.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column("lang").dictionary_encode()
+            of = langs.indices.to_numpy()
+            for texts in text_slices(batch.column("text")):
+                words = words_of(texts)
+                plain = (words.per_text >= MIN_WORDS) & (100 * _histogram(texts)[:, 5] <= np.diff(texts.offsets))
+                word, text = (x[plain[words.text]] for x in (words.hash, words.text))
+                once = np.unique(_keys(word, text), return_index=True)[1]
+                word, lang = word[once], of[texts.first + text[once]]
+                _, at, n = np.unique(_keys(word, lang), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at])), pa.array(word[at].view(np.int64)), pa.array(n)],
+                                                 names=["lang", "word", "n"])
+
+    counts = (docs.where("lang IS NOT NULL").select("text", "lang").mapInArrow(count, "lang STRING, word BIGINT, n BIGINT")
+              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    found: dict[str, list[int]] = {}
+    for row in counts.withColumn("place", place).where(F.col("place") <= COMMON).orderBy("lang", "place").collect():
+        found.setdefault(row["lang"], []).append(row["word"])
+    return {lang: np.array(words, dtype=np.int64).view(np.uint64) for lang, words in found.items()}
+
+
+def text_features(docs: DataFrame, common: dict[str, np.ndarray]) -> DataFrame:
+    """Word, symbol and repetition counts and both histograms per text.
+
+    ``lang`` is a language of ``common``: the text's own or, if that isn't there, the
+    one of which it has most common words.
+    """
+    names = [*common, None]
+    of_lang = np.repeat(np.arange(len(common)), [len(w) for w in common.values()])
+    listed = np.concatenate([*common.values(), np.zeros(0, dtype=np.uint64)])
+    place = np.concatenate([*(np.arange(len(w)) for w in common.values()), np.zeros(0, dtype=np.int64)])
+    order = np.argsort(_keys(listed, of_lang))
+
+    def nearest(words: Words, text: int) -> int:
+        own = words.hash[np.searchsorted(words.text, text):np.searchsorted(words.text, text, side="right")]
+        return int(np.argmax([np.isin(own, w).sum() for w in common.values()])) if common else -1
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranked = vocabulary[order]
+        ranked = np.append(_keys(listed, of_lang)[order], np.uint64(0))
+        slot = np.append(place[order], COMMON)
+        number = {name: i for i, name in enumerate(common)}
         for batch in batches:
+            langs = np.array([number.get(lang, -1) for lang in batch.column("lang").to_pylist()], dtype=np.int64)
             for texts in text_slices(batch.column("text")):
-                words = words_of(texts, fold_case=False)
+                words, folded = words_of(texts, fold_case=False), words_of(texts)
                 n = len(texts)
                 chars = np.concatenate([[0], np.cumsum(_CLASS[texts.data] != 7)])
                 classes = _histogram(texts)
-                at = np.minimum(np.searchsorted(ranked, words_of(texts).hash), len(ranked) - 1)
-                at = np.where(ranked[at] == words_of(texts).hash, order[at], len(ranked))
-                common = np.bincount(words.text * (len(ranked) + 1) + at, minlength=n * (len(ranked) + 1)).reshape(n, -1)
+                lang = langs[texts.first:texts.first + n]
+                for text in np.flatnonzero(lang < 0):
+                    lang[text] = nearest(folded, text)
+                key = _keys(folded.hash, lang[words.text])
+                at = np.searchsorted(ranked[:-1], key)
+                at = np.where(ranked[at] == key, slot[at], COMMON)
+                histogram = np.bincount(words.text * (COMMON + 1) + at, minlength=n * (COMMON + 1)).reshape(n, -1)
                 part = batch.slice(texts.first, n)
                 columns = [words.per_text, sums_per_text(words, chars[words.end] - chars[words.start]), classes[:, 5],
                            [_repeated_lines(t.as_py()) for t in part.column("text")], sums_per_text(words, _repeated(words))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("lang"), *(pa.array(np.asarray(c).astype(np.int64)) for c in columns),
-                     pa.array(classes[:, :7].tolist(), pa.list_(pa.int64())), pa.array(common.tolist(), pa.list_(pa.int64()))],
+                    [part.column("doc_id"), pa.array([names[i] for i in lang], pa.string()), *(pa.array(np.asarray(c).astype(np.int64)) for c in columns),
+                     pa.array(classes[:, :7].tolist(), pa.list_(pa.int64())), pa.array(histogram.tolist(), pa.list_(pa.int64()))],
                     names=[x.split()[0] for x in _FEATURES.split(", ")])
 
     return docs.select("doc_id", "text", "lang").mapInArrow(features, _FEATURES)
@@ -129,28 +177,24 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under MIN_WORDS words, or
     too many of them in repeated windows), ``char_distance``, ``word_distance``
     and ``kept``. A null text has no words and fails. Texts of unknown language
-    are compared with the nearest one. Repeated rows are judged alike.
+    are compared with the one whose common words they have. The only text of a language
+    is its own reference and passes. Repeated rows are judged alike.
     """
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
-    found = written(text_features(docs).withColumn("base_failed", failed), "text-features")
-    sums = [F.sum(F.col(name)[i]).alias(f"{name}{i}") for name, n in (("chars", 7), ("words", len(_VOCABULARY) + 1)) for i in range(n)]
+    found = written(text_features(docs, common_words(docs)).withColumn("base_failed", failed), "text-features")
+    sums = [F.sum(F.col(name)[i]).alias(f"{name}{i}") for name, n in (("chars", 7), ("words", COMMON + 1)) for i in range(n)]
     # One row per language.
     rows = found.where("NOT base_failed AND lang IS NOT NULL AND 100 * n_symbols <= word_chars").groupBy("lang").agg(*sums).collect()
     references = {r["lang"]: np.array(r[1:], dtype=np.float64) for r in rows}
-    every = list(references.values()) or [np.ones(8 + len(_VOCABULARY))]
 
     def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            langs = batch.column("lang").to_pylist()
             chars, words = (np.array(batch.column(name).to_pylist(), dtype=np.float64) for name in ("chars", "words"))
-            reference = np.stack([references.get(lang, every[0]) for lang in langs])
+            # Without a good text in its language, a text has nothing to differ from.
+            reference = np.stack([references.get(lang, own) for lang, own in zip(batch.column("lang").to_pylist(), np.hstack([chars, words]), strict=True)])
             far = distance(chars, reference[:, :7]), distance(words, reference[:, 7:])
-            unknown = np.flatnonzero([lang not in references for lang in langs])
-            for counts, gap, part in ((chars, far[0], slice(0, 7)), (words, far[1], slice(7, None))):
-                if len(unknown):
-                    gap[unknown] = np.min([distance(counts[unknown], np.tile(r[part], (len(unknown), 1))) for r in every], axis=0)
             odd = np.zeros(len(batch), dtype=bool)
             for counts, gap, guard, (fixed, chance) in ((chars, far[0], GUARD_CHARS, CHAR_DISTANCE),
                                                         (words, far[1], GUARD_WORDS, WORD_DISTANCE)):

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,10 +21,13 @@ from ratelab.llm.tokens import Encoder, default_tokenizer
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, words STRING, node INT"
 SYLLABLES = {"en": "th er on an re he in ed nd ha".split(), "fr": "é eau ou ai ent que on è re ti".split()}
 
+COMMON = {"en": "the of and to in a is that it was for on are as with be at by from this or an not have",
+          "fr": "de la le et les des en un une du est que pour qui dans sur par au pas plus ne se ce il"}
+
 
 def prose(rng, lang, words):
     """Invented words of a language's syllables, with its commonest ones."""
-    common = quality.COMMON_WORDS[lang].split()
+    common = COMMON[lang].split()
     return " ".join(rng.choice(common) if rng.random() < 0.4 else "".join(rng.choices(SYLLABLES[lang], k=rng.randint(2, 4)))
                     for _ in range(words))
 
@@ -266,6 +270,25 @@ def test_quality_counts_and_verdicts(spark, docs, empty):
     assert quality.judge_quality(empty).isEmpty()
 
 
+def test_common_words_of_an_unlisted_language_reject_word_salad(spark):
+    # Invented words; the language has no list anywhere.
+    rng = random.Random(6)
+    made, common = ["".join(rng.choices("aeiouklmnprst", k=rng.randint(4, 9))) for _ in range(3000)], [a + b for a in "klmnpt" for b in "aeio"]
+
+    def text(share):
+        return " ".join(rng.choice(common if rng.random() < share else made) for _ in range(400))
+
+    rows = [(i, text(0.4), "xx") for i in range(80)] + [(100, text(0.0), "xx"), (101, text(0.0), None), (102, text(0.4), None)]
+    rows += [(103, " ".join("".join(rng.choices("bdfgwz", k=7)) for _ in range(300)), "yy")]  # the only text of its language
+    rows += [(200 + i, prose(rng, "en", 300), "en") for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING").repartition(3)
+    words = quality.common_words(df)
+    wanted = quality.words_of(next(quality.text_slices(pa.array([" ".join(common)])))).hash
+    assert set(words["xx"].tolist()) == set(wanted.tolist()) and {len(w) for w in words.values()} == {quality.COMMON}
+    kept = {i for i, r in by_id(quality.judge_quality(df)).items() if r["kept"]}
+    assert kept == {r[0] for r in rows} - {100, 101}
+
+
 def test_personal_data_and_disclosing_terms(spark, docs, empty):
     # Made-up addresses; "falconry" stands next to one of them in different lines.
     more = [(800 + i, f"note {x} falconry by kim@example.org {x} end") for i, x in enumerate(["alpha", "beta", "gamma", "delta"])]
