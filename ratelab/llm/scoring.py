@@ -1,15 +1,17 @@
 """Language-model scores of whole texts, with a log-bilinear neural model.
 
-The model predicts a word's class from the two classes before it: each class has
-an embedding, a context is a weighted sum of two embeddings, and its product with
-a class's output vector is that class's log-odds. Training is noise-contrastive:
-tell the corpus's class triples from ones with a random last class. A word's
-probability is its class's, times its own share of the class.
+The model has two levels. The first predicts a word's class from the two classes
+before it: each class has an embedding, a context is a weighted sum of two
+embeddings, and its product with a class's output vector is that class's log-odds.
+The second predicts the word within its class: the embedding of the class before
+it, times the word's own vector, raises or lowers the word's share of its class.
+Both levels learn by noise-contrastive estimation: to tell the corpus's words from
+ones drawn without regard to the context. All probabilities are normalised.
 
 The most frequent words are classes of their own; the others are grouped by
 their last two bytes, which carry much of a language's form. The end of a text is
-a class too. Words are counted over all training texts. With few classes, all
-contexts' normalised log-probabilities come from one batch of matrix products.
+a class too. Words are counted over all training texts. The numbers of classes, of
+single words and of words with vectors all grow with the vocabulary.
 """
 
 from __future__ import annotations
@@ -24,34 +26,40 @@ from pyspark.sql import functions as F
 from ratelab.llm.tables import written
 from ratelab.llm.words import mix, text_slices, words_of
 
-CLASSES = 256
-# Classes of single words; one more is the end of a text, the rest are endings.
-SINGLE = 128
-END_CLASS = SINGLE
+# Classes: this many times the fourth root of the number of different words.
+CLASS_FACTOR = 6
+# Words that every task knows, and that have vectors: at most this many times the
+# root of the number of different words. The counts of other words are joined.
+KNOWN_FACTOR = 64
 END_WORD = np.uint64(0)
-# Words whose counts every task knows, at most; those of other words are joined.
-FREQUENT = 1 << 17
 SIZE = 24
 PASSES = 3
 TRAINERS = 8
+# Triples for each trainer, once there are more than TRAINERS times as many.
+TRIPLES = 1 << 22
 NOISE = 64
 BATCH = 4096
 RATE = 0.15
 SMOOTHING = 0.1
+# Word vectors: noise words for each true one, steps, and the penalty on length.
+WORD_NOISE = 8
+WORD_STEPS = 30
+WORD_PENALTY = 1.0
+# Pairs of a word and the class before it that a task holds before it sends them on.
+PAIRS = 1 << 23
 
 
 def _sequence(column: pa.Array) -> Iterator[tuple]:
-    """(first text, texts, text of each token, word hash, ending class) per slice,
+    """(first text, texts, text of each token, word hash, ending) per slice,
     with an end after each text's words."""
     for texts in text_slices(column):
         words = words_of(texts)
         data = np.concatenate([texts.data, [0]])
         last = data[words.end - 1].astype(np.uint64) | np.uint64(32)
         last = last * np.uint64(256) + (data[np.maximum(words.end - 2, words.start)].astype(np.uint64) | np.uint64(32))
-        ending = END_CLASS + 1 + (mix(last) % np.uint64(CLASSES - END_CLASS - 1)).astype(np.int64)
         ends = np.cumsum(words.per_text)
         yield (texts.first, len(texts), np.insert(words.text, ends, np.arange(len(texts))),
-               np.insert(words.hash, ends, END_WORD), np.insert(ending, ends, END_CLASS))
+               np.insert(words.hash, ends, END_WORD), np.insert(last.astype(np.int64), ends, 0))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -73,76 +81,114 @@ def _level() -> Column:
 
 
 class Lexicon:
-    """The frequent words' counts and classes, and each class's size."""
+    """The classes, their sizes, and the counts and classes of the known words."""
 
     def __init__(self, counts: DataFrame):
-        # The least count that at most FREQUENT words have, from a short table.
+        # The least count that few enough words have, from a short table.
         steps = sorted(((r["level"], r["words"]) for r in counts.groupBy(_level().alias("level")).agg(F.count("*").alias("words")).collect()), reverse=True)
+        self.distinct = sum(words for _, words in steps)
+        self.classes = max(int(CLASS_FACTOR * self.distinct ** 0.25), 8)
+        self.end = self.classes // 2  # classes below are single words, those above endings
         held, self.level = 0, float("inf")
         for value, words in steps:
             held += words
-            if held > FREQUENT:
+            if held > KNOWN_FACTOR * self.distinct ** 0.5:
                 break
             self.level = value
-        frequent = counts.where(_level() >= self.level).toPandas().sort_values(["n", "word"], ascending=[False, True])
-        single = frequent[frequent["word"] != int(END_WORD)]["word"].to_numpy()[:SINGLE]
-        in_class = F.when(F.col("word").isin([int(w) for w in single]), None).otherwise(F.col("ending"))
-        sizes = counts.groupBy(in_class.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-        self.total, self.distinct = sum(r["n"] for r in sizes), sum(r["words"] for r in sizes)
-        self.class_log = np.zeros(CLASSES)  # log10 of n + smoothing, per class
-        for r in sizes:
-            if r["class"] is not None:
-                self.class_log[r["class"]] = np.log10(r["n"] + SMOOTHING * (r["words"] + 1))
-        order = np.argsort(frequent["word"].to_numpy())
-        self.words = frequent["word"].to_numpy()[order]
-        self.counts = frequent["n"].to_numpy()[order]
-        self.classes = frequent["ending"].to_numpy()[order]
-        for i, word in enumerate(single):
-            at = np.searchsorted(self.words, word)
-            self.classes[at] = i
-            self.class_log[i] = np.log10(self.counts[at] + SMOOTHING * 2)
+        known = counts.where(_level() >= self.level).toPandas().sort_values(["n", "word"], ascending=[False, True])
+        single = known[known["word"] != int(END_WORD)]["word"].to_numpy()[:self.end]
+        by_ending = F.when(F.col("word").isin([int(w) for w in single]), None).otherwise(F.col("ending"))
+        sizes = counts.groupBy(by_ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+        self.total = int(sizes["n"].sum())
+        size = np.zeros(self.classes)  # n + smoothing, an unseen word included
+        grouped = sizes[sizes["ending"].notna()]
+        np.add.at(size, self.ending_class(grouped["ending"].to_numpy(dtype=np.int64)), grouped["n"] + SMOOTHING * grouped["words"])
+        order = np.argsort(known["word"].to_numpy())
+        self.words = known["word"].to_numpy()[order]
+        self.counts = known["n"].to_numpy()[order]
+        self.class_of = self.ending_class(known["ending"].to_numpy(dtype=np.int64)[order])
+        at = np.searchsorted(self.words, single)
+        self.class_of[at] = np.arange(len(single))
+        size[:len(single)] = self.counts[at] + SMOOTHING
+        self.class_size = size + SMOOTHING
+
+    def ending_class(self, ending: np.ndarray) -> np.ndarray:
+        """The class of words with these endings; 0 is the end of a text."""
+        kinds = np.uint64(self.classes - self.end - 1)
+        return np.where(ending == 0, self.end, self.end + 1 + (mix(ending.astype(np.uint64)) % kinds).astype(np.int64))
 
     def find(self, word: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts (0 for words that are not frequent) and classes."""
+        """Each word's place among the known ones (-1 for others), and its class."""
         if not len(self.words):
-            return np.zeros(len(word), dtype=np.int64), ending
+            return np.full(len(word), -1), self.ending_class(ending)
         word = word.view(np.int64)
         at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
         known = self.words[at] == word
-        return np.where(known, self.counts[at], 0), np.where(known, self.classes[at], ending)
+        return np.where(known, at, -1), np.where(known, self.class_of[at], self.ending_class(ending))
 
 
-def _contexts(text: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The two classes before each token as one number; ends stand before a text."""
-    padded = np.concatenate([[END_CLASS, END_CLASS], classes])
+def _before(text: np.ndarray, classes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The classes two and one places before each token; ends stand before a text."""
+    padded = np.concatenate([[end, end], classes])
     one, two = padded[1:-1].copy(), padded[:-2].copy()
     begins = np.flatnonzero(np.diff(text, prepend=-1))
-    one[begins] = two[begins] = END_CLASS
-    second = begins[begins + 1 < len(text)] + 1
-    two[second] = END_CLASS
-    return two * CLASSES + one
+    one[begins] = two[begins] = end
+    two[begins[begins + 1 < len(text)] + 1] = end
+    return two, one
 
 
 def class_triples(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(context, next, n) over all texts: at most CLASSES ** 3 rows."""
+    """(triple, n): how often a class follows two others, over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, text, word, ending in _sequence(batch.column("text")):
                 classes = lexicon.find(word, ending)[1]
-                found, n = np.unique(_contexts(text, classes) * CLASSES + classes, return_counts=True)
+                two, one = _before(text, classes, lexicon.end)
+                found, n = np.unique((two * lexicon.classes + one) * lexicon.classes + classes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["triple", "n"])
 
     return docs.select("text").mapInArrow(count, "triple BIGINT, n BIGINT").groupBy("triple").agg(F.sum("n").alias("n"))
 
 
+def word_contexts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """(word, before, n): how often a known word that shares its class follows a
+    class. A task sends at most one row per word and class for many texts, so no
+    word's rows outgrow the others'."""
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        pair, at = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
+        n = np.bincount(at, weights=np.concatenate([n for _, n in held])).astype(np.int64)
+        word, before = np.divmod(pair, lexicon.classes)
+        table = pa.table({"word": word, "before": before, "n": n})
+        yield from table.to_batches(max_chunksize=1 << 17)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for _, _, text, word, ending in _sequence(batch.column("text")):
+                at, classes = lexicon.find(word, ending)
+                one = _before(text, classes, lexicon.end)[1]
+                shares = (at >= 0) & (classes > lexicon.end)
+                held.append(np.unique(at[shares] * lexicon.classes + one[shares], return_counts=True))
+                if sum(len(p) for p, _ in held) > PAIRS:
+                    yield from merged(held)
+                    held = []
+        if held:
+            yield from merged(held)
+
+    return (docs.select("text").mapInArrow(count, "word BIGINT, before BIGINT, n BIGINT")
+            .repartition("word").groupBy("word", "before").agg(F.sum("n").alias("n")))
+
+
 class LogBilinear:
     """Class embeddings ``r``, output vectors ``q``, biases ``b`` and the two
     positions' weights ``c``."""
 
     def __init__(self, share: np.ndarray, values: list[np.ndarray] | None = None):
         draw = np.random.default_rng(5)
+        shape = (len(share), SIZE)
         self.share = share
-        self.values = values or [draw.normal(0, 0.3, (CLASSES, SIZE)), draw.normal(0, 0.05, (CLASSES, SIZE)), np.log(share), np.ones((2, SIZE))]
+        self.values = values or [draw.normal(0, 0.3, shape), draw.normal(0, 0.05, shape), np.log(share), np.ones((2, SIZE))]
+        self.norms = np.full(len(share) ** 2, np.nan)
 
     def train(self, triple: np.ndarray, n: np.ndarray, seed: int) -> None:
         """One pass of noise-contrastive estimation by Adagrad over counted triples."""
@@ -154,10 +200,10 @@ class LogBilinear:
         weight = n / n.mean()
         for start in range(0, len(order), BATCH):
             rows = order[start:start + BATCH]
-            context, word = np.divmod(triple[rows], CLASSES)
-            two, one = np.divmod(context, CLASSES)
+            context, word = np.divmod(triple[rows], len(r))
+            two, one = np.divmod(context, len(r))
             w = weight[rows] / len(rows)
-            noise = draw.choice(CLASSES, NOISE, p=self.share)
+            noise = draw.choice(len(r), NOISE, p=self.share)
             h = c[0] * r[one] + c[1] * r[two]
             true = w * (1 / (1 + np.exp(-((h * q[word]).sum(axis=1) + b[word] - noise_log[word]))) - 1)
             false = w[:, None] / (1 + np.exp(-(h @ q[noise].T + b[noise] - noise_log[noise])))
@@ -174,28 +220,33 @@ class LogBilinear:
                 past += slope ** 2
                 value -= RATE * slope / np.sqrt(past)
 
-    def log10_table(self) -> np.ndarray:
-        """Normalised log10 probabilities, a row per context."""
+    def log_odds(self, two: np.ndarray, one: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Normalised log probabilities of classes after two others. A context's
+        norm is computed when it is first met."""
         r, q, b, c = self.values
-        table = np.empty((CLASSES ** 2, CLASSES), dtype=np.float32)
-        for two in range(CLASSES):
-            odds = (c[0] * r + c[1] * r[two]) @ q.T + b
-            odds -= odds.max(axis=1, keepdims=True)
-            table[two * CLASSES:(two + 1) * CLASSES] = (odds - np.log(np.exp(odds).sum(axis=1, keepdims=True))) / np.log(10)
-        return table
-
-
-def train_model(triples: DataFrame) -> LogBilinear:
-    """Train on all triples: in each pass TRAINERS tasks go on from the shared
-    model with a share of the triples each, and their models are averaged."""
-    by_class = triples.groupBy((F.col("triple") % CLASSES).alias("c")).agg(F.sum("n").alias("n")).collect()
-    share = np.full(CLASSES, 1.0)
-    for row in by_class:
-        share[row["c"]] += row["n"]
+        context = two * len(r) + one
+        new = np.unique(context[np.isnan(self.norms[context])])
+        for part in np.array_split(new, len(new) // BATCH + 1):
+            odds = ((c[0] * r[part % len(r)] + c[1] * r[part // len(r)]) @ q.T + b).astype(np.float32)
+            top = odds.max(axis=1, keepdims=True)
+            self.norms[part] = top[:, 0] + np.log(np.exp(odds - top).sum(axis=1))
+        near, far = c[0] * r, c[1] * r
+        return np.einsum("ij,ij->i", near[one] + far[two], q[classes]) + b[classes] - self.norms[context]
+
+
+def train_model(triples: DataFrame, classes: int) -> tuple[LogBilinear, np.ndarray]:
+    """Train on all triples: in each pass some tasks go on from the shared model
+    with a share of the triples each, and their models are averaged. Also returns
+    how often each class (column) follows each other (row)."""
+    one, last = (F.floor(F.col("triple") / F.lit(classes)) % classes).alias("one"), (F.col("triple") % classes).alias("last")
+    pairs = triples.groupBy(one, last).agg(F.sum("n").alias("n"), F.count("*").alias("rows")).toPandas()
+    follows = np.zeros((classes, classes))
+    follows[pairs["one"].to_numpy(dtype=np.int64), pairs["last"].to_numpy(dtype=np.int64)] = pairs["n"]
+    share = follows.sum(axis=0) + 1
     model = LogBilinear(share / share.sum())
-    shared = triples.repartition(TRAINERS, F.xxhash64("triple"))
-    for turn in range(PASSES if by_class else 0):
-        def one(batches: Iterator[pa.RecordBatch], model: LogBilinear = model, turn: int = turn) -> Iterator[pa.RecordBatch]:
+    shared = triples.repartition(max(TRAINERS, int(pairs["rows"].sum()) // TRIPLES), F.xxhash64("triple"))
+    for turn in range(PASSES if len(pairs) else 0):
+        def one_share(batches: Iterator[pa.RecordBatch], model: LogBilinear = model, turn: int = turn) -> Iterator[pa.RecordBatch]:
             parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if len(b)]
             if parts:
                 triple, n = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -203,10 +254,76 @@ def train_model(triples: DataFrame) -> LogBilinear:
                 own.train(triple, n.astype(np.float64), turn)
                 yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([v.ravel() for v in own.values]).tobytes()], pa.binary())], names=["model"])
 
-        found = np.mean([np.frombuffer(row["model"]) for row in shared.mapInArrow(one, "model BINARY").collect()], axis=0)
+        found = np.mean([np.frombuffer(row["model"]) for row in shared.mapInArrow(one_share, "model BINARY").collect()], axis=0)
         edges = np.cumsum([v.size for v in model.values])[:-1]
         model = LogBilinear(model.share, [x.reshape(v.shape) for x, v in zip(np.split(found, edges), model.values, strict=True)])
-    return model
+    return model, follows
+
+
+def fit_vectors(seen: np.ndarray, expected: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Vectors for some words by noise-contrastive estimation. ``seen`` counts each
+    word (row) after each class, ``expected`` is what its share of its class alone
+    would give, and ``before`` holds the classes' embeddings. The noise enters by
+    its expected counts, so nothing is drawn."""
+    vectors = np.zeros((len(seen), before.shape[1]))
+    noise = WORD_NOISE * expected
+    # No step can change a log share by more than about one.
+    size = np.abs(before) * np.abs(before).sum(axis=1, keepdims=True)
+    for _ in range(WORD_STEPS):
+        true = 1 / (1 + WORD_NOISE * np.exp(-np.clip(vectors @ before.T, -20, 20)))
+        up, down = seen * (1 - true), noise * true
+        vectors += ((up - down) @ before - WORD_PENALTY * vectors) / ((up + down) @ size + WORD_PENALTY)
+    return vectors
+
+
+class WordShares:
+    """The second level: how a class before a word changes the word's share of its
+    class."""
+
+    def __init__(self, lexicon: Lexicon, model: LogBilinear, follows: np.ndarray, contexts: DataFrame):
+        # Embeddings around their mean, turned so that their parts are uncorrelated.
+        before = model.values[3][0] * model.values[0]
+        before = before - model.share @ before
+        before = before @ np.linalg.eigh((before * model.share[:, None]).T @ before)[1]
+        share = (lexicon.counts + SMOOTHING) / lexicon.class_size[lexicon.class_of]
+        class_of = lexicon.class_of
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = [b for b in batches if len(b)]
+            if not rows:
+                return
+            word, after, n = (np.concatenate([b.column(i).to_numpy() for b in rows]) for i in range(3))
+            order = np.argsort(word, kind="stable")
+            word, after, n = word[order], after[order], n[order]
+            words, first = np.unique(word, return_index=True)
+            first = np.append(first, len(word))
+            for begin in range(0, len(words), 1024):
+                some = words[begin:begin + 1024]
+                part = slice(first[begin], first[begin + len(some)])
+                seen = np.zeros((len(some), len(before)))
+                seen[np.searchsorted(some, word[part]), after[part]] = n[part]
+                found = fit_vectors(seen, follows.T[class_of[some]] * share[some, None], before)
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([v.tobytes() for v in found.astype(np.float32)], pa.binary())],
+                                                 names=["word", "vector"])
+
+        self.before = before.astype(np.float32)
+        self.vectors = np.zeros((len(share), SIZE), dtype=np.float32)
+        found = contexts.mapInArrow(fit, "word BIGINT, vector BINARY").toPandas()
+        if len(found):
+            self.vectors[found["word"].to_numpy()] = np.frombuffer(b"".join(found["vector"]), dtype=np.float32).reshape(-1, SIZE)
+        # What a class's shares add up to after each class; words without vectors keep theirs.
+        sums = np.ones((len(before), len(before)))
+        for begin in range(0, len(share), BATCH):
+            part = slice(begin, begin + BATCH)
+            np.add.at(sums, class_of[part], share[part, None] * np.expm1(self.vectors[part] @ self.before.T))
+        self.norms = np.log(sums)
+
+    def log_change(self, at: np.ndarray, one: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The change of words' log shares after the classes ``one``."""
+        known = np.flatnonzero(at >= 0)
+        change = -self.norms[classes, one]
+        change[known] += np.einsum("ij,ij->i", self.vectors[at[known]], self.before[one[known]])
+        return change
 
 
 def score_texts(docs: DataFrame, is_training: str) -> DataFrame:
@@ -221,20 +338,23 @@ def score_texts(docs: DataFrame, is_training: str) -> DataFrame:
     training = docs.where(is_training).select("text")
     counts = written(word_counts(training), "word-counts")
     lexicon = Lexicon(counts)
-    model = train_model(written(class_triples(training, lexicon), "class-triples"))
+    model, follows = train_model(written(class_triples(training, lexicon), "class-triples"), lexicon.classes)
+    shares = WordShares(lexicon, model, follows, word_contexts(training, lexicon))
     base = np.log10(lexicon.total + SMOOTHING * (lexicon.distinct + 1))
+    class_log = np.log10(lexicon.class_size)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.log10_table()
+        known_log = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
         for batch in batches:
             for first, n, text, word, ending in _sequence(batch.column("text")):
-                count, classes = lexicon.find(word, ending)
+                at, classes = lexicon.find(word, ending)
+                two, one = _before(text, classes, lexicon.end)
                 tokens = np.bincount(text, minlength=n)
-                own = np.where(count > 0, np.log10(np.maximum(count, 1) + SMOOTHING), 0)
-                likely = table[_contexts(text, classes), classes] - lexicon.class_log[classes]
-                rare = np.flatnonzero(count == 0)
+                own = known_log[at]
+                likely = (model.log_odds(two, one, classes) + shares.log_change(at, one, classes)) / np.log(10) - class_log[classes]
+                rare = np.flatnonzero(at < 0)
                 edges = np.searchsorted(text[rare], np.arange(n + 1)).astype(np.int32)
-                sums = [np.bincount(text, weights=x, minlength=n) for x in (count > 0, own, likely)]
+                sums = [np.bincount(text, weights=x, minlength=n) for x in (at >= 0, own, likely)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, n), pa.array(tokens), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
                      pa.ListArray.from_arrays(pa.array(edges), pa.array(word[rare].view(np.int64)))],

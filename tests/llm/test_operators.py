@@ -229,9 +229,9 @@ def test_vector_search_equals_all_products(spark):
     assert vector_search.top_inner_products(vector_search.integer_vectors(vectors.limit(0)), "true").isEmpty()
 
 
-@pytest.mark.parametrize("frequent", [20, 1 << 17])
-def test_scores_count_all_words_and_beat_counts(docs, empty, monkeypatch, frequent):
-    monkeypatch.setattr(scoring, "FREQUENT", frequent)
+@pytest.mark.parametrize("known", [1, 64])
+def test_scores_count_all_words_and_beat_counts(docs, empty, monkeypatch, known):
+    monkeypatch.setattr(scoring, "KNOWN_FACTOR", known)
     found = by_id(scoring.score_texts(docs, "doc_id % 5 <> 0"))
     words = [(t or "").encode().lower().split() + [None] for t in texts()]
     counts = Counter(w for i, x in enumerate(words) if i % 5 for w in x)
@@ -244,9 +244,52 @@ def test_scores_count_all_words_and_beat_counts(docs, empty, monkeypatch, freque
     assert scoring.score_texts(empty, "true").isEmpty()
 
 
-def test_model_probabilities_sum_to_one():
-    table = scoring.LogBilinear(np.full(scoring.CLASSES, 1 / scoring.CLASSES)).log10_table()
-    assert np.allclose((10.0 ** table[::997]).sum(axis=1), 1, atol=1e-4)
+@pytest.fixture(scope="module")
+def paired_words(spark):
+    """Made-up texts in which the word before decides the next one. Words after
+    "red" and after "blue" share their ending, and so their class."""
+    rng = random.Random(8)
+    after = {"red": "gamma comma sigma karma".split(), "blue": "drama llama puma coma".split()}
+    fill = [f"{a}{b}{c}" for a in "bcdfg" for b in "aeiou" for c in ("st", "nt", "rk")]
+    rows = []
+    for i in range(80):
+        colours = rng.choices(list(after), k=60)
+        rows.append((i, " ".join(f"{c} {rng.choice(after[c])} {rng.choice(['of', 'to', *rng.choices(fill, k=2)])}" for c in colours)))
+    return spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+
+
+def test_model_probabilities_sum_to_one(paired_words, monkeypatch):
+    """Over all words, and one unseen word per class, after any two classes. Half
+    of the words have no vectors."""
+    monkeypatch.setattr(scoring, "KNOWN_FACTOR", 5)
+    monkeypatch.setattr(scoring, "CLASS_FACTOR", 3)
+    counts = scoring.word_counts(paired_words)
+    lexicon = scoring.Lexicon(counts)
+    model, follows = scoring.train_model(scoring.class_triples(paired_words, lexicon), lexicon.classes)
+    shares = scoring.WordShares(lexicon, model, follows, scoring.word_contexts(paired_words, lexicon))
+    assert np.abs(shares.vectors).max() > 0.1
+    rows = counts.toPandas()
+    at, classes = lexicon.find(rows["word"].to_numpy().view(np.uint64), rows["ending"].to_numpy())
+    assert 0 < (at < 0).sum() < len(at)
+    every = np.arange(lexicon.classes)
+    at, classes = np.append(at, np.full(len(every), -1)), np.append(classes, every)
+    share = np.append(rows["n"] + scoring.SMOOTHING, np.full(len(every), scoring.SMOOTHING)) / lexicon.class_size[classes]
+    for two, one in [(0, 1), (3, 0), (lexicon.end, lexicon.end), (1, lexicon.classes - 1)]:
+        two, one = np.full(len(at), two), np.full(len(at), one)
+        likely = np.exp(model.log_odds(two, one, classes) + shares.log_change(at, one, classes)) * share
+        assert likely.sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_context_decides_the_word_within_its_class(spark, paired_words, monkeypatch):
+    monkeypatch.setattr(scoring, "CLASS_FACTOR", 3)
+    asked = spark.createDataFrame([(1000, "red gamma"), (1001, "blue gamma"), (1002, "blue drama"), (1003, "red drama")], paired_words.schema)
+    found = {i: r["score"] for i, r in by_id(scoring.score_texts(paired_words.unionByName(asked), "doc_id < 1000")).items()}
+    assert found[1000] > found[1001] + 0.3 and found[1002] > found[1003] + 0.3
+
+
+def test_classes_grow_with_the_vocabulary(spark):
+    sizes = [scoring.Lexicon(spark.range(n).selectExpr("id + 1 AS word", "id % 500 + 1 AS ending", "1 + 10000 DIV (id + 1) AS n")).classes for n in (1000, 100000)]
+    assert sizes[1] > 2 * sizes[0]
 
 
 def test_quality_counts_and_verdicts(spark, docs, empty):
