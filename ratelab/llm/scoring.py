@@ -224,14 +224,14 @@ class LogBilinear:
         """Normalised log probabilities of classes after two others. A context's
         norm is computed when it is first met."""
         r, q, b, c = self.values
+        near, far = ((c[0] * r) @ q.T + b).astype(np.float32), ((c[1] * r) @ q.T).astype(np.float32)
         context = two * len(r) + one
-        new = np.unique(context[np.isnan(self.norms[context])])
+        new = np.flatnonzero(np.bincount(context[np.isnan(self.norms[context])]))
         for part in np.array_split(new, len(new) // BATCH + 1):
-            odds = ((c[0] * r[part % len(r)] + c[1] * r[part // len(r)]) @ q.T + b).astype(np.float32)
+            odds = near[part % len(r)] + far[part // len(r)]
             top = odds.max(axis=1, keepdims=True)
             self.norms[part] = top[:, 0] + np.log(np.exp(odds - top).sum(axis=1))
-        near, far = c[0] * r, c[1] * r
-        return np.einsum("ij,ij->i", near[one] + far[two], q[classes]) + b[classes] - self.norms[context]
+        return near[one, classes] + far[two, classes] - self.norms[context]
 
 
 def train_model(triples: DataFrame, classes: int) -> tuple[LogBilinear, np.ndarray]:
@@ -317,10 +317,11 @@ class WordShares:
             part = slice(begin, begin + BATCH)
             np.add.at(sums, class_of[part], share[part, None] * np.expm1(self.vectors[part] @ self.before.T))
         self.norms = np.log(sums)
+        self.has_vector = np.append(self.vectors.any(axis=1), False)  # the last for words that aren't known
 
     def log_change(self, at: np.ndarray, one: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The change of words' log shares after the classes ``one``."""
-        known = np.flatnonzero(at >= 0)
+        known = np.flatnonzero(self.has_vector[at])
         change = -self.norms[classes, one]
         change[known] += np.einsum("ij,ij->i", self.vectors[at[known]], self.before[one[known]])
         return change
