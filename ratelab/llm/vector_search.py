@@ -4,8 +4,8 @@ One more coordinate gives all vectors the same length. The nearest vectors are
 then those of the highest inner product, and distances obey the triangle
 inequality. The index files each vector under its nearest pivot, in rings by
 distance. A query knows its distance to every pivot, so it knows how near a ring
-can come: it starts in its own neighbourhood, and visits only rings that may
-still hold a better vector than the k-th best found there.
+can come, and visits only rings that may still hold a better vector than the
+k-th best of a sample.
 """
 
 from __future__ import annotations
