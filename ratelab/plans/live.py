@@ -78,7 +78,7 @@ def stream_parse_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rating records (each distinct one once) from a streaming validator."""
     src, movies = table_path(data_dir, "rating_log"), table_path(data_dir, "movies")
-    out = _out(spark, "validated_ratings", src, movies)
+    out = _out(spark, "checked_ratings", src, movies)
     stream = J.read_stream(spark, src, RATING_LOG_SCHEMA)
     J.run(J.start_validate_ratings(stream, read_movies(spark, movies), out))
     return J.accepted_records(spark, out)
@@ -92,7 +92,7 @@ def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     clean record after its first, whatever batch it arrived in.
     """
     src, movies = table_path(data_dir, "rating_log"), table_path(data_dir, "movies")
-    out = _out(spark, "validated_ratings", src, movies)
+    out = _out(spark, "checked_ratings", src, movies)
     stream = J.read_stream(spark, src, RATING_LOG_SCHEMA)
     J.run(J.start_validate_ratings(stream, read_movies(spark, movies), out))
     return J.quarantine_counts(spark, out)

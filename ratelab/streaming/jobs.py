@@ -17,7 +17,9 @@ so it stays small however late records arrive and needs no watermark.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratelab.functions import columns as C
 from ratelab.operators import history as H
 from ratelab.operators import validate as V
+from ratelab.operators.joins import lookup
 from ratelab.sources import text_lines as T
 
 BATCH_COLUMN = "batch_id"
@@ -106,36 +109,45 @@ def start_validate_ratings(records: DataFrame, movies: DataFrame, out_dir: str,
     """Validate arriving records into ``accepted`` and ``quarantine`` batch folders.
 
     Per-record problems are checked against the catalog as a static lookup.
-    Repeats need memory of every earlier batch: a streaming count keyed by
-    the whole record (and its problem) keeps, in the state store, how many
-    copies have arrived and the batch time it was first and last seen. Each
-    batch appends the records seen for the first time without a problem to
-    ``accepted``. To ``quarantine`` it appends the rejected records that it
-    changed, with their problem and how many copies were rejected so far; of a
-    clean record, all copies but the first are rejected as repeats.
+    Repeats need memory of every earlier batch, and ``accepted`` is that
+    memory: it holds each distinct clean record once. So nothing is kept in the
+    executors between batches. Each batch counts the copies of its records and
+    looks up which of them were accepted before. It appends the new clean ones to
+    ``accepted``, and to ``quarantine`` the rejected ones with their problem and
+    how many copies the batch had; of a clean record, all copies but the
+    first ever are rejected as repeats.
     """
     joined = V.with_known_movies(records, movies)
     tagged = joined.withColumn("problem", V.first_problem(F.col("_known"))).drop("_known")
-    # The batch time is fixed per micro-batch and kept in the offset log, so a
-    # replayed batch sees the same value.
-    stamped = tagged.withColumn("_batch_time", F.current_timestamp())
-    counts = stamped.groupBy(*V.RECORD_COLUMNS, "problem").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("_batch_time").alias("first_seen"),
-        F.max("_batch_time").alias("last_seen"))
+    accepted, quarantine = os.path.join(out_dir, "accepted"), os.path.join(out_dir, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        new = batch.where(F.col("problem").isNull() & (F.col("first_seen") == F.col("last_seen")))
-        new.select(*V.RECORD_COLUMNS).write.mode("overwrite") \
-            .parquet(_batch_path(os.path.join(out_dir, "accepted"), batch_id))
-        rejected = F.col("copies") - F.when(F.col("problem").isNull(), 1).otherwise(0)
-        (batch.select(*V.RECORD_COLUMNS, F.coalesce("problem", F.lit("repeat")).alias("problem"), rejected.alias("copies"))
-         .where(F.col("copies") > 0).write.mode("overwrite")
-         .parquet(_batch_path(os.path.join(out_dir, "quarantine"), batch_id)))
-        batch.unpersist()
+        counted = batch.groupBy(*V.RECORD_COLUMNS, "problem").agg(F.count(F.lit(1)).alias("copies"))
+        counted = counted.persist(StorageLevel.DISK_ONLY)
+        # A batch that is replayed must not see what it wrote before.
+        before = read_batches(batch.sparkSession, accepted, RECORD_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
+        groups = _with_seen(counted, before) if batch_id else counted.withColumn("_seen", F.lit(False))
+        new = F.col("problem").isNull() & ~F.col("_seen")
+        groups.where(new).select(*V.RECORD_COLUMNS).write.mode("overwrite").parquet(_batch_path(accepted, batch_id))
+        rejected = F.col("copies") - new.cast("int")
+        (groups.select(*V.RECORD_COLUMNS, F.coalesce("problem", F.lit("repeat")).alias("problem"), rejected.alias("copies"))
+         .where(F.col("copies") > 0).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id)))
+        counted.unpersist()
+
+    return _start(tagged, os.path.join(out_dir, "_checkpoint"), write, **kw)
+
+
+def _with_seen(counted: DataFrame, before: DataFrame) -> DataFrame:
+    """``counted`` records with ``_seen``: whether ``before`` has them. A small batch
+    is sent to the earlier records, which then needn't be shuffled."""
+    def same(left: DataFrame, right: DataFrame) -> Column:
+        return reduce(Column.__and__, (left[c].eqNullSafe(right[f"_{c}"]) for c in V.RECORD_COLUMNS))
 
-    return _start(counts, os.path.join(out_dir, "_checkpoint"), write, output_mode="update", **kw)
+    clean = counted.where(F.col("problem").isNull()).select(*(F.col(c).alias(f"_{c}") for c in V.RECORD_COLUMNS))
+    known = lookup(before, clean, same(before, clean), how="left_semi").select(
+        *(F.col(c).alias(f"_{c}") for c in V.RECORD_COLUMNS), F.lit(True).alias("_found"))
+    return (counted.join(known, same(counted, known), "left")
+            .select(*counted.columns, F.coalesce("_found", F.lit(False)).alias("_seen")))
 
 
 def accepted_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -144,9 +156,9 @@ def accepted_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _rejected(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rejected records with their problem and latest number of copies."""
+    """Rejected records with their problem and number of copies."""
     rows = read_batches(spark, os.path.join(out_dir, "quarantine"), REJECTED_SCHEMA)
-    return rows.groupBy(*V.RECORD_COLUMNS, "problem").agg(F.max("copies").alias("copies"))
+    return rows.groupBy(*V.RECORD_COLUMNS, "problem").agg(F.sum("copies").alias("copies"))
 
 
 def quarantined_records(spark: SparkSession, out_dir: str) -> DataFrame:

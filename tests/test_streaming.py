@@ -96,3 +96,17 @@ def test_quarantine_counts_across_restarts(spark, tmp_dir):
     batch = V.problem_counts(V.validate(spark.createDataFrame(first + second, RATING_LOG_SCHEMA), movies))
     want = {r.problem: r.n for r in batch.collect() if r.problem != "accepted"}
     assert got == want
+
+
+def test_validator_remembers_records_in_its_output_only(spark, tmp_dir):
+    # Made-up records, one of them without an arrival time, delivered in three batches.
+    src, out = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
+    ts = dt.datetime(2006, 3, 1)
+    movies = spark.createDataFrame([(1, "One (1990)", "A")], "movie_id bigint, title string, genres string")
+    clean, undated, unknown = (1, 1, 4.0, 100, ts), (2, 1, 3.0, 200, None), (3, 7, 3.0, 300, ts)
+    for k, rows in enumerate(([clean, clean, unknown], [undated, unknown, unknown], [clean, undated, undated, unknown])):
+        _drop(spark, src, f"b{k}", rows, RATING_LOG_SCHEMA)
+        J.run(J.start_validate_ratings(J.read_stream(spark, src, RATING_LOG_SCHEMA, files_per_batch=1), movies, out))
+    assert sorted(r.user_id for r in J.accepted_records(spark, out).collect()) == [1, 2]
+    assert J.quarantined_records(spark, out).count() == 8
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
