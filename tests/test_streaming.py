@@ -108,5 +108,6 @@ def test_validator_remembers_records_in_its_output_only(spark, tmp_dir):
         _drop(spark, src, f"b{k}", rows, RATING_LOG_SCHEMA)
         J.run(J.start_validate_ratings(J.read_stream(spark, src, RATING_LOG_SCHEMA, files_per_batch=1), movies, out))
     assert sorted(r.user_id for r in J.accepted_records(spark, out).collect()) == [1, 2]
+    assert {r.problem: r.n for r in J.quarantine_counts(spark, out).collect()} == {"repeat": 4, "unknown_movie": 4}
     assert J.quarantined_records(spark, out).count() == 8
     assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
