@@ -4,8 +4,10 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from ratelab.operators import co_ratings as CR
 from ratelab.plans import recommend as R
 
 
@@ -68,3 +70,24 @@ def test_similar_movies_equal_all_pairs(spark, monkeypatch, group):
     monkeypatch.setattr(R.co_rated, "__defaults__", (group,))
     found = sorted((*r[:4], round(r[4], 9)) for r in R.most_similar(R.current_ratings(df), 5, 4).collect())
     assert [(a, i, b, n, pytest.approx(s)) for a, i, b, n, s in plain_similar(ratings, 5, 4)] == found
+
+
+def test_pairs_of_movies_are_not_shuffled(spark):
+    ratings = spark.createDataFrame([(u, m, 3.0) for u in range(3) for m in range(10 * u)], "user_id bigint, movie_id bigint, rating double")
+    pairs, _ = CR.co_rated(ratings, 1, block=4)
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    found = {(r.a, r.b): (r.n, r.sx) for r in pairs.collect()}
+    assert found == {(a, b): (2, 12) if b < 10 else (1, 6) for b in range(20) for a in range(b)}
+
+
+def test_pairs_are_added_up_in_portions(monkeypatch):
+    monkeypatch.setattr(CR, "PAIRS", 5)
+    rng = np.random.default_rng(4)
+    one, other = ((np.sort(rng.integers(0, 9, n)), rng.integers(0, 6, n), rng.integers(1, 11, n)) for n in (40, 30))
+    sums, want = np.zeros((6, 36), np.int64), np.zeros((6, 36), np.int64)
+    CR._add_pairs(sums, 6, one, other)
+    for u, a, x in zip(*one, strict=True):
+        for v, b, y in zip(*other, strict=True):
+            if u == v:
+                want[:, a * 6 + b] += (1, x, y, x * x, y * y, x * y)
+    assert (sums == want).all()
