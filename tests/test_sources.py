@@ -1,8 +1,10 @@
 import io
 import zipfile
 
+from ratelab.plans import ingest
 from ratelab.sources import archives as A
 from ratelab.sources import text_lines as T
+from ratelab.sources.tables import RATING_LOG_SCHEMA, TEXT_LINES_SCHEMA
 
 
 def test_rating_lines(spark):
@@ -101,3 +103,16 @@ def test_spread_only_splits_inputs_with_too_few_pieces(spark):
     assert sorted(r.id for r in spread_out.collect()) == list(range(100))
     many = spark.range(0, 100, 1, cores)
     assert not too_few_pieces(many) and spread(many) is many
+
+
+def test_merge_deals_ratings_into_tasks_of_bounded_size(spark, tmp_dir, monkeypatch):
+    # Made-up ratings: user u rated movie m at times 1 and 2, and new lines repeat the later ones.
+    monkeypatch.setattr(ingest, "MERGE_ROWS", 20)
+    pairs = [(u, m) for u in range(10) for m in range(10)]
+    log = [(u, m, stars, ts, None) for u, m in pairs for stars, ts in ((5.0, 1), (2.0, 2), (3.5, 2))]
+    lines = [("f", i, f"{u}::{m}::3.5::2") for i, (u, m) in enumerate(pairs, start=1)]
+    spark.createDataFrame(log, RATING_LOG_SCHEMA).write.parquet(f"{tmp_dir}/rating_log.parquet")
+    spark.createDataFrame(lines, TEXT_LINES_SCHEMA).write.parquet(f"{tmp_dir}/rating_lines.parquet")
+    found = ingest.merge_current_ratings(spark, tmp_dir)
+    assert sorted(tuple(r) for r in found.collect()) == [(u, m, 3.5, 2, 3) for u, m in pairs]
+    assert len(found.inputFiles()) > 10
