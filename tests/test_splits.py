@@ -138,3 +138,14 @@ def test_fact_plans_never_gather_rows_into_one_partition(spark):
     facts = df.withColumns({"genres": F.lit("A"), "review_year": F.lit(2001), "release_year": F.lit(1995)})
     fitted = E.fit(facts, [(1.0,) * 5], lambda d, name: d.checkpoint())
     assert "SinglePartition" not in _plan(E._cells(fitted, facts, E.CELL_FROM, "rating"))
+
+
+def test_order_key_is_computed_once_per_row(spark):
+    # The key costs more than the rest of a row's label.
+    held, _ = S.stratified_hold(spark.createDataFrame(make_rows(300), SCHEMA), 0.1, 1)
+    assert _plan(held).count("md5(") == 1
+
+
+def test_a_record_delivered_often_is_cut_through(spark):
+    held, free, _ = run(spark, [(1, 1, 4.0, 5)] * 40, 0.1, 1)
+    assert held == {(1, 1, 4.0, 5): 4} and free == {(1, 1, 4.0, 5): 36}
