@@ -53,11 +53,13 @@ def _errors(rows: DataFrame, means: dict[int, float], lam: float) -> DataFrame:
     def before(y: int, value: Column) -> Column:
         return F.sum(F.when(year < y, value))
 
-    def with_effect(target: DataFrame, facts: DataFrame, key: str, count: Column, rest) -> DataFrame:
-        """``target`` with a column per year for the effect of ``key``: what is left of
-        the earlier ``facts``, shrunk. It is null for a level that has none."""
-        table = settled(facts.groupBy(F.col(key).alias("_level")).agg(
+    def effects(facts: DataFrame, key: str, count: Column, rest) -> DataFrame:
+        """A column per year for the effect of ``key``: what is left of the earlier
+        ``facts``, shrunk. It is null for a level that has none."""
+        return settled(facts.groupBy(F.col(key).alias("_level")).agg(
             *((before(y, rest(y)) / (before(y, count) + F.lit(lam))).alias(f"{key}_{y}") for y in means)))
+
+    def with_effect(target: DataFrame, key: str, table: DataFrame) -> DataFrame:
         return lookup(target, table, F.col(key).eqNullSafe(F.col("_level")), row_bytes=32 + 8 * len(means)).drop("_level")
 
     def own(key: str) -> Column:
@@ -69,8 +71,10 @@ def _errors(rows: DataFrame, means: dict[int, float], lam: float) -> DataFrame:
         return F.sum(F.col(q) - 2 * shift * F.col(s) + F.col(n) * shift * shift)
 
     one = F.lit(1)
-    rows = with_effect(rows, rows, "movie_id", one, lambda y: F.col("rating") - means[y])
-    rows = with_effect(rows, rows, "user_id", one, lambda y: F.col("rating") - means[y] - F.col(f"movie_id_{y}"))
+    movies = effects(rows, "movie_id", one, lambda y: F.col("rating") - means[y])
+    users = effects(with_effect(rows, "movie_id", movies), "user_id", one, lambda y: F.col("rating") - means[y] - F.col(f"movie_id_{y}"))
+    # Users first: there are too many for a broadcast, and the rows are still narrow.
+    rows = with_effect(with_effect(rows, "user_id", users), "movie_id", movies)
 
     plain = F.col("rating") - F.coalesce(*(F.when(year == y, F.lit(mean)) for y, mean in means.items()))
     error = plain - F.coalesce(own("movie_id"), F.lit(0.0)) - F.coalesce(own("user_id"), F.lit(0.0))
@@ -86,7 +90,7 @@ def _errors(rows: DataFrame, means: dict[int, float], lam: float) -> DataFrame:
     for key in ("genres", "review_year", "release_year"):
         def rest(y: int) -> Column:
             return F.col(f"rest_{y}") - F.col("n") * sum((F.col(f"{k}_{y}") for k in fitted), F.lit(0.0))
-        cells = with_effect(cells, cells, key, F.col("n"), rest)
+        cells = with_effect(cells, key, effects(cells, key, F.col("n"), rest))
         fitted.append(key)
 
     # The scored year itself has no effect yet.

@@ -56,3 +56,21 @@ def test_a_delivery_of_known_ratings_changes_no_recommendation(spark, tmp_dir):
         .write.mode("append").parquet(f"{tmp_dir}/rating_lines.parquet")
     changed = recommend.recommendation_changes(spark, tmp_dir)
     assert changed.where("user_id = 77 AND old_position IS NULL").count() == 10
+
+
+def test_yearly_rows_meet_users_while_narrow(spark, monkeypatch):
+    # The join to users shuffles all rows, which must not carry a column per year yet.
+    from ratelab.operators import replay
+
+    met, lookup = [], replay.lookup
+
+    def watched(facts, table, *args, **kw):
+        if any(c.startswith("user_id_") for c in table.columns):
+            met.append(facts.columns)
+        return lookup(facts, table, *args, **kw)
+
+    monkeypatch.setattr(replay, "lookup", watched)
+    rows = spark.createDataFrame([(u, u % 3, 3.0 + u % 2, "A", 2000 + u % 4, 1995) for u in range(40)],
+                                 "user_id bigint, movie_id bigint, rating double, genres string, review_year int, release_year int")
+    assert replay.yearly_errors(rows, 1.0).count() == 3
+    assert met == [rows.columns]
