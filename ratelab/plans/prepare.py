@@ -304,8 +304,8 @@ def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null (or NaN) cells per column in the dev and validation sets."""
     st = study_for(spark, data_dir)
     labelled = st.holdout().select(*S.SPLIT_COLUMNS, "subset")
-    rows = EN.add_time_columns(EN.attach_movies(labelled, st.movies(), ["title", "genres"], st.movie_rows)) \
-        .withColumn("release_year", C.release_year("title"))
+    rows = EN.add_time_columns(EN.attach_movies(
+        labelled, EN.with_release_year(st.movies()), ["title", "genres", "release_year"], st.movie_rows))
     checks = {}
     for c in MISSING_COLUMNS:
         test = F.col(c).isNull()

@@ -226,3 +226,14 @@ def test_trend_copes_with_few_points(spark, points):
     rows = spark.createDataFrame([(float(i), 2.0 * i + 1) for i in range(points)] * 2, "x double, y double")
     trend = spline_trend(rows, n_grid=5).collect()
     assert all(abs(r[2] - (2 * r[1] + 1)) < 1e-3 for r in trend)
+
+
+def test_missing_cells_searches_titles_before_the_join(spark):
+    # Once per movie, not once per rating.
+    import os
+
+    from ratelab.plans import prepare
+    from tests.conftest import data_root
+
+    plan = prepare.missing_cells(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.rindex("Join LeftOuter") < plan.index("regexp_extract")
