@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ratelab.llm.tables import written
 from ratelab.llm.tokens import encoder
+from ratelab.session import text_batches
 
 CAPACITY = 1024
 PIECE_SCHEMA = ("doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, "
@@ -101,7 +102,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     ``offset`` (its place there; a sequence has no holes). Null and empty texts
     have only the end id. Repeated rows are packed as often as they occur.
     """
-    pieces = written(tokenized_pieces(docs, tokenizer, end_id, capacity), "pieces")
+    with text_batches(docs.sparkSession):
+        pieces = written(tokenized_pieces(docs, tokenizer, end_id, capacity), "pieces")
     # Ranks within a length go on from partition to partition.
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     order = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

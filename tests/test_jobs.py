@@ -237,3 +237,17 @@ def test_missing_cells_searches_titles_before_the_join(spark):
 
     plan = prepare.missing_cells(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert 0 <= plan.rindex("Join LeftOuter") < plan.index("regexp_extract")
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    import pyarrow as pa
+
+    from ratelab.session import text_batches
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    with text_batches(spark, 100):
+        found = spark.range(0, 250, 1, 1).mapInArrow(sizes, "n bigint").collect()
+    assert [r.n for r in found] == [100, 100, 50]
