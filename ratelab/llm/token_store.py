@@ -54,21 +54,28 @@ def pack(ids: np.ndarray) -> bytes:
     n = len(ids)
     if not n:
         return b""
-    # selector[i]: the narrowest width that a full word of ids from i on fits.
-    selector = np.zeros(n, dtype=np.int8)
-    for number, bits in reversed(list(enumerate(WIDTHS, 1))):
+    # fitting[i]: how many widths fit a full word of ids from i on, which are the widest ones.
+    fitting = np.zeros(n, dtype=np.int8)
+    for bits in WIDTHS:
         # fits[i]: the ``run`` ids from i on fit; runs double up to a full word.
         fits, run, full = ids < 1 << bits, 1, 60 // bits
         while run < full and len(fits):
             step = min(run, full - run)
             fits, run = fits[:-step] & fits[step:], run + step
-        selector[:len(fits)][fits] = number
-    counts = _COUNTS[selector].astype(np.uint8).tobytes()
+        fitting[:len(fits)] += fits
+    selector = np.where(fitting, len(WIDTHS) + 1 - fitting, 0)
+    # jumps[k][i]: where the word 2**k words after one that begins at i begins.
+    jumps = [np.append(np.arange(n) + _COUNTS[selector], n)]
+    for _ in range(4):
+        jumps.append(jumps[-1][jumps[-1]])
     begins, at = [], 0
     while at < n:
         begins.append(at)
-        at += counts[at]
+        at = int(jumps[-1][at])
     begins = np.array(begins)
+    for jump in reversed(jumps[:-1]):
+        begins = np.column_stack([begins, jump[begins]]).ravel()
+    begins = begins[begins < n]
     chosen = selector[begins]
     words = np.bitwise_or.reduceat(ids.astype(np.uint64) << _shifts(begins, chosen), begins)
     return (words | chosen.astype(np.uint64) << np.uint64(60)).astype("<u8").tobytes()

@@ -33,9 +33,9 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE)
 
 
-# A word of Latin letters, perhaps after a line break or with a stop. Letters are
-# never merged with either.
-_PLAIN = re.compile("(\n?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,!?;:]?)")
+# A word of Latin letters, perhaps after a line break or with stops or symbols. Letters
+# are never merged with any of them.
+_PLAIN = re.compile("(\n?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([.,!?;:#*$%&|<>]*)")
 
 # The vocabulary spells a byte as its Latin-1 character if that is visible, and
 # the others, in order, as the characters from 256 on.
@@ -63,7 +63,8 @@ class _Pieces(dict):
         super().__init__()
         self.tokenizer, self.prefix = tokenizer, prefix
         self.merge = tokenizer.model.tokenize
-        self.marks = {c: _bytes(tokenizer.encode(c, add_special_tokens=False).ids) for c in "\n.,!?;:"}
+        self.marks = lru_cache(maxsize=4096)(lambda text: _bytes(tokenizer.encode(text, add_special_tokens=False).ids))
+        self.line_break = self.marks("\n")
 
     def __missing__(self, piece: str) -> bytes:
         text = piece
@@ -76,9 +77,9 @@ class _Pieces(dict):
         if not plain:
             found = _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         elif plain[3]:
-            found = self[piece[:-1]] + self.marks[plain[3]]
+            found = self[piece[:plain.start(3)]] + self.marks(plain[3])
         elif plain[1]:
-            found = self.marks["\n"] + _bytes([token.id for token in self.merge(_spelled(plain[2]))])
+            found = self.line_break + _bytes([token.id for token in self.merge(_spelled(plain[2]))])
         else:  # the library's merges without its set-up for whole texts
             found = _bytes([token.id for token in self.merge(_spelled(text))])
         if len(piece) <= LONGEST_REMEMBERED:
