@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ratelab.llm import line_dedup, mixing, near_dedup, packing, quality
 from ratelab.llm.tables import DOCUMENT_COLUMNS, read_documents, semi_join, written
 from ratelab.llm.tokens import default_tokenizer
+from ratelab.session import text_batches
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -39,6 +40,18 @@ def with_row_keys(stage: Stage) -> Stage:
     return keyed
 
 
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` with few texts at a time in Python. Its workers serve the later stages
+    too and keep the memory that their largest batch took."""
+    @wraps(stage)
+    def lean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        with text_batches(spark):
+            return stage(spark, docs, data_dir)
+
+    return lean
+
+
+@in_small_batches
 @with_row_keys
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
@@ -56,6 +69,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
             .select(DOCUMENT_COLUMNS))
 
 
+@in_small_batches
 @with_row_keys
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one of the smallest id."""
