@@ -144,3 +144,12 @@ def test_cell_scores_equal_row_scores(spark, keep):
             assert (x["rmse"] is None) == (y["rmse"] is None)
             if x["rmse"] is not None:
                 assert x["rmse"] == pytest.approx(y["rmse"], abs=1e-12)
+
+
+def test_model_sums_are_kept_per_level_not_per_combination(spark, keep):
+    # Combinations of genres and years are nearly as many as movies and years together.
+    kept = {}
+    E.fit(rows(spark, TRAIN), [(1.0,) * 5], lambda df, name: kept.setdefault(name, keep(df, name)))
+    # Two genre strings, two review years and two release years.
+    assert kept["cells"].count() == 6
+    assert [c for c in kept["cell_counts"].columns if c.startswith("_")] == ["_cn"]
