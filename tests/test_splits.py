@@ -149,3 +149,28 @@ def test_order_key_is_computed_once_per_row(spark):
 def test_a_record_delivered_often_is_cut_through(spark):
     held, free, _ = run(spark, [(1, 1, 4.0, 5)] * 40, 0.1, 1)
     assert held == {(1, 1, 4.0, 5): 4} and free == {(1, 1, 4.0, 5): 36}
+
+
+def test_a_user_s_ratings_stay_together_in_the_written_tables(spark, tmp_dir):
+    # Otherwise sums per user leave each task as nearly one row per rating.
+    from ratelab.plans.study import RatingStudy
+
+    ratings = [(u, m, float(1 + (u * m) % 5), 1_000_000_000 + u * 1000 + m) for m in range(1, 9) for u in range(1, 200)]
+    log = spark.createDataFrame(ratings, "user_id bigint, movie_id bigint, rating double, ts bigint")
+    log.withColumn("ingested_at", F.timestamp_seconds("ts")).repartition(6).write.parquet(f"{tmp_dir}/log")
+    spark.createDataFrame([(m, f"Film {m} (1995)", "A") for m in range(1, 9)], "movie_id bigint, title string, genres string").write.parquet(f"{tmp_dir}/movies")
+    st = RatingStudy(spark, f"{tmp_dir}/log", f"{tmp_dir}/movies", f"{tmp_dir}/study")
+    st.usable(), st.holdout_labelled()
+    for name in ("usable", "holdout"):
+        rows = spark.read.parquet(st.path(name)).withColumn("file", F.input_file_name())
+        per_user = rows.groupBy("user_id").agg(F.count_distinct("file").alias("files"), F.count("*").alias("n"))
+        assert per_user.where("files > 1 OR n <> 8").count() == 0 and per_user.count() == 199
+
+
+def test_a_catalog_of_half_a_million_movies_is_sent_to_the_ratings(spark):
+    # Without titles it is small; a join by movie would gather a popular movie's ratings.
+    from ratelab.operators.enrich import model_columns
+
+    ratings = spark.createDataFrame(make_rows(10), SCHEMA)
+    movies = spark.createDataFrame([(1, "Film (1995)", "A")], "movie_id bigint, title string, genres string")
+    assert "ResolvedHint (strategy=broadcast)" in model_columns(ratings, movies, 500_000)._jdf.queryExecution().analyzed().toString()
