@@ -81,3 +81,21 @@ def test_late_ratings_join_sessions_across_restarts(spark, tmp_dir):
     assert found == want
     once = history.session_report(history.merge_sessions(history.single_ratings(spark.createDataFrame(rows, RATING_LOG_SCHEMA))))
     assert sorted(tuple(r) for r in once.collect()) == want
+
+
+def test_factor_blocks_grow_with_the_ratings():
+    assert [factors.blocks(n) for n in (0, 200_000_000, 200_000_001, 1_000_000_000)] == [10, 10, 11, 50]
+
+
+def test_only_large_ids_are_numbered_for_factors(spark, monkeypatch):
+    numbered, seen = factors.numbered, []
+    monkeypatch.setattr(factors, "numbered", lambda df, order, name: seen.append(name) or numbered(df, order, name))
+    rows = [(u, m, 2.0 if (u + m) % 2 else -2.0) for u in range(12) for m in range(12)]
+    small = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, residual double")
+    found = []
+    for data in (small, small.withColumn("user_id", F.col("user_id") + 2**31)):
+        users, movies = factors.fit_factors(data)
+        found.append((users.agg(F.min("user_id"), F.count("*")).first(), movies.dtypes, movies.count()))
+    kind = [("movie_id", "bigint"), ("factors", "array<double>")]
+    assert found == [((0, 12), kind, 12), ((2**31, 12), kind, 12)]
+    assert seen == ["_user_id"]
