@@ -1,6 +1,7 @@
 import pytest
 
 from ratelab.operators import effects as E
+from ratelab.session import enough_tasks
 from ratelab.sources import store
 
 ROWS_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, genres string, review_year int, release_year int"
@@ -153,3 +154,25 @@ def test_model_sums_are_kept_per_level_not_per_combination(spark, keep):
     # Two genre strings, two review years and two release years.
     assert kept["cells"].count() == 6
     assert [c for c in kept["cell_counts"].columns if c.startswith("_")] == ["_cn"]
+
+
+def test_large_tables_are_joined_first(spark, keep, monkeypatch):
+    fitted = E.fit(rows(spark, TRAIN), [(1.0,) * 5], keep)
+    want = preds(fitted, spark, (1.0,) * 5)
+    monkeypatch.setattr(E.FittedEffects, "_broadcastable", lambda self, d: d != 2)
+    columns = fitted.attach(rows(spark, TEST)).columns
+    assert columns.index("_n2") < columns.index("_n1") < columns.index("_n3")
+    assert preds(fitted, spark, (1.0,) * 5) == pytest.approx(want)
+
+
+def test_tasks_of_a_fit_follow_its_rows(spark, keep, monkeypatch):
+    key, seen = "spark.sql.shuffle.partitions", set()
+    before = spark.conf.get(key)
+    monkeypatch.setattr(E, "enough_tasks", lambda session, n: enough_tasks(session, n, task_rows=1))
+
+    def noted(df, name):
+        seen.add(spark.conf.get(key))
+        return keep(df, name)
+
+    E.fit(rows(spark, TRAIN), [(1.0,) * 5], noted)
+    assert seen == {str(len(TRAIN) + 1)} and spark.conf.get(key) == before
