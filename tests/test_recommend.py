@@ -91,3 +91,13 @@ def test_pairs_are_added_up_in_portions(monkeypatch):
             if u == v:
                 want[:, a * 6 + b] += (1, x, y, x * x, y * y, x * y)
     assert (sums == want).all()
+
+
+def test_tasks_of_the_lists_follow_the_ratings(spark, monkeypatch):
+    key, seen, settled = "spark.sql.shuffle.partitions", [], R.settled
+    monkeypatch.setattr(R, "settled", lambda df: seen.append(int(spark.conf.get(key))) or settled(df))
+    movies = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0)], "movie_id bigint, title string, value double")
+    rated = spark.createDataFrame([(1, 2)], "user_id bigint, movie_id bigint")
+    users = spark.createDataFrame([(1, 0.0)], "user_id bigint, base double")
+    found = R.top_unrated(movies, rated, users, n_rated=5_000_000).collect()
+    assert [(r.movie_id, r.position) for r in found] == [(1, 1)] and seen == [11]
