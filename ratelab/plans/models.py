@@ -455,8 +455,8 @@ def score_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     The ratings it was trained on aren't read again."""
     st = study_for(spark, data_dir)
     rows = parse_rating_lines(spark, data_dir)
-    keyed = (EN.attach_movies(rows, st.movies(), ["title", "genres"], st.movie_rows)
-             .withColumns({"review_year": C.review_year("ts"), "release_year": C.release_year("title")}))
+    keyed = (EN.attach_movies(rows, EN.with_release_year(st.movies()), ["genres", "release_year"], st.movie_rows)
+             .withColumn("review_year", C.review_year("ts")))
     return score_with_model(keyed, final_effects(spark, data_dir)).select(*rows.columns, "pred")
 
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ratelab.operators import enrich as EN
 from ratelab.operators.smoothing import spline_trend
 from ratelab.plans import ingest, live, models, prepare
 from tests.conftest import data_root
@@ -251,3 +252,11 @@ def test_texts_reach_python_in_small_batches(spark):
     with text_batches(spark, 100):
         found = spark.range(0, 250, 1, 1).mapInArrow(sizes, "n bigint").collect()
     assert [r.n for r in found] == [100, 100, 50]
+
+
+def test_a_catalog_without_titles_is_sent_to_the_ratings(spark):
+    ratings = spark.createDataFrame([(1, 1)], "user_id bigint, movie_id bigint")
+    movies = spark.createDataFrame([(1, "a", "b", 1990)], "movie_id bigint, title string, genres string, release_year int")
+    for columns, sent in ((["genres", "release_year"], True), (["title", "genres"], False)):
+        plan = EN.attach_movies(ratings, movies, columns, movie_rows=600_000)._jdf.queryExecution().optimizedPlan().toString()
+        assert ("strategy=broadcast" in plan) == sent
