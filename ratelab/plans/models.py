@@ -251,11 +251,8 @@ ABLATION_LABELS = {
 PREDICTION_COLUMNS = ["user_id", "movie_id", "ts", "rating", "pred"]
 
 
-def _curve_row(spark, data_dir, method: str, lam: float | None = None):
-    for r in study_for(spark, data_dir).curve_rows:
-        if r["method"] == method and (lam is None or r["lam"] == lam):
-            return r
-    return None
+def _untuned_row(spark, data_dir, method: str):
+    return study_for(spark, data_dir).untuned_scores().where(F.col("method") == method).first()
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,13 +270,13 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Method 1: the training mean for every test rating."""
-    r = _curve_row(spark, data_dir, "mean")
+    r = _untuned_row(spark, data_dir, "mean")
     return spark.createDataFrame([(r["mu"], r["n_test"], r["n_missing"], r["rmse"])],
                                  "mu double, n_test bigint, n_missing bigint, rmse double")
 
 
 def _untuned(spark, data_dir, method: str) -> DataFrame:
-    r = _curve_row(spark, data_dir, method)
+    r = _untuned_row(spark, data_dir, method)
     return spark.createDataFrame([(r["n_test"], r["n_missing"], r["rmse"])],
                                  "n_test bigint, n_missing bigint, rmse double")
 

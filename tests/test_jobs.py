@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ratelab.operators import enrich as EN
 from ratelab.operators.smoothing import spline_trend
 from ratelab.plans import ingest, live, models, prepare
+from ratelab.plans.study import RatingStudy
+from ratelab.sources.tables import table_path
 from tests.conftest import data_root
 
 STARS = {x / 2 for x in range(1, 11)}
@@ -254,6 +256,16 @@ def test_texts_reach_python_in_small_batches(spark):
     assert [r.n for r in found] == [100, 100, 50]
 
 
+def test_untuned_methods_fit_no_penalties(spark, tmp_dir):
+    folder = os.path.join(data_root(), "sf0.001")
+    st = RatingStudy(spark, table_path(folder, "rating_log"), table_path(folder, "movies"), tmp_dir)
+    alone = {r.method: r for r in st.untuned_scores().collect()}
+    assert list(sorted(alone)) == ["mean", "movie", "movie_user"] and not os.path.exists(st.path("fits", "tuning"))
+    for r in st.curve().where("lam IS NULL").collect():
+        assert (r.n_test, r.n_missing) == (alone[r.method].n_test, alone[r.method].n_missing)
+        assert (r.mu, r.rmse) == pytest.approx((alone[r.method].mu, alone[r.method].rmse))
+
+
 def test_a_catalog_without_titles_is_sent_to_the_ratings(spark):
     ratings = spark.createDataFrame([(1, 1)], "user_id bigint, movie_id bigint")
     movies = spark.createDataFrame([(1, "a", "b", 1990)], "movie_id bigint, title string, genres string, release_year int")
